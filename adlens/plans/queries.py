@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.readers import Sources
-from . import jobs
+from . import diagnostics, estimates, jobs, reports, rule_tables
 
 
 def _src(spark: SparkSession, data_dir: str) -> Sources:
@@ -144,3 +144,260 @@ def refresh_enriched_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily dashboard of a full refresh (the run also yields enriched and title tables)."""
     return jobs.build_daily_dashboard(_src(spark, data_dir))
+
+
+# ---------------------------------------------------------------- rule tables
+
+
+def device_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device class of each raw device name."""
+    return rule_tables.device_classes(_src(spark, data_dir).playback)
+
+
+def first_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First genre of each raw genre list."""
+    return rule_tables.first_genres(_src(spark, data_dir).playback)
+
+
+def recent_originals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Programmes counting as recent originals on 2025-06-01."""
+    return rule_tables.recent_originals(_src(spark, data_dir).originals)
+
+
+def genre_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre class of each (genre list, title) pair."""
+    src = _src(spark, data_dir)
+    return rule_tables.genre_classes(src.playback, src.originals)
+
+
+def originals_rerun_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs whose genre class differs between run dates 2025-06-01 and 2025-05-20."""
+    src = _src(spark, data_dir)
+    return rule_tables.originals_rerun_drift(src.playback, src.originals)
+
+
+def ad_length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket of each ad creative length."""
+    return rule_tables.ad_length_buckets(_src(spark, data_dir).playback)
+
+
+def content_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current and legacy content type of each (franchise, category, genre class)."""
+    return rule_tables.content_type_labels(_src(spark, data_dir))
+
+
+def canonical_content_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current spelling of every stored dashboard content-type label."""
+    return rule_tables.canonical_content_types(_src(spark, data_dir).dashboard_daily)
+
+
+def duration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text band of each slot length in the title lookup."""
+    return rule_tables.duration_bands(_src(spark, data_dir).title_durations)
+
+
+def report_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sunday-based week of each playback day."""
+    return rule_tables.report_weeks(_src(spark, data_dir).playback)
+
+
+def title_case_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title-cased display form of each raw primary genre."""
+    return rule_tables.title_case_categories(_src(spark, data_dir).playback)
+
+
+# ---------------------------------------------------------------- diagnostics
+
+
+def duplicate_dashboard_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored dashboard keys held by two or more rows."""
+    return diagnostics.duplicate_dashboard_keys(_src(spark, data_dir).dashboard_daily)
+
+
+def missing_dashboard_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of March-May 2025 missing from the stored dashboard."""
+    src = _src(spark, data_dir)
+    return diagnostics.missing_dashboard_days(src.dashboard_daily, src.playback)
+
+
+def history_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows dated inside the April-May 2025 build window."""
+    return diagnostics.history_overlap(_src(spark, data_dir).enriched_history)
+
+
+def legacy_label_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy and current content-type spellings in the stored tables."""
+    src = _src(spark, data_dir)
+    return diagnostics.legacy_label_census(src.enriched_history, src.dashboard_daily)
+
+
+def dashboard_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored dashboard days against a fresh recomputation."""
+    return diagnostics.dashboard_drift(_src(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late playback records per reporting day."""
+    return diagnostics.late_arrivals(_src(spark, data_dir).playback)
+
+
+def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records delivered more than once per reporting day."""
+    return diagnostics.redelivered_records(_src(spark, data_dir).playback)
+
+
+def week_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows whose week disagrees with their date."""
+    src = _src(spark, data_dir)
+    return diagnostics.week_mismatch(src.enriched_history, src.dashboard_daily)
+
+
+def title_duration_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup matches and slot lengths of each played title."""
+    src = _src(spark, data_dir)
+    return diagnostics.title_duration_matches(src.playback, src.title_durations)
+
+
+def title_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles entered more than once in the lookup."""
+    return diagnostics.title_lookup_conflicts(_src(spark, data_dir).title_durations)
+
+
+def entitlement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot coverage of on-demand playback per day."""
+    src = _src(spark, data_dir)
+    return diagnostics.entitlement_coverage(src.playback, src.entitlements)
+
+
+def multi_tier_viewer_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewer-days holding more than one tier."""
+    return diagnostics.multi_tier_viewer_days(_src(spark, data_dir).entitlements)
+
+
+def repeated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots loaded more than once."""
+    return diagnostics.repeated_snapshots(_src(spark, data_dir).entitlements)
+
+
+def dedupe_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct snapshots of April-May 2025, every tier."""
+    return diagnostics.dedupe_entitlements(_src(spark, data_dir).entitlements)
+
+
+def ad_seconds_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and negative ad time per day."""
+    return diagnostics.ad_seconds_anomalies(_src(spark, data_dir))
+
+
+def validate_playback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily data-quality counts on raw playback."""
+    return diagnostics.validate_playback(_src(spark, data_dir).playback)
+
+
+def ingest_playback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw playback with exact redeliveries collapsed (strict schema read)."""
+    return diagnostics.ingest_playback(Sources.from_dir(spark, data_dir, strict=True).playback)
+
+
+def hours_basis_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with ads against hours without ads per day."""
+    return diagnostics.hours_basis_gap(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def history_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched history schema compared column by column with the enriched schema."""
+    return diagnostics.history_schema_check(_src(spark, data_dir).enriched_history)
+
+
+def unmatched_originals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Original programmes and how often a played title matches them."""
+    src = _src(spark, data_dir)
+    return diagnostics.unmatched_originals(src.originals, src.playback)
+
+
+def filter_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Playback rows dropped per day and why."""
+    src = _src(spark, data_dir)
+    return diagnostics.filter_losses(src.playback, src.entitlements)
+
+
+def title_vs_daily_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starts and seconds the title dashboard leaves out, per day."""
+    return diagnostics.title_vs_daily_gap(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def dashboard_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starts and hours of the enriched rows against the daily dashboard, per day."""
+    return diagnostics.dashboard_conservation(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def set_duration_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of hours with a known slot length, per day."""
+    return diagnostics.set_duration_coverage(jobs.build_enriched(_src(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def weekly_ad_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly ad load per tier, device class and content type."""
+    return reports.weekly_ad_load(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def tier_ad_load_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily ad load per subscription tier, no-snapshot viewers included."""
+    return reports.tier_ad_load_comparison(jobs.enrich_all_tiers(_src(spark, data_dir)))
+
+
+def device_ad_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily Premium ad load per device class."""
+    return reports.device_ad_load(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def pod_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of ad units per ad break position."""
+    return reports.pod_mix(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def top_titles_by_ad_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten titles with the most ad minutes each day."""
+    return reports.top_titles_by_ad_minutes(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def ad_length_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily ad units per ad length bucket and their share."""
+    return reports.ad_length_share(_src(spark, data_dir))
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct viewers per day, device class and content type."""
+    return estimates.approx_daily_reach(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def approx_title_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct viewers per title."""
+    return estimates.approx_title_reach(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of content seconds."""
+    return estimates.approx_session_quantiles(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def sampled_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily dashboard measures estimated from a 10% sample."""
+    return estimates.sampled_daily_dashboard(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def forecast_ad_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day forecast of ad minutes and hours per device class and content type."""
+    return estimates.forecast_ad_minutes(_src(spark, data_dir))
+
+
+def impute_set_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted slot lengths for played titles missing from the lookup."""
+    src = _src(spark, data_dir)
+    return estimates.impute_set_duration(src.playback, src.title_durations)
