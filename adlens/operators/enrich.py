@@ -103,20 +103,22 @@ def join_title_durations(facts: DataFrame, lookup: DataFrame) -> DataFrame:
     ).drop("_lookup_title")
 
 
-def classify(
-    playback: DataFrame,
+def known_on_demand(playback: DataFrame) -> DataFrame:
+    """Playback of known viewers, on demand, of any date (for streams)."""
+    return playback.where(F.col("viewer_id").isNotNull() & on_demand())
+
+
+def classify_rows(
+    rows: DataFrame,
     originals: DataFrame,
     title_durations: DataFrame | None,
-    start: DateLike,
-    end: DateLike,
     as_of: DateLike,
 ) -> DataFrame:
-    """Filter and classify on-demand playback of known viewers (19 columns).
+    """Classify already filtered playback rows into the 19 classified columns.
 
     With ``title_durations`` set to None the lookup is skipped, each playback
     row stays once and ``set_duration`` is NULL.
     """
-    rows = select_on_demand(playback, start, end)
     rows = flag_recent_originals(rows, recent_originals(originals, as_of))
     if title_durations is not None:
         rows = join_title_durations(rows, title_durations)
@@ -145,6 +147,18 @@ def classify(
     )
 
 
+def classify(
+    playback: DataFrame,
+    originals: DataFrame,
+    title_durations: DataFrame | None,
+    start: DateLike,
+    end: DateLike,
+    as_of: DateLike,
+) -> DataFrame:
+    """Filter and classify on-demand playback of known viewers in [start, end]."""
+    return classify_rows(select_on_demand(playback, start, end), originals, title_durations, as_of)
+
+
 def dedupe_entitlements(
     entitlements: DataFrame,
     start: DateLike | None = None,

@@ -40,6 +40,9 @@ ENTITLEMENTS = T.StructType(
     ]
 )
 
+# Distinct daily tier snapshots (the snapshot table without load times).
+SNAPSHOTS = T.StructType(ENTITLEMENTS.fields[:3])
+
 TITLE_DURATIONS = T.StructType(
     [
         T.StructField("title", T.StringType()),

@@ -64,16 +64,21 @@ def current_version_table(spark: SparkSession, name: str) -> str | None:
     return f"{db + '.' if db else ''}{table}__v{m.group(1)}"
 
 
-def publish_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
+def publish_table(
+    df: DataFrame, name: str, partition_by: Sequence[str] = (), location: str | None = None
+) -> str:
     """Write ``df`` as the next version of ``name`` and point the view at it.
 
     Returns the version table name.  The view keeps ``df``'s column order even
-    though partition columns are stored last.
+    though partition columns are stored last.  With ``location`` the version
+    tables are external tables under that folder instead of the warehouse.
     """
-    return publish_tables({name: (df, partition_by)})[name]
+    return publish_tables({name: (df, partition_by)}, location)[name]
 
 
-def publish_tables(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> dict[str, str]:
+def publish_tables(
+    tables: dict[str, tuple[DataFrame, Sequence[str]]], location: str | None = None
+) -> dict[str, str]:
     """Publish several tables as one release.
 
     All version tables are written first; the views are switched only after
@@ -88,6 +93,8 @@ def publish_tables(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> dict[s
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if location:
+            writer = writer.option("path", f"{location.rstrip('/')}/{version.replace('.', '/')}")
         writer.saveAsTable(version)
         written[name] = (version, list(df.columns))
     for name, (version, cols) in written.items():
