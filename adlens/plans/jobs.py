@@ -256,7 +256,7 @@ def backfill_days_replace(
     return kept.unionByName(backfill_rows(src, days, as_of, hours_basis))
 
 
-def _match_target_types(rows: DataFrame, target: DataFrame) -> DataFrame:
+def match_target_types(rows: DataFrame, target: DataFrame) -> DataFrame:
     """Bring backfill rows to the target's column types (banded slot lengths) and order."""
     kinds = {f.name: f.dataType.simpleString() for f in target.schema.fields}
     if kinds.get("set_duration") == "string":
@@ -276,7 +276,7 @@ def backfill_banded_replace(
     as_of=DEFAULT_AS_OF,
 ) -> DataFrame:
     """Replace days of a dashboard whose slot lengths are already text bands."""
-    new_rows = _match_target_types(backfill_rows(src, days, as_of), banded)
+    new_rows = match_target_types(backfill_rows(src, days, as_of), banded)
     return banded.where(_outside(days)).unionByName(new_rows)
 
 

@@ -64,6 +64,29 @@ def current_version_table(spark: SparkSession, name: str) -> str | None:
     return f"{db + '.' if db else ''}{table}__v{m.group(1)}"
 
 
+def write_version(
+    df: DataFrame, name: str, partition_by: Sequence[str] = (), location: str | None = None
+) -> str:
+    """Write ``df`` as the next version table of ``name`` without publishing it."""
+    spark = df.sparkSession
+    existing = versions(spark, name)
+    version = f"{name}__v{(existing[-1] + 1) if existing else 1}"
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if location:
+        writer = writer.option("path", f"{location.rstrip('/')}/{version.replace('.', '/')}")
+    writer.saveAsTable(version)
+    return version
+
+
+def switch_views(spark: SparkSession, targets: dict[str, tuple[str, Sequence[str]]]) -> None:
+    """Point each view ``name`` at its version table, keeping the given column order."""
+    for name, (version, cols) in targets.items():
+        col_list = ", ".join(f"`{c}`" for c in cols)
+        spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT {col_list} FROM {_quote(version)}")
+
+
 def publish_table(
     df: DataFrame, name: str, partition_by: Sequence[str] = (), location: str | None = None
 ) -> str:
@@ -85,23 +108,13 @@ def publish_tables(
     every write has succeeded, so a stop during the writes leaves every reader
     on the previous release.
     """
-    written: dict[str, tuple[str, list[str]]] = {}
-    for name, (df, partition_by) in tables.items():
-        spark = df.sparkSession
-        existing = versions(spark, name)
-        version = f"{name}__v{(existing[-1] + 1) if existing else 1}"
-        writer = df.write.mode("overwrite").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if location:
-            writer = writer.option("path", f"{location.rstrip('/')}/{version.replace('.', '/')}")
-        writer.saveAsTable(version)
-        written[name] = (version, list(df.columns))
-    for name, (version, cols) in written.items():
-        spark = tables[name][0].sparkSession
-        col_list = ", ".join(f"`{c}`" for c in cols)
-        spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT {col_list} FROM {_quote(version)}")
-    return {name: v for name, (v, _) in written.items()}
+    written = {
+        name: (write_version(df, name, partition_by, location), list(df.columns))
+        for name, (df, partition_by) in tables.items()
+    }
+    if written:
+        switch_views(next(iter(tables.values()))[0].sparkSession, written)
+    return {name: version for name, (version, _) in written.items()}
 
 
 def read_published(spark: SparkSession, name: str) -> DataFrame:
