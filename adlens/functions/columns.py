@@ -58,6 +58,16 @@ def title_case(c: ColumnOrName) -> Column:
     return F.array_join(capitalised, "")
 
 
+def category_key(category: ColumnOrName) -> Column:
+    """Lower-cased title-cased category, the value the content-type rules compare.
+
+    For ASCII text this is plain ``lower(category)``; the title-casing (a
+    higher-order function outside code generation) runs only for other text.
+    """
+    c = _col(category)
+    return F.when(c.rlike("^[\\x00-\\x7F]*$"), F.lower(c)).otherwise(F.lower(title_case(c)))
+
+
 def report_week(date: ColumnOrName) -> Column:
     """Week of the year starting on Sunday, 0-53; days before the first Sunday are week 0."""
     d = _col(date)
@@ -100,12 +110,17 @@ def content_type(
     genre_cls: ColumnOrName,
     legacy: bool = False,
     tv_categories: Iterable[str] = rules.TV_CATEGORIES,
+    category_lowered: bool = False,
 ) -> Column:
-    """Seven-way content type; the first matching rule wins and NULL never matches."""
+    """Seven-way content type; the first matching rule wins and NULL never matches.
+
+    ``category`` is compared lower-cased; pass ``category_key(raw)`` with
+    ``category_lowered=True`` to skip a second lower-casing.
+    """
     pick = 1 if legacy else 0
     labels = {k: v[pick] for k, v in rules.CONTENT_TYPES.items()}
     f = F.lower(_col(franchise))
-    c = F.lower(_col(category))
+    c = _col(category) if category_lowered else F.lower(_col(category))
     g = _col(genre_cls)
     is_tv = c.isin(*tuple(tv_categories))
     return (

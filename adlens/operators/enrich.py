@@ -25,6 +25,9 @@ from ..sources import schemas
 
 DateLike = dt.date | str
 
+# Helper column with the category as the content-type rules compare it.
+CATEGORY_KEY = "_category_key"
+
 # Lookups larger than this many rows are not broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -116,6 +119,9 @@ def classify_rows(
 ) -> DataFrame:
     """Classify already filtered playback rows into the 19 classified columns.
 
+    A 20th column, ``CATEGORY_KEY``, carries the lower-cased category the
+    content-type rules compare; ``finish_enriched`` consumes and drops it.
+
     With ``title_durations`` set to None the lookup is skipped, each playback
     row stays once and ``set_duration`` is NULL.
     """
@@ -144,6 +150,7 @@ def classify_rows(
         "ad_pod",
         "seconds_with_ads",
         "seconds_no_ads",
+        C.category_key("category").alias(CATEGORY_KEY),
     )
 
 
@@ -251,7 +258,12 @@ def finish_enriched(
     return df.withColumns(
         {
             "content_type": C.content_type(
-                "franchise", "category", "genre_class", legacy=legacy_labels, tv_categories=tv_categories
+                "franchise",
+                CATEGORY_KEY,
+                "genre_class",
+                legacy=legacy_labels,
+                tv_categories=tv_categories,
+                category_lowered=True,
             ),
             "ad_seconds": C.ad_seconds(),
         }

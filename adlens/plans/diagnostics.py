@@ -357,7 +357,7 @@ def dedupe_entitlements(entitlements: DataFrame, start=jobs.DEFAULT_START, end=j
 
 def ad_seconds_anomalies(src: Sources, start=jobs.DEFAULT_START, end=jobs.DEFAULT_END, as_of=jobs.DEFAULT_AS_OF) -> DataFrame:
     """Per day: classified rows whose ad time is missing or negative."""
-    rows = jobs.classify_playback(src, start, end, as_of).withColumn("ad_seconds", C.ad_seconds())
+    rows = jobs.classify_playback(src, start, end, as_of).select("event_date", C.ad_seconds().alias("ad_seconds"))
     return rows.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("rows"),
         _n(F.col("ad_seconds").isNull()).alias("null_ad_seconds"),

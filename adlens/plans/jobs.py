@@ -33,6 +33,10 @@ def classify_playback(
     src: Sources, start=DEFAULT_START, end=DEFAULT_END, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
     """On-demand playback of known viewers in the window, classified, with slot lengths."""
+    return _classified(src, start, end, as_of).select(*schemas.CLASSIFIED_COLUMNS)
+
+
+def _classified(src: Sources, start, end, as_of) -> DataFrame:
     return E.classify(src.playback, src.originals, src.title_durations, start, end, as_of)
 
 
@@ -57,7 +61,7 @@ def build_enriched(
     snapshots count once).  The enriched history is appended unchanged when
     ``include_history`` is set and the source has one.
     """
-    rows = E.attach_tier_semi(classify_playback(src, start, end, as_of), src.entitlements, start, end)
+    rows = E.attach_tier_semi(_classified(src, start, end, as_of), src.entitlements, start, end)
     current = E.finish_enriched(rows, legacy_labels=False, tv_categories=tv_categories)
     if include_history and src.enriched_history is not None:
         check_history_schema(src.enriched_history)
@@ -87,7 +91,7 @@ def enrich_all_tiers(
     Rows of viewers with no snapshot keep a NULL tier; a viewer-day with
     several distinct tiers repeats its rows once per tier.
     """
-    rows = E.attach_all_tiers(classify_playback(src, start, end, as_of), src.entitlements, start, end)
+    rows = E.attach_all_tiers(_classified(src, start, end, as_of), src.entitlements, start, end)
     return E.finish_enriched(rows, legacy_labels=True)
 
 
@@ -190,7 +194,9 @@ def ad_rates(
         joined, weight = E.attach_tier_copies(classified, src.entitlements, start, end), "snapshot_copies"
     rows = joined.withColumns(
         {
-            "content_type": C.content_type("franchise", "category", "genre_class", legacy=True),
+            "content_type": C.content_type(
+                "franchise", E.CATEGORY_KEY, "genre_class", legacy=True, category_lowered=True
+            ),
             "ad_seconds": C.ad_seconds(),
         }
     )
