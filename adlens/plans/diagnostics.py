@@ -395,13 +395,7 @@ def title_vs_daily_gap(enriched: DataFrame) -> DataFrame:
     summed = enriched.groupBy("event_date", "title", F.lower("content_type").alias("type_key")).agg(
         F.sum("views_started").alias("starts"), F.sum("seconds_with_ads").alias("seconds")
     )
-    hours = summed.where(F.col("title").isNotNull()).groupBy("title", F.col("type_key").alias("content_type")).agg(
-        C.rounded_quotient(F.sum("seconds"), 3600, 2).alias("hours")
-    )
-    winners = R.dominant_content_types(R.rank_content_types(hours)).select(
-        "title", F.col("content_type").alias("type_key")
-    )
-    kept = summed.join(winners, ["title", "type_key"], "left_semi")
+    kept = R.keep_dominant_types(summed.where(F.col("title").isNotNull()), "title", "type_key", "seconds")
     daily = summed.groupBy("event_date").agg(
         F.coalesce(F.sum("starts"), F.lit(0)).cast("bigint").alias("daily_starts"),
         F.coalesce(F.sum("seconds"), F.lit(0)).cast("bigint").alias("daily_seconds"),

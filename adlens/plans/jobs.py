@@ -110,10 +110,12 @@ def build_daily_dashboard(src: Sources, start=DEFAULT_START, end=DEFAULT_END, as
 def title_dashboard(enriched: DataFrame) -> DataFrame:
     """Per-title daily dashboard restricted to each title's dominant content types.
 
-    The rows are aggregated once on the nine keys (with the lower-cased type as
-    key, which the canonical label depends on alone).  The dominance ranking
-    is computed from those aggregates, not from the raw rows, and the losing
-    (title, type) groups are removed with a semi join on the aggregated side.
+    The rows are aggregated once on the nine keys, with the lower-cased type
+    as key (the canonical label depends on it alone).  Dominance is then
+    decided on those aggregates with two windows that share one shuffle on
+    ``title``: the rounded hours of each (title, type) and the title's best
+    hours.  A window partition holds a title's aggregated groups, never its
+    raw rows, so a hot title cannot overload a task.
     """
     keys = [
         F.col("event_date"),
@@ -127,13 +129,7 @@ def title_dashboard(enriched: DataFrame) -> DataFrame:
         F.col("ad_pod"),
     ]
     summed = enriched.where(F.col("title").isNotNull()).groupBy(*keys).agg(*R.measure_sums("with_ads"))
-    hours = summed.groupBy("title", F.col("type_key").alias("content_type")).agg(
-        C.rounded_quotient(F.sum("_seconds"), 3600, 2).alias("hours")
-    )
-    winners = R.dominant_content_types(R.rank_content_types(hours)).select(
-        "title", F.col("content_type").alias("type_key")
-    )
-    kept = summed.join(winners, ["title", "type_key"], "left_semi")
+    kept = R.keep_dominant_types(summed, "title", "type_key", "_seconds")
     return kept.select(
         "event_date",
         "entitlement",

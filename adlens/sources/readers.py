@@ -56,6 +56,21 @@ def read_table(
     return spark.read.schema(schema).parquet(source)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    A fact table stored as a few large unsplittable files (one Parquet row
+    group each) would otherwise run its whole classification stage in a few
+    tasks.  Large tables already yield many splits and are left as they are,
+    so no shuffle is added where the scan is parallel.  Filters and column
+    pruning still reach the scan below the repartition.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 @dataclass(frozen=True)
 class Sources:
     """The inputs of the ad-load jobs, as lazily evaluated DataFrames."""
@@ -78,7 +93,7 @@ class Sources:
             return read_table(spark, path, schemas.TABLE_SCHEMAS[name], strict=strict)
 
         return cls(
-            playback=load("playback"),
+            playback=spread_small_scan(load("playback")),
             entitlements=load("entitlements"),
             title_durations=load("title_durations"),
             originals=load("originals"),
