@@ -1,7 +1,9 @@
 """Approximate reports, a sampled preview, a forecast and a lookup imputation.
 
-* reach uses HyperLogLog++ (``approx_count_distinct``) whose sketches merge
-  map-side, so a hot group never gathers its viewer ids in one task;
+* reach uses mergeable HyperLogLog sketches (``hll_sketch_agg``): a group
+  keeps an exact list of hashed ids while it is small and switches to HLL
+  registers when it grows, and partial sketches merge map-side, so a hot
+  group never gathers its viewer ids in one task;
 * quantiles use ``percentile_approx`` (a mergeable quantile summary);
 * the preview samples enriched rows independently (Bernoulli) and scales the
   sums up by the sampling rate;
@@ -20,23 +22,27 @@ from ..functions import columns as C
 from ..sources.readers import Sources
 from . import jobs
 
-# Relative standard deviation of the reach sketches: 1%, so a 5% error bound
-# holds with a wide margin.
-REACH_RSD = 0.01
+# log2 of the HLL register count of the reach sketches: 2^14 registers give
+# a relative standard error near 0.8%, so a 5% bound holds with a wide margin;
+# small groups are counted from exact hash lists.
+REACH_LG_K = 14
 # Accuracy of the quantile summaries: rank error at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_reach(enriched: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
+def reach(viewer: str = "viewer_id", lg_k: int = REACH_LG_K):
+    """Estimated distinct non-NULL values of ``viewer`` as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(viewer, lg_k)).cast("double")
+
+
+def approx_daily_reach(enriched: DataFrame, lg_k: int = REACH_LG_K) -> DataFrame:
     """Approximate distinct viewers per day, device class and content type."""
-    return enriched.groupBy("event_date", "device_class", "content_type").agg(
-        F.approx_count_distinct("viewer_id", rsd).cast("double").alias("viewers")
-    )
+    return enriched.groupBy("event_date", "device_class", "content_type").agg(reach("viewer_id", lg_k).alias("viewers"))
 
 
-def approx_title_reach(enriched: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
+def approx_title_reach(enriched: DataFrame, lg_k: int = REACH_LG_K) -> DataFrame:
     """Approximate distinct viewers per title over the whole window."""
-    return enriched.groupBy("title").agg(F.approx_count_distinct("viewer_id", rsd).cast("double").alias("viewers"))
+    return enriched.groupBy("title").agg(reach("viewer_id", lg_k).alias("viewers"))
 
 
 def approx_session_quantiles(enriched: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -91,55 +97,53 @@ def daily_series(dashboard: DataFrame) -> DataFrame:
 def forecast_series(series: DataFrame, horizon: int = 7, measures=("ad_minutes", "hours_watched")) -> DataFrame:
     """Forecast each (device class, content type) series ``horizon`` days past the last date.
 
-    Model per series and measure: y = a + b * t + w[day of week], fitted by
-    least squares.  The trend is fitted on weekday-centred values, so all
-    sums come from two grouped aggregations; forecasts are clipped at zero.
+    Model per series and measure: y = c[day of week] + b * t, fitted by
+    ordinary least squares.  The slope comes from values centred within each
+    weekday (b = sum(t' y') / sum(t' t')), the weekday intercepts from the
+    weekday means, so the fit needs only grouped sums.  A weekday absent from
+    the history uses the series-wide intercept.  Forecasts are clipped at 0.
     """
     keys = ["device_class", "content_type"]
-    origin = series.agg(F.min("event_date")).first()[0]
-    last = series.agg(F.max("event_date")).first()[0]
-    if origin is None:
+    bounds = series.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last")).first()
+    if bounds["first"] is None:
         return series.sparkSession.createDataFrame(
-            [], "forecast_date date, device_class string, content_type string, ad_minutes double, hours_watched double, history_days bigint"
+            [],
+            "forecast_date date, device_class string, content_type string, ad_minutes double, "
+            "hours_watched double, history_days bigint",
         )
-    t = F.datediff("event_date", F.lit(origin)).cast("double")
-    pts = series.withColumns({"t": t, "dow": F.dayofweek("event_date")})
-    means = pts.groupBy(*keys).agg(*[F.avg(m).alias(f"mean_{m}") for m in measures])
-    dow = pts.join(means, keys).groupBy(*keys, "dow").agg(
-        *[F.avg(F.col(m) - F.col(f"mean_{m}")).alias(f"w_{m}") for m in measures]
+    origin, last = bounds["first"], bounds["last"]
+    pts = series.withColumns(
+        {"t": F.datediff("event_date", F.lit(origin)).cast("double"), "dow": F.dayofweek("event_date")}
+    )
+    day_means = pts.groupBy(*keys, "dow").agg(
+        F.avg("t").alias("mt"), *[F.avg(m).alias(f"my_{m}") for m in measures]
     )
-    adjusted = pts.join(dow, keys + ["dow"]).withColumns({m: F.col(m) - F.col(f"w_{m}") for m in measures})
-    sums = adjusted.groupBy(*keys).agg(
+    centred = pts.join(day_means, keys + ["dow"]).withColumns(
+        {"tc": F.col("t") - F.col("mt"), **{f"yc_{m}": F.col(m) - F.col(f"my_{m}") for m in measures}}
+    )
+    fit = centred.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("t").alias("st"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"),
-        *[F.sum(m).alias(f"sy_{m}") for m in measures],
-        *[F.sum(F.col("t") * F.col(m)).alias(f"sty_{m}") for m in measures],
+        F.avg("t").alias("mean_t"),
+        F.sum(F.col("tc") * F.col("tc")).alias("stt"),
+        *[F.avg(m).alias(f"mean_{m}") for m in measures],
+        *[F.sum(F.col("tc") * F.col(f"yc_{m}")).alias(f"sty_{m}") for m in measures],
     )
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    coef = {}
-    for m in measures:
-        slope = F.when(denom != 0, (F.col("n") * F.col(f"sty_{m}") - F.col("st") * F.col(f"sy_{m}")) / denom).otherwise(0.0)
-        coef[f"b_{m}"] = slope
-    fitted = sums.withColumns(coef)
-    fitted = fitted.withColumns({f"a_{m}": (F.col(f"sy_{m}") - F.col(f"b_{m}") * F.col("st")) / F.col("n") for m in measures})
-    ahead = fitted.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
-        "forecast_date", F.date_add(F.lit(last), F.col("step"))
+    fit = fit.withColumns(
+        {f"b_{m}": F.when(F.col("stt") != 0, F.col(f"sty_{m}") / F.col("stt")).otherwise(0.0) for m in measures}
     )
-    ahead = ahead.withColumns(
+    ahead = fit.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    ahead = ahead.withColumn("forecast_date", F.date_add(F.lit(last), F.col("step"))).withColumns(
         {"t": F.datediff("forecast_date", F.lit(origin)).cast("double"), "dow": F.dayofweek("forecast_date")}
     )
-    out = ahead.join(dow, keys + ["dow"], "left")
+    out = ahead.join(day_means, keys + ["dow"], "left")
+
+    def predict(m: str):
+        weekday = F.col(f"my_{m}") + F.col(f"b_{m}") * (F.col("t") - F.col("mt"))
+        overall = F.col(f"mean_{m}") + F.col(f"b_{m}") * (F.col("t") - F.col("mean_t"))
+        return F.greatest(F.lit(0.0), F.coalesce(weekday, overall)).alias(m)
+
     return out.select(
-        "forecast_date",
-        *keys,
-        *[
-            F.greatest(
-                F.lit(0.0), F.col(f"a_{m}") + F.col(f"b_{m}") * F.col("t") + F.coalesce(F.col(f"w_{m}"), F.lit(0.0))
-            ).alias(m)
-            for m in measures
-        ],
-        F.col("n").cast("bigint").alias("history_days"),
+        "forecast_date", *keys, *[predict(m) for m in measures], F.col("n").cast("bigint").alias("history_days")
     )
 
 
