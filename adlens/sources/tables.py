@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from ..session import ensure_checkpoint_dir
 
@@ -67,17 +68,29 @@ def current_version_table(spark: SparkSession, name: str) -> str | None:
 def write_version(
     df: DataFrame, name: str, partition_by: Sequence[str] = (), location: str | None = None
 ) -> str:
-    """Write ``df`` as the next version table of ``name`` without publishing it."""
+    """Write ``df`` as the next free version table of ``name`` without publishing it.
+
+    A version whose table or folder already exists (for example left by a run
+    that stopped mid-write) is never overwritten; the next number is taken.
+    """
     spark = df.sparkSession
     existing = versions(spark, name)
-    version = f"{name}__v{(existing[-1] + 1) if existing else 1}"
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if location:
-        writer = writer.option("path", f"{location.rstrip('/')}/{version.replace('.', '/')}")
-    writer.saveAsTable(version)
-    return version
+    number = (existing[-1] + 1) if existing else 1
+    for _ in range(100):
+        version = f"{name}__v{number}"
+        writer = df.write.mode("errorifexists").format("parquet")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        if location:
+            writer = writer.option("path", f"{location.rstrip('/')}/{version.replace('.', '/')}")
+        try:
+            writer.saveAsTable(version)
+            return version
+        except AnalysisException as err:
+            if "exist" not in str(err).lower():
+                raise
+            number += 1
+    raise RuntimeError(f"no free version name for {name}")
 
 
 def switch_views(spark: SparkSession, targets: dict[str, tuple[str, Sequence[str]]]) -> None:
