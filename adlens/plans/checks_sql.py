@@ -296,3 +296,18 @@ d AS (SELECT event_date, CAST(sum(s) AS BIGINT) AS dashboard_starts, sum(h) AS d
 SELECT coalesce(e.event_date, d.event_date) AS event_date, enriched_starts, dashboard_starts, enriched_hours,
   dashboard_hours, coalesce(enriched_starts, 0) = coalesce(dashboard_starts, 0) AS balanced
 FROM e FULL JOIN d ON e.event_date = d.event_date"""
+
+DASHBOARD_DRIFT_SQL = f"""WITH {enriched_cte('2025-04-01', '2025-05-31', history=False)},
+fresh_rows AS (SELECT event_date, sum(views_started) AS s, {round_div('sum(seconds_with_ads)', 3600, 2)} AS h
+    FROM enriched GROUP BY event_date, entitlement, set_duration, device_class, {trim_ws('first_genre')}, content_type, ad_pod),
+days AS (SELECT DISTINCT event_date FROM dashboard_daily
+         WHERE event_date IN (SELECT event_date FROM playback)),
+stored AS (SELECT event_date, count(*) AS n, sum(content_starts) AS s, sum(CAST(hours_watched AS DECIMAL(30,2))) AS h
+           FROM dashboard_daily GROUP BY 1),
+fresh AS (SELECT event_date, count(*) AS n, sum(s) AS s, sum(CAST(h AS DECIMAL(30,2))) AS h FROM fresh_rows GROUP BY 1),
+j AS (SELECT d.event_date,
+        coalesce(st.n, 0) AS stored_rows, coalesce(f.n, 0) AS fresh_rows,
+        CAST(coalesce(st.s, 0) AS BIGINT) AS stored_starts, CAST(coalesce(f.s, 0) AS BIGINT) AS fresh_starts,
+        CAST(coalesce(st.h, 0) AS DOUBLE) AS stored_hours, CAST(coalesce(f.h, 0) AS DOUBLE) AS fresh_hours
+      FROM days d LEFT JOIN stored st ON d.event_date = st.event_date LEFT JOIN fresh f ON d.event_date = f.event_date)
+SELECT *, stored_starts <> fresh_starts OR stored_hours <> fresh_hours OR stored_rows <> fresh_rows AS changed FROM j"""

@@ -119,19 +119,13 @@ def week_mismatch(history: DataFrame, dashboard: DataFrame) -> DataFrame:
 def dashboard_drift(src: Sources, as_of=jobs.DEFAULT_AS_OF) -> DataFrame:
     """Stored dashboard days compared with a fresh recomputation from the sources."""
     dashboard = src.dashboard_daily
+    # The compared days: stored days that playback also covers.  Their list is
+    # bounded by the calendar, so it is collected and pushed into the scans.
     days = dashboard.select("event_date").distinct().join(
         src.playback.select("event_date").distinct(), "event_date", "left_semi"
     )
-    restricted = Sources(
-        playback=src.playback.join(F.broadcast(days), "event_date", "left_semi"),
-        entitlements=src.entitlements,
-        title_durations=src.title_durations,
-        originals=src.originals,
-    )
-    bounds = src.playback.agg(F.min("event_date"), F.max("event_date")).first()
-    fresh = jobs.daily_dashboard(
-        jobs.build_enriched(restricted, bounds[0], bounds[1], as_of, include_history=False)
-    )
+    day_list = sorted(r[0] for r in days.collect())
+    fresh = jobs.daily_dashboard(jobs.build_enriched_days(src, day_list, as_of))
 
     def per_day(df: DataFrame, prefix: str) -> DataFrame:
         return df.groupBy("event_date").agg(
@@ -140,8 +134,9 @@ def dashboard_drift(src: Sources, as_of=jobs.DEFAULT_AS_OF) -> DataFrame:
             _exact_sum("hours_watched").alias(f"{prefix}_hours"),
         )
 
-    stored = per_day(dashboard.join(F.broadcast(days), "event_date", "left_semi"), "stored")
-    joined = days.join(stored, "event_date", "left").join(per_day(fresh, "fresh"), "event_date", "left")
+    stored = per_day(E.filter_days(dashboard, "event_date", day_list), "stored")
+    calendar = dashboard.sparkSession.createDataFrame([(d,) for d in day_list], "event_date date")
+    joined = calendar.join(stored, "event_date", "left").join(per_day(fresh, "fresh"), "event_date", "left")
 
     def z(c: str, t: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c)

@@ -104,17 +104,10 @@ def forecast_series(series: DataFrame, horizon: int = 7, measures=("ad_minutes",
     the history uses the series-wide intercept.  Forecasts are clipped at 0.
     """
     keys = ["device_class", "content_type"]
-    bounds = series.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last")).first()
-    if bounds["first"] is None:
-        return series.sparkSession.createDataFrame(
-            [],
-            "forecast_date date, device_class string, content_type string, ad_minutes double, "
-            "hours_watched double, history_days bigint",
-        )
-    origin, last = bounds["first"], bounds["last"]
-    pts = series.withColumns(
-        {"t": F.datediff("event_date", F.lit(origin)).cast("double"), "dow": F.dayofweek("event_date")}
-    )
+    # Days are counted from a fixed epoch: least squares does not depend on
+    # where t starts, and no driver-side pass over the history is needed.
+    epoch = F.lit("1970-01-01").cast("date")
+    pts = series.withColumns({"t": F.datediff("event_date", epoch).cast("double"), "dow": F.dayofweek("event_date")})
     day_means = pts.groupBy(*keys, "dow").agg(
         F.avg("t").alias("mt"), *[F.avg(m).alias(f"my_{m}") for m in measures]
     )
@@ -124,6 +117,7 @@ def forecast_series(series: DataFrame, horizon: int = 7, measures=("ad_minutes",
     fit = centred.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("t").alias("mean_t"),
+        F.max("event_date").alias("series_last"),
         F.sum(F.col("tc") * F.col("tc")).alias("stt"),
         *[F.avg(m).alias(f"mean_{m}") for m in measures],
         *[F.sum(F.col("tc") * F.col(f"yc_{m}")).alias(f"sty_{m}") for m in measures],
@@ -131,9 +125,12 @@ def forecast_series(series: DataFrame, horizon: int = 7, measures=("ad_minutes",
     fit = fit.withColumns(
         {f"b_{m}": F.when(F.col("stt") != 0, F.col(f"sty_{m}") / F.col("stt")).otherwise(0.0) for m in measures}
     )
+    # Every series is forecast from the last day of the whole history; the fit
+    # table has one row per series, so this window is tiny.
+    fit = fit.withColumn("last", F.max("series_last").over(Window.partitionBy()))
     ahead = fit.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    ahead = ahead.withColumn("forecast_date", F.date_add(F.lit(last), F.col("step"))).withColumns(
-        {"t": F.datediff("forecast_date", F.lit(origin)).cast("double"), "dow": F.dayofweek("forecast_date")}
+    ahead = ahead.withColumn("forecast_date", F.date_add(F.col("last"), F.col("step"))).withColumns(
+        {"t": F.datediff("forecast_date", epoch).cast("double"), "dow": F.dayofweek("forecast_date")}
     )
     out = ahead.join(day_means, keys + ["dow"], "left")
 
