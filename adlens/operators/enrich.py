@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..functions import columns as C
 from ..functions import rules
 from ..sources import schemas
+from ..sources.readers import spread_small_scan
 
 DateLike = dt.date | str
 
@@ -60,11 +61,16 @@ def on_demand(consumption_type: str = "consumption_type") -> Column:
     return F.lower(F.col(consumption_type)) == "vod"
 
 
-def select_on_demand(playback: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
-    """Playback of known viewers, on demand, inside the window."""
-    return filter_date_range(playback, "event_date", start, end).where(
+def select_on_demand(playback: DataFrame, start: DateLike, end: DateLike, spread: bool = False) -> DataFrame:
+    """Playback of known viewers, on demand, inside the window.
+
+    With ``spread`` the kept rows are spread over every task slot before the
+    per-row rules run (for a fact table stored in too few splits).
+    """
+    kept = filter_date_range(playback, "event_date", start, end).where(
         F.col("viewer_id").isNotNull() & on_demand()
     )
+    return spread_small_scan(kept) if spread else kept
 
 
 def recent_originals(originals: DataFrame, as_of: DateLike) -> DataFrame:
@@ -161,9 +167,10 @@ def classify(
     start: DateLike,
     end: DateLike,
     as_of: DateLike,
+    spread: bool = False,
 ) -> DataFrame:
     """Filter and classify on-demand playback of known viewers in [start, end]."""
-    return classify_rows(select_on_demand(playback, start, end), originals, title_durations, as_of)
+    return classify_rows(select_on_demand(playback, start, end, spread), originals, title_durations, as_of)
 
 
 def dedupe_entitlements(

@@ -37,7 +37,9 @@ def classify_playback(
 
 
 def _classified(src: Sources, start, end, as_of) -> DataFrame:
-    return E.classify(src.playback, src.originals, src.title_durations, start, end, as_of)
+    return E.classify(
+        src.playback, src.originals, src.title_durations, start, end, as_of, spread=src.spread_playback
+    )
 
 
 def check_history_schema(history: DataFrame) -> None:
@@ -79,6 +81,7 @@ def build_enriched_days(src: Sources, days: Iterable, as_of=DEFAULT_AS_OF) -> Da
         entitlements=E.filter_days(src.entitlements, "report_date", days),
         title_durations=src.title_durations,
         originals=src.originals,
+        spread_playback=src.spread_playback,
     )
     return build_enriched(restricted, days[0], days[-1], as_of, include_history=False)
 
@@ -183,7 +186,7 @@ def ad_rates(
     copies are counted per viewer-day and used as a weight); with it, each
     viewer-day counts once.  Hours are counted without ads.  Newest day first.
     """
-    classified = E.classify(src.playback, src.originals, None, start, end, as_of)
+    classified = E.classify(src.playback, src.originals, None, start, end, as_of, spread=src.spread_playback)
     if dedupe:
         joined, weight = E.attach_tier_semi(classified, src.entitlements, start, end), None
     else:
@@ -308,6 +311,7 @@ def backfill_missing_days(
         entitlements=src.entitlements,
         title_durations=src.title_durations,
         originals=src.originals,
+        spread_playback=src.spread_playback,
     )
     new_rows = daily_dashboard(build_enriched(window_src, start, end, as_of, include_history=False), "no_ads")
     return dashboard.select(*schemas.DASHBOARD_COLUMNS).unionByName(new_rows.select(*schemas.DASHBOARD_COLUMNS))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.readers import Sources
+from ..sources.readers import Sources, read_source
 from . import diagnostics, estimates, jobs, reports, rule_tables
 
 
@@ -112,27 +112,27 @@ def backfill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relabel_content_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dashboard with legacy content-type spellings rewritten."""
-    return jobs.relabel_content_types(_src(spark, data_dir).dashboard_daily)
+    return jobs.relabel_content_types(read_source(spark, data_dir, "dashboard_daily"))
 
 
 def relabel_history_content_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched history with legacy content-type spellings rewritten."""
-    return jobs.relabel_content_types(_src(spark, data_dir).enriched_history)
+    return jobs.relabel_content_types(read_source(spark, data_dir, "enriched_history"))
 
 
 def correct_title_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title lookup with the wrong slot length 50 corrected to 40."""
-    return jobs.correct_title_durations(_src(spark, data_dir).title_durations)
+    return jobs.correct_title_durations(read_source(spark, data_dir, "title_durations"))
 
 
 def migrate_duration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dashboard with slot lengths as text bands."""
-    return jobs.migrate_duration_bands(_src(spark, data_dir).dashboard_daily)
+    return jobs.migrate_duration_bands(read_source(spark, data_dir, "dashboard_daily"))
 
 
 def per_hour_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored dashboard row with per-hour rates."""
-    return jobs.per_hour_rates(_src(spark, data_dir).dashboard_daily)
+    return jobs.per_hour_rates(read_source(spark, data_dir, "dashboard_daily"))
 
 
 def refresh_enriched_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,17 +151,17 @@ def refresh_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device class of each raw device name."""
-    return rule_tables.device_classes(_src(spark, data_dir).playback)
+    return rule_tables.device_classes(read_source(spark, data_dir, "playback"))
 
 
 def first_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """First genre of each raw genre list."""
-    return rule_tables.first_genres(_src(spark, data_dir).playback)
+    return rule_tables.first_genres(read_source(spark, data_dir, "playback"))
 
 
 def recent_originals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Programmes counting as recent originals on 2025-06-01."""
-    return rule_tables.recent_originals(_src(spark, data_dir).originals)
+    return rule_tables.recent_originals(read_source(spark, data_dir, "originals"))
 
 
 def genre_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +178,7 @@ def originals_rerun_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket of each ad creative length."""
-    return rule_tables.ad_length_buckets(_src(spark, data_dir).playback)
+    return rule_tables.ad_length_buckets(read_source(spark, data_dir, "playback"))
 
 
 def content_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,22 +188,22 @@ def content_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_content_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current spelling of every stored dashboard content-type label."""
-    return rule_tables.canonical_content_types(_src(spark, data_dir).dashboard_daily)
+    return rule_tables.canonical_content_types(read_source(spark, data_dir, "dashboard_daily"))
 
 
 def duration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text band of each slot length in the title lookup."""
-    return rule_tables.duration_bands(_src(spark, data_dir).title_durations)
+    return rule_tables.duration_bands(read_source(spark, data_dir, "title_durations"))
 
 
 def report_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sunday-based week of each playback day."""
-    return rule_tables.report_weeks(_src(spark, data_dir).playback)
+    return rule_tables.report_weeks(read_source(spark, data_dir, "playback"))
 
 
 def title_case_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title-cased display form of each raw primary genre."""
-    return rule_tables.title_case_categories(_src(spark, data_dir).playback)
+    return rule_tables.title_case_categories(read_source(spark, data_dir, "playback"))
 
 
 # ---------------------------------------------------------------- diagnostics
@@ -211,7 +211,7 @@ def title_case_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_dashboard_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored dashboard keys held by two or more rows."""
-    return diagnostics.duplicate_dashboard_keys(_src(spark, data_dir).dashboard_daily)
+    return diagnostics.duplicate_dashboard_keys(read_source(spark, data_dir, "dashboard_daily"))
 
 
 def missing_dashboard_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +222,7 @@ def missing_dashboard_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows dated inside the April-May 2025 build window."""
-    return diagnostics.history_overlap(_src(spark, data_dir).enriched_history)
+    return diagnostics.history_overlap(read_source(spark, data_dir, "enriched_history"))
 
 
 def legacy_label_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,12 +238,12 @@ def dashboard_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late playback records per reporting day."""
-    return diagnostics.late_arrivals(_src(spark, data_dir).playback)
+    return diagnostics.late_arrivals(read_source(spark, data_dir, "playback"))
 
 
 def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records delivered more than once per reporting day."""
-    return diagnostics.redelivered_records(_src(spark, data_dir).playback)
+    return diagnostics.redelivered_records(read_source(spark, data_dir, "playback"))
 
 
 def week_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +260,7 @@ def title_duration_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles entered more than once in the lookup."""
-    return diagnostics.title_lookup_conflicts(_src(spark, data_dir).title_durations)
+    return diagnostics.title_lookup_conflicts(read_source(spark, data_dir, "title_durations"))
 
 
 def entitlement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,17 +271,17 @@ def entitlement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_tier_viewer_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewer-days holding more than one tier."""
-    return diagnostics.multi_tier_viewer_days(_src(spark, data_dir).entitlements)
+    return diagnostics.multi_tier_viewer_days(read_source(spark, data_dir, "entitlements"))
 
 
 def repeated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots loaded more than once."""
-    return diagnostics.repeated_snapshots(_src(spark, data_dir).entitlements)
+    return diagnostics.repeated_snapshots(read_source(spark, data_dir, "entitlements"))
 
 
 def dedupe_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct snapshots of April-May 2025, every tier."""
-    return diagnostics.dedupe_entitlements(_src(spark, data_dir).entitlements)
+    return diagnostics.dedupe_entitlements(read_source(spark, data_dir, "entitlements"))
 
 
 def ad_seconds_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +291,7 @@ def ad_seconds_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_playback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily data-quality counts on raw playback."""
-    return diagnostics.validate_playback(_src(spark, data_dir).playback)
+    return diagnostics.validate_playback(read_source(spark, data_dir, "playback"))
 
 
 def ingest_playback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +306,7 @@ def hours_basis_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched history schema compared column by column with the enriched schema."""
-    return diagnostics.history_schema_check(_src(spark, data_dir).enriched_history)
+    return diagnostics.history_schema_check(read_source(spark, data_dir, "enriched_history"))
 
 
 def unmatched_originals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def ad_length_share(
     Uses the rows behind the ad-rates report, so every loaded copy of a
     snapshot counts (carried as a weight rather than repeated rows).
     """
-    classified = E.classify(src.playback, src.originals, None, start, end, as_of)
+    classified = E.classify(src.playback, src.originals, None, start, end, as_of, spread=src.spread_playback)
     rows = E.attach_tier_copies(classified, src.entitlements, start, end)
     buckets = rows.groupBy("event_date", "ad_length_bucket").agg(
         F.sum(F.col("ads_viewed") * F.col("snapshot_copies")).alias("_units")

@@ -56,19 +56,21 @@ def read_table(
     return spark.read.schema(schema).parquet(source)
 
 
+def needs_spreading(scan: DataFrame) -> bool:
+    """True when a plain table scan yields fewer splits than the cluster has task slots."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has task slots.
+    """Spread rows over every task slot (see ``Sources.spread_playback``).
 
     A fact table stored as a few large unsplittable files (one Parquet row
     group each) would otherwise run its whole classification stage in a few
     tasks.  Large tables already yield many splits and are left as they are,
-    so no shuffle is added where the scan is parallel.  Filters and column
-    pruning still reach the scan below the repartition.
+    so no shuffle is added where the scan is parallel.  Applied after the
+    row filters, so only the kept rows move.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,9 @@ class Sources:
     originals: DataFrame
     enriched_history: DataFrame | None = None
     dashboard_daily: DataFrame | None = None
+    # Set when the playback scan yields fewer splits than there are task
+    # slots; the classification then spreads the kept rows first.
+    spread_playback: bool = False
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, strict: bool = False) -> "Sources":
@@ -92,13 +97,15 @@ class Sources:
                 return None
             return read_table(spark, path, schemas.TABLE_SCHEMAS[name], strict=strict)
 
+        playback = load("playback")
         return cls(
-            playback=spread_small_scan(load("playback")),
+            playback=playback,
             entitlements=load("entitlements"),
             title_durations=load("title_durations"),
             originals=load("originals"),
             enriched_history=load("enriched_history", required=False),
             dashboard_daily=load("dashboard_daily", required=False),
+            spread_playback=needs_spreading(playback),
         )
 
     @classmethod
@@ -111,6 +118,11 @@ class Sources:
         return cls(**frames)
 
 
+def read_source(spark: SparkSession, data_dir: str, name: str, strict: bool = False) -> DataFrame:
+    """Read one source table ``<data_dir>/<name>.parquet`` with its declared schema."""
+    return read_table(spark, os.path.join(data_dir, f"{name}.parquet"), schemas.TABLE_SCHEMAS[name], strict=strict)
+
+
 def scan_playback(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
     """The raw playback fact table (18 declared columns)."""
     return read_table(spark, source, schemas.PLAYBACK, strict)
