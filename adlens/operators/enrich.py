@@ -181,19 +181,15 @@ def dedupe_entitlements(
 ) -> DataFrame:
     """Distinct (viewer_id, report_date, entitlement) snapshots, optionally windowed and tiered.
 
-    Hash-partitioning on (viewer_id, report_date) first lets the de-duplication
-    and a later join on the same two keys share one shuffle.
+    Repeats are removed map-side first (partial aggregation), so a snapshot
+    loaded many times never reaches one task as raw rows.
     """
     ent = entitlements
     if start is not None and end is not None:
         ent = filter_date_range(ent, "report_date", start, end)
     if tier is not None:
         ent = ent.where(F.col("entitlement") == tier)
-    return (
-        ent.select("viewer_id", "report_date", "entitlement")
-        .repartition("viewer_id", "report_date")
-        .dropDuplicates(["viewer_id", "report_date", "entitlement"])
-    )
+    return ent.select("viewer_id", "report_date", "entitlement").dropDuplicates()
 
 
 def attach_tier_semi(
@@ -248,12 +244,19 @@ def attach_all_tiers(
     """Left join with the distinct snapshots of every tier (NULL tier is a value).
 
     A row with no snapshot stays once with a NULL tier; k distinct tiers on a
-    viewer-day repeat the row k times.
+    viewer-day repeat the row k times.  The tiers are first gathered into a
+    set per viewer-day (a few values, merged map-side), so the join meets one
+    row per viewer-day and the repetition happens after it, by ``explode``.
     """
-    snaps = dedupe_entitlements(entitlements, start, end).select(
-        "viewer_id", F.col("report_date").alias("event_date"), F.col("entitlement")
+    tiers = (
+        filter_date_range(entitlements, "report_date", start, end)
+        .groupBy("viewer_id", F.col("report_date").alias("event_date"))
+        .agg(F.collect_set(F.struct(F.col("entitlement").alias("tier"))).alias("_tiers"))
+    )
+    joined = classified.join(tiers, ["viewer_id", "event_date"], "left")
+    return joined.withColumn("_tier", F.explode_outer("_tiers")).select(
+        *[c for c in classified.columns], F.col("_tier.tier").alias("entitlement")
     )
-    return classified.join(snaps, ["viewer_id", "event_date"], "left")
 
 
 def finish_enriched(

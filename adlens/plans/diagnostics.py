@@ -238,9 +238,11 @@ def filter_losses(playback: DataFrame, entitlements: DataFrame) -> DataFrame:
         .alias("stage"),
     )
     per_viewer_day = tagged.groupBy("event_date", "viewer_id", "stage").agg(F.count(F.lit(1)).alias("n"))
-    premium = entitlements.where(F.col("entitlement") == rules.PREMIUM).select(
-        "viewer_id", F.col("report_date").alias("event_date"), F.lit(True).alias("_premium")
-    ).distinct()
+    premium = (
+        entitlements.where(F.col("entitlement") == rules.PREMIUM)
+        .groupBy("viewer_id", F.col("report_date").alias("event_date"))
+        .agg(F.lit(True).alias("_premium"))
+    )
     joined = per_viewer_day.join(premium, ["viewer_id", "event_date"], "left")
     day = joined.groupBy("event_date").agg(
         F.sum("n").cast("bigint").alias("total"),
