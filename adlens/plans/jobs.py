@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import columns as C
 from ..functions import rules
 from ..operators import enrich as E
+from ..operators import maintenance as M
 from ..operators import rollup as R
 from ..sources import schemas
 from ..sources.readers import Sources, SchemaMismatch, schema_differences
@@ -246,7 +247,7 @@ def backfill_day_append(dashboard: DataFrame, src: Sources, day=dt.date(2025, 4,
     Existing rows of that day are kept, so appending twice holds the day twice.
     Hours are counted without ads, as the original backfill did.
     """
-    return dashboard.select(*schemas.DASHBOARD_COLUMNS).unionByName(backfill_rows(src, [day], as_of))
+    return M.union_checked(backfill_rows(src, [day], as_of), dashboard.select(*schemas.DASHBOARD_COLUMNS))
 
 
 def backfill_days_replace(
@@ -282,7 +283,7 @@ def backfill_banded_replace(
 ) -> DataFrame:
     """Replace days of a dashboard whose slot lengths are already text bands."""
     new_rows = match_target_types(backfill_rows(src, days, as_of), banded)
-    return banded.where(_outside(days)).unionByName(new_rows)
+    return M.union_checked(new_rows, banded.where(_outside(days)))
 
 
 def missing_days(dashboard: DataFrame, start, end) -> DataFrame:
@@ -319,20 +320,14 @@ def backfill_missing_days(
 
 def relabel_content_types(table: DataFrame) -> DataFrame:
     """Rewrite the six legacy content-type spellings; every other value stays."""
-    return table.select(
-        *[C.relabel_legacy(c).alias(c) if c == "content_type" else F.col(c) for c in table.columns]
-    )
+    return M.remap_values(table, "content_type", rules.LEGACY_TO_CURRENT)
 
 
 def correct_title_durations(
     lookup: DataFrame, wrong: int = rules.WRONG_DURATION, right: int = rules.CORRECT_DURATION
 ) -> DataFrame:
     """Replace the known wrong slot length with the right one; nothing else changes."""
-    d = F.col("set_duration")
-    return lookup.select(
-        *[F.when(d == wrong, F.lit(right).cast(lookup.schema[c].dataType)).otherwise(d).alias(c)
-          if c == "set_duration" else F.col(c) for c in lookup.columns]
-    )
+    return M.update_where(lookup, F.col("set_duration") == wrong, {"set_duration": F.lit(right)})
 
 
 def migrate_duration_bands(dashboard: DataFrame) -> DataFrame:
@@ -343,11 +338,8 @@ def migrate_duration_bands(dashboard: DataFrame) -> DataFrame:
     """
     if dashboard.schema["set_duration"].dataType.simpleString() == "string":
         return dashboard
-    return (
-        dashboard.withColumn("set_duration_band", C.duration_band("set_duration"))
-        .drop("set_duration")
-        .withColumnRenamed("set_duration_band", "set_duration")
-    )
+    banded = M.add_column(dashboard, "set_duration_band", C.duration_band("set_duration"))
+    return M.rename_column(M.drop_column(banded, "set_duration"), "set_duration_band", "set_duration")
 
 
 def per_hour_rates(dashboard: DataFrame) -> DataFrame:
