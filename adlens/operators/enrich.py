@@ -15,6 +15,7 @@ Plan shape on a large cluster:
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,17 @@ def as_date(value: DateLike) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
+def run_date(as_of: DateLike | None = None, zone: str = rules.ORIGINALS_ZONE) -> dt.date:
+    """The run date: ``as_of`` when given, else today's calendar date in ``zone``.
+
+    Resolved once per job, so every row of a run is classified against the
+    same list of recent originals.
+    """
+    if as_of is not None:
+        return as_date(as_of)
+    return dt.datetime.now(ZoneInfo(zone)).date()
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is within ``max_rows``.
 
@@ -73,9 +85,12 @@ def select_on_demand(playback: DataFrame, start: DateLike, end: DateLike, spread
     return spread_small_scan(kept) if spread else kept
 
 
-def recent_originals(originals: DataFrame, as_of: DateLike) -> DataFrame:
-    """Distinct lower-cased programmes listed from ``as_of - 5`` to ``as_of - 1`` days."""
-    day = as_date(as_of)
+def recent_originals(originals: DataFrame, as_of: DateLike | None) -> DataFrame:
+    """Distinct lower-cased programmes listed from ``as_of - 5`` to ``as_of - 1`` days.
+
+    ``as_of`` None means today in New York.
+    """
+    day = run_date(as_of)
     first = day - dt.timedelta(days=rules.ORIGINALS_FIRST_DAY_BACK)
     last = day - dt.timedelta(days=rules.ORIGINALS_LAST_DAY_BACK)
     return (
