@@ -311,3 +311,15 @@ j AS (SELECT d.event_date,
         CAST(coalesce(st.h, 0) AS DOUBLE) AS stored_hours, CAST(coalesce(f.h, 0) AS DOUBLE) AS fresh_hours
       FROM days d LEFT JOIN stored st ON d.event_date = st.event_date LEFT JOIN fresh f ON d.event_date = f.event_date)
 SELECT *, stored_starts <> fresh_starts OR stored_hours <> fresh_hours OR stored_rows <> fresh_rows AS changed FROM j"""
+
+_BAND = """CASE set_duration WHEN 20 THEN '20-39' WHEN 40 THEN '40-59' WHEN 60 THEN '60-89'
+    WHEN 90 THEN '90-119' WHEN 120 THEN '120-149' WHEN 210 THEN '210-239'
+    WHEN 240 THEN '240-269' ELSE CAST(set_duration AS VARCHAR) END"""
+
+SLOT_BAND_AD_LOAD_SQL = f"""WITH {enriched_cte()},
+t AS (SELECT event_date, {_BAND} AS slot_band, {measures()} FROM enriched GROUP BY ALL)
+{_with_rates('t')}"""
+
+POD_AD_RATES_SQL = f"""WITH {enriched_cte()},
+t AS (SELECT event_date, ad_pod, {measures()} FROM enriched GROUP BY ALL)
+{_with_rates('t')}"""

@@ -401,3 +401,18 @@ def impute_set_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted slot lengths for played titles missing from the lookup."""
     src = _src(spark, data_dir)
     return estimates.impute_set_duration(src.playback, src.title_durations)
+
+
+def slot_band_ad_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily Premium ad load per slot-length band."""
+    return reports.slot_band_ad_load(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def pod_ad_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily Premium ad load per ad break position."""
+    return reports.pod_ad_rates(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def viewer_ad_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the spread of ad minutes over Premium viewers."""
+    return reports.viewer_ad_minutes(jobs.build_enriched(_src(spark, data_dir)))

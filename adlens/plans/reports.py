@@ -83,3 +83,35 @@ def ad_length_share(
         F.round("_units", 0).cast("double").alias("ad_units"),
         F.try_divide(F.col("_units"), F.when(day_total != 0, day_total)).alias("share"),
     )
+
+
+def slot_band_ad_load(enriched: DataFrame) -> DataFrame:
+    """Daily ad load and per-hour rates per slot-length band (NULL band: title not in the lookup)."""
+    rows = enriched.withColumn("slot_band", C.duration_band("set_duration"))
+    return jobs.with_rates(R.rollup_measures(rows, ["event_date", "slot_band"], "with_ads"))
+
+
+def pod_ad_rates(enriched: DataFrame) -> DataFrame:
+    """Daily ad load and per-hour rates per ad break position (spellings compared exactly)."""
+    return jobs.with_rates(R.rollup_measures(enriched, ["event_date", "ad_pod"], "with_ads"))
+
+
+def viewer_ad_minutes(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per day, how ad minutes spread over viewers: viewers, mean, median and 90th percentile.
+
+    Ad seconds are summed per viewer-day first (a shared account is one
+    group, merged map-side), then summarised per day with a mergeable
+    quantile summary; viewers with no known ad time are left out.
+    """
+    per_viewer = (
+        enriched.groupBy("event_date", "viewer_id")
+        .agg((F.sum("ad_seconds") / F.lit(60.0)).alias("minutes"))
+        .where(F.col("minutes").isNotNull())
+    )
+    q = F.percentile_approx("minutes", [0.5, 0.9], accuracy)
+    return per_viewer.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("viewers"),
+        F.avg("minutes").alias("mean_minutes"),
+        q[0].alias("median_minutes"),
+        q[1].alias("p90_minutes"),
+    )

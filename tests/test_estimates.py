@@ -133,3 +133,26 @@ def test_imputation_beats_the_most_common_length_on_held_out_titles(spark):
     majority = max(set(truth.values()), key=lambda d: sum(truth[t] == d for t, _, _ in titles[:300]))
     baseline = sum(truth[t] == majority for t in held_out) / len(held_out)
     assert accuracy > baseline + 0.2
+
+
+def test_viewer_ad_minutes_against_exact(enriched):
+    from adlens.plans import reports
+
+    got = {r["event_date"]: r for r in reports.viewer_ad_minutes(enriched).collect()}
+    per_viewer = (
+        enriched.groupBy("event_date", "viewer_id")
+        .agg((F.sum("ad_seconds") / 60.0).alias("m"))
+        .where(F.col("m").isNotNull())
+        .groupBy("event_date")
+        .agg(F.sort_array(F.collect_list("m")).alias("v"))
+        .collect()
+    )
+    assert len(per_viewer) == len(got)
+    for row in per_viewer:
+        v, r = row["v"], got[row["event_date"]]
+        assert r["viewers"] == len(v)
+        assert r["mean_minutes"] == pytest.approx(sum(v) / len(v))
+        slack = math.ceil(0.01 * len(v))
+        for q, col in ((0.5, "median_minutes"), (0.9, "p90_minutes")):
+            positions = [i + 1 for i, x in enumerate(v) if x == r[col]]
+            assert positions and min(abs(p - math.ceil(q * len(v))) for p in positions) <= slack
