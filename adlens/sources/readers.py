@@ -57,8 +57,14 @@ def read_table(
 
 
 def needs_spreading(scan: DataFrame) -> bool:
-    """True when a plain table scan yields fewer splits than the cluster has task slots."""
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    """True when a plain table scan yields fewer splits than the cluster has task slots.
+
+    Sessions without an RDD view of the plan (remote clients) never spread.
+    """
+    try:
+        return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return False
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
