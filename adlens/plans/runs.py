@@ -13,6 +13,7 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from ..sources import schemas, tables
@@ -63,6 +64,30 @@ def run_refresh_dashboards(
     return spark.table(daily_table)
 
 
+def run_daily_dashboard(spark: SparkSession, enriched_table: str, table: str) -> DataFrame:
+    """Replace the daily dashboard with the rollup of the stored enriched table."""
+    tables.publish_table(jobs.daily_dashboard(spark.table(enriched_table)), table, ["event_date"])
+    return spark.table(table)
+
+
+def run_title_dashboard(spark: SparkSession, enriched_table: str, table: str) -> DataFrame:
+    """Replace the per-title dashboard as a whole from the stored enriched table."""
+    tables.publish_table(jobs.title_dashboard(spark.table(enriched_table)), table, ["event_date"])
+    return spark.table(table)
+
+
+def run_enrich_all_tiers(spark: SparkSession, src: Sources, table: str, start="2025-04-01", end="2025-04-12", as_of=jobs.DEFAULT_AS_OF) -> DataFrame:
+    """Replace the all-tier audit extract."""
+    tables.publish_table(jobs.enrich_all_tiers(src, start, end, as_of), table, ["event_date"])
+    return spark.table(table)
+
+
+def run_ad_rates(spark: SparkSession, src: Sources, table: str, start="2025-04-01", end="2025-04-10", as_of=jobs.DEFAULT_AS_OF, dedupe: bool = False) -> DataFrame:
+    """Replace the ad-rates table; read it back newest day first."""
+    tables.publish_table(jobs.ad_rates(src, start, end, as_of, dedupe), table, ["event_date"])
+    return spark.table(table).orderBy(F.desc("event_date"))
+
+
 def run_backfill_append(spark: SparkSession, table: str, src: Sources, day=dt.date(2025, 4, 8), as_of=jobs.DEFAULT_AS_OF) -> DataFrame:
     """Append one recomputed day to the stored dashboard as a new version."""
     tables.rewrite_table(spark, table, lambda current: jobs.backfill_day_append(current, src, day, as_of), ["event_date"])
@@ -125,6 +150,11 @@ def run_migrate_duration_bands(spark: SparkSession, table: str) -> DataFrame:
     return run_rewrite(spark, table, jobs.migrate_duration_bands)
 
 
+def run_relabel_history(spark: SparkSession, table: str) -> DataFrame:
+    """Publish the enriched history with legacy content-type spellings rewritten."""
+    return run_rewrite(spark, table, jobs.relabel_content_types)
+
+
 def run_refresh_enriched_days(spark: SparkSession, table: str, src: Sources, days, as_of=jobs.DEFAULT_AS_OF) -> DataFrame:
     """Overwrite only ``days`` of the stored enriched table with recomputed rows."""
     days = sorted({as_date(d) for d in days})

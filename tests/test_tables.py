@@ -101,3 +101,51 @@ def test_history_with_wrong_types_stops_the_build(spark, src):
     bad = src.enriched_history.withColumn("week", F.col("week").cast("string"))
     with pytest.raises(SchemaMismatch):
         jobs.build_enriched(Sources(src.playback, src.entitlements, src.title_durations, src.originals, bad))
+
+
+def test_banded_dashboard_keeps_accepting_replaced_days(spark, src):
+    name = fresh_name("dash")
+    tables.publish_table(src.dashboard_daily, name, ["event_date"])
+    runs.run_migrate_duration_bands(spark, name)
+    runs.run_migrate_duration_bands(spark, name)
+    assert dict(spark.table(name).dtypes)["set_duration"] == "string"
+    days = [dt.date(2025, 4, 8), dt.date(2025, 4, 9)]
+    runs.run_backfill_replace(spark, name, src, days)
+    runs.run_backfill_replace(spark, name, src, days)
+    want = jobs.backfill_banded_replace(jobs.migrate_duration_bands(src.dashboard_daily), src, days)
+    assert bag(spark.table(name).collect()) == bag(want.collect())
+
+
+def test_enriched_day_refresh_twice_gives_the_same_table(spark, src):
+    name = fresh_name("enriched")
+    runs.run_build_enriched(spark, src, name)
+    days = [dt.date(2025, 4, 8), dt.date(2025, 4, 9)]
+    runs.run_refresh_enriched_days(spark, name, src, days)
+    first = bag(spark.table(name).collect())
+    runs.run_refresh_enriched_days(spark, name, src, days)
+    assert bag(spark.table(name).collect()) == first
+    assert first == bag(jobs.refresh_enriched_days(jobs.build_enriched(src), src, days).collect())
+
+
+def test_ingest_rerun_gives_the_same_table(spark, src):
+    name = fresh_name("playback")
+    once = bag(runs.run_ingest_playback(spark, src.playback, name).collect())
+    assert bag(runs.run_ingest_playback(spark, src.playback, name).collect()) == once
+    assert sum(once.values()) == src.playback.select("playback_id").distinct().count()
+
+
+def test_append_run_twice_holds_the_day_twice(spark, src):
+    name = fresh_name("dash")
+    tables.publish_table(src.dashboard_daily, name, ["event_date"])
+    day = dt.date(2025, 4, 8)
+    runs.run_backfill_append(spark, name, src, day)
+    runs.run_backfill_append(spark, name, src, day)
+    added = jobs.backfill_rows(src, [day]).count()
+    assert spark.table(name).count() == src.dashboard_daily.count() + 2 * added
+
+
+def test_dashboard_runs_from_the_stored_enriched_table(spark, src):
+    enriched, daily, title = fresh_name("enriched"), fresh_name("daily"), fresh_name("title")
+    runs.run_build_enriched(spark, src, enriched)
+    assert bag(runs.run_daily_dashboard(spark, enriched, daily).collect()) == bag(jobs.build_daily_dashboard(src).collect())
+    assert bag(runs.run_title_dashboard(spark, enriched, title).collect()) == bag(jobs.build_title_dashboard(src).collect())
