@@ -97,21 +97,28 @@ def rank_content_types(hours: DataFrame) -> DataFrame:
     return hours.withColumn("rank", F.dense_rank().over(w).cast("bigint"))
 
 
-def keep_dominant_types(summed: DataFrame, title: str, type_key: str, seconds: str) -> DataFrame:
-    """Keep the aggregated rows of each title's dominant types.
+def mark_dominant_types(summed: DataFrame, title: str, type_key: str, seconds: str, out: str = "dominant") -> DataFrame:
+    """Flag the aggregated rows of each title's dominant types in column ``out``.
 
     A type is dominant when its rounded hours (sum of ``seconds`` over all
     its rows / 3600, 2 places) equal the title's highest; NULL hours lose to
     numbers, and when all of a title's hours are NULL every type is dominant
-    -- the rank-1 rows of ``rank_content_types``.
+    -- the rank-1 rows of ``rank_content_types``.  Both windows share one
+    shuffle on ``title``.  NULL titles are never dominant.
     """
     by_type = Window.partitionBy(title, type_key)
     by_title = Window.partitionBy(title)
     hours = C.rounded_quotient(F.sum(seconds).over(by_type), 3600, 2)
     with_hours = summed.repartition(title).withColumn("_type_hours", hours)
     with_best = with_hours.withColumn("_best_hours", F.max("_type_hours").over(by_title))
-    dominant = F.col("_type_hours").eqNullSafe(F.col("_best_hours"))
-    return with_best.where(dominant).drop("_type_hours", "_best_hours")
+    dominant = F.col(title).isNotNull() & F.col("_type_hours").eqNullSafe(F.col("_best_hours"))
+    return with_best.withColumn(out, dominant).drop("_type_hours", "_best_hours")
+
+
+def keep_dominant_types(summed: DataFrame, title: str, type_key: str, seconds: str) -> DataFrame:
+    """Keep the aggregated rows of each title's dominant types (see ``mark_dominant_types``)."""
+    marked = mark_dominant_types(summed, title, type_key, seconds, "_dominant")
+    return marked.where(F.col("_dominant")).drop("_dominant")
 
 
 def dominant_content_types(ranked: DataFrame) -> DataFrame:

@@ -388,26 +388,27 @@ def history_schema_check(history: DataFrame) -> DataFrame:
 
 
 def title_vs_daily_gap(enriched: DataFrame) -> DataFrame:
-    """Per day: starts and seconds of the daily dashboard that the title dashboard leaves out."""
+    """Per day: starts and seconds of the daily dashboard that the title dashboard leaves out.
+
+    The enriched rows are aggregated once per (day, title, type); each group
+    is flagged when the title dashboard keeps it, and one more aggregation
+    per day sums everything and the kept part.
+    """
     summed = enriched.groupBy("event_date", "title", F.lower("content_type").alias("type_key")).agg(
         F.sum("views_started").alias("starts"), F.sum("seconds_with_ads").alias("seconds")
     )
-    kept = R.keep_dominant_types(summed.where(F.col("title").isNotNull()), "title", "type_key", "seconds")
-    daily = summed.groupBy("event_date").agg(
+    marked = R.mark_dominant_types(summed, "title", "type_key", "seconds", "kept")
+
+    def kept(c: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kept"), F.col(c))), F.lit(0)).cast("bigint")
+
+    day = marked.groupBy("event_date").agg(
         F.coalesce(F.sum("starts"), F.lit(0)).cast("bigint").alias("daily_starts"),
+        kept("starts").alias("title_starts"),
         F.coalesce(F.sum("seconds"), F.lit(0)).cast("bigint").alias("daily_seconds"),
+        kept("seconds").alias("title_seconds"),
     )
-    title = kept.groupBy("event_date").agg(
-        F.sum("starts").alias("title_starts"), F.sum("seconds").alias("title_seconds")
-    )
-    out = daily.join(title, "event_date", "left").select(
-        "event_date",
-        "daily_starts",
-        F.coalesce("title_starts", F.lit(0)).cast("bigint").alias("title_starts"),
-        "daily_seconds",
-        F.coalesce("title_seconds", F.lit(0)).cast("bigint").alias("title_seconds"),
-    )
-    return out.select(
+    return day.select(
         "event_date",
         "daily_starts",
         "title_starts",
@@ -419,16 +420,21 @@ def title_vs_daily_gap(enriched: DataFrame) -> DataFrame:
 
 
 def dashboard_conservation(enriched: DataFrame) -> DataFrame:
-    """Per day: starts and hours of the enriched rows against those of their daily dashboard."""
-    rows = enriched.groupBy("event_date").agg(
-        F.sum("views_started").alias("enriched_starts"),
-        (F.sum("seconds_with_ads") / F.lit(3600.0)).alias("enriched_hours"),
-    )
-    dash = jobs.daily_dashboard(enriched).groupBy("event_date").agg(
-        F.sum("content_starts").alias("dashboard_starts"), _exact_sum("hours_watched").alias("dashboard_hours")
-    )
-    joined = rows.join(dash, "event_date", "full")
-    return joined.select(
+    """Per day: starts and hours of the enriched rows against those of their daily dashboard.
+
+    One aggregation on the dashboard keys serves both sides: the day totals
+    of its unrounded sums are the enriched totals, and its rounded rows are
+    the dashboard rows.
+    """
+    summed = enriched.groupBy(*R.daily_keys(week_from_date=True)).agg(*R.measure_sums("with_ads"))
+    dashboard = summed.select("event_date", "_starts", "_seconds", *R.rounded_measures())
+    day = dashboard.groupBy("event_date").agg(
+        F.sum("_starts").alias("enriched_starts"),
+        (F.sum("_seconds") / F.lit(3600.0)).alias("enriched_hours"),
+        F.sum("content_starts").alias("dashboard_starts"),
+        _exact_sum("hours_watched").alias("dashboard_hours"),
+    )
+    return day.select(
         "event_date",
         "enriched_starts",
         "dashboard_starts",

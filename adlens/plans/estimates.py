@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..session import ensure_checkpoint_dir
 from ..sources.readers import Sources
 from . import jobs
 
@@ -151,7 +152,11 @@ def forecast_ad_minutes(src: Sources, horizon: int = 7, as_of=jobs.DEFAULT_AS_OF
     days after it that playback covers) backfilled from the sources.
     """
     history = jobs.backfill_missing_days(src.dashboard_daily, src, as_of=as_of)
-    return forecast_series(daily_series(history), horizon)
+    # The daily series is small (days x device classes x content types) and
+    # is read three times by the fit; it is materialised once in the shared
+    # checkpoint folder instead of recomputing the backfill each time.
+    ensure_checkpoint_dir(history.sparkSession)
+    return forecast_series(daily_series(history).checkpoint(), horizon)
 
 
 # ------------------------------------------------------------------ imputation
