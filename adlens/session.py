@@ -15,12 +15,31 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
+def scale_conf(input_bytes: int, task_slots: int, target_partition_bytes: int = 128 * 1024 * 1024) -> dict:
+    """Shuffle and split sizes for a run over ``input_bytes`` of source data.
+
+    The first shuffle (the tier join or the rollup) moves roughly the pruned
+    input; sizing it at ``target_partition_bytes`` per partition keeps each
+    reducer's share in executor memory without spilling, and adaptive
+    execution coalesces the later, smaller shuffles.  Scan splits stay at
+    the same size, with at least one split per task slot.
+    """
+    partitions = max(task_slots * 2, -(-input_bytes // target_partition_bytes))
+    split = max(16 * 1024 * 1024, min(target_partition_bytes, input_bytes // max(task_slots, 1)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "adlens", conf: dict | None = None) -> SparkSession:
     """A session with the library's defaults; ``conf`` entries override them."""
     builder = SparkSession.builder.appName(app_name)
