@@ -12,8 +12,15 @@ import argparse
 import inspect
 import sys
 
-from .plans import queries
-from .session import build_session
+if __package__ in (None, ""):
+    import os
+
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    from adlens.plans import queries
+    from adlens.session import build_session
+else:
+    from .plans import queries
+    from .session import build_session
 
 
 def reports() -> dict:
