@@ -30,8 +30,10 @@ DateLike = dt.date | str
 # Helper column with the category as the content-type rules compare it.
 CATEGORY_KEY = "_category_key"
 
-# Lookups larger than this many rows are not broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
+# Lookups larger than this many rows are not broadcast.  A lookup row is a
+# title of at most a few hundred bytes plus a number, so the bound keeps a
+# broadcast table well under 100 MB.
+MAX_BROADCAST_ROWS = 250_000
 
 
 def as_date(value: DateLike) -> dt.date:

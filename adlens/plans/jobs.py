@@ -306,6 +306,7 @@ def backfill_missing_days(
     as_of=DEFAULT_AS_OF,
 ) -> DataFrame:
     """The dashboard plus recomputed rows (hours without ads) for every missing day."""
+    # At most one row per calendar day of [start, end], so broadcasting it is bounded.
     gaps = missing_days(dashboard, start, end)
     window_src = Sources(
         playback=src.playback.join(F.broadcast(gaps), "event_date", "left_semi"),
