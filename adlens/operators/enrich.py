@@ -51,13 +51,26 @@ def run_date(as_of: DateLike | None = None, zone: str = rules.ORIGINALS_ZONE) ->
     return dt.datetime.now(ZoneInfo(zone)).date()
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, small: bool | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is within ``max_rows``.
 
-    The count is one small job over a lookup; beyond the bound the join is left
+    ``small`` passes a bound already checked by ``within_bounds``; otherwise
+    the rows are counted (one small job).  Beyond the bound the join is left
     to the planner, which picks a shuffle join.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    if small is None:
+        small = df.count() <= max_rows
+    return F.broadcast(df) if small else df
+
+
+def within_bounds(frames: list[DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> list[bool]:
+    """Whether each of several small tables has at most ``max_rows`` rows, in one job."""
+    tagged = None
+    for i, df in enumerate(frames):
+        part = df.select(F.lit(i).alias("_which"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = {r["_which"]: r["n"] for r in tagged.groupBy("_which").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(frames))]
 
 
 def filter_date_range(df: DataFrame, column: str, start: DateLike, end: DateLike) -> DataFrame:
@@ -87,45 +100,49 @@ def select_on_demand(playback: DataFrame, start: DateLike, end: DateLike, spread
     return spread_small_scan(kept) if spread else kept
 
 
+def originals_window(originals: DataFrame, as_of: DateLike | None) -> DataFrame:
+    """Originals rows listed from ``as_of - 5`` to ``as_of - 1`` days (``None``: today in New York)."""
+    day = run_date(as_of)
+    first = day - dt.timedelta(days=rules.ORIGINALS_FIRST_DAY_BACK)
+    last = day - dt.timedelta(days=rules.ORIGINALS_LAST_DAY_BACK)
+    return filter_date_range(originals, "base_date", first, last)
+
+
 def recent_originals(originals: DataFrame, as_of: DateLike | None) -> DataFrame:
     """Distinct lower-cased programmes listed from ``as_of - 5`` to ``as_of - 1`` days.
 
     ``as_of`` None means today in New York.
     """
-    day = run_date(as_of)
-    first = day - dt.timedelta(days=rules.ORIGINALS_FIRST_DAY_BACK)
-    last = day - dt.timedelta(days=rules.ORIGINALS_LAST_DAY_BACK)
-    return (
-        filter_date_range(originals, "base_date", first, last)
-        .select(F.lower("program").alias("program"))
-        .distinct()
-    )
+    return originals_window(originals, as_of).select(F.lower("program").alias("program")).distinct()
 
 
-def flag_recent_originals(facts: DataFrame, recent: DataFrame, out: str = "is_original") -> DataFrame:
+def flag_recent_originals(
+    facts: DataFrame, recent: DataFrame, out: str = "is_original", small: bool | None = None
+) -> DataFrame:
     """Add a boolean ``out`` telling whether the lower-cased title is a recent original.
 
     An existence join: ``recent`` is distinct, so rows are neither dropped nor
-    multiplied; NULL titles never match.
+    multiplied; NULL titles never match.  ``small`` is a checked size bound
+    (see ``bounded_broadcast``).
     """
     flags = recent.where(F.col("program").isNotNull()).select(
         F.col("program").alias("_orig_program"), F.lit(True).alias("_orig_flag")
     )
     joined = facts.join(
-        bounded_broadcast(flags), F.lower(facts["title"]) == F.col("_orig_program"), "left"
+        bounded_broadcast(flags, small=small), F.lower(facts["title"]) == F.col("_orig_program"), "left"
     )
     return joined.withColumn(out, F.coalesce(F.col("_orig_flag"), F.lit(False))).drop(
         "_orig_program", "_orig_flag"
     )
 
 
-def join_title_durations(facts: DataFrame, lookup: DataFrame) -> DataFrame:
+def join_title_durations(facts: DataFrame, lookup: DataFrame, small: bool | None = None) -> DataFrame:
     """Attach ``set_duration`` by case-insensitive title; duplicate lookup titles multiply rows."""
     lk = lookup.where(F.col("title").isNotNull()).select(
         F.lower("title").alias("_lookup_title"), F.col("set_duration")
     )
     return facts.join(
-        bounded_broadcast(lk), F.lower(facts["title"]) == F.col("_lookup_title"), "left"
+        bounded_broadcast(lk, small=small), F.lower(facts["title"]) == F.col("_lookup_title"), "left"
     ).drop("_lookup_title")
 
 
@@ -148,9 +165,15 @@ def classify_rows(
     With ``title_durations`` set to None the lookup is skipped, each playback
     row stays once and ``set_duration`` is NULL.
     """
-    rows = flag_recent_originals(rows, recent_originals(originals, as_of))
+    # Both lookups are size-checked in one job; the windowed originals rows
+    # bound the distinct programme list from above.
+    lookups = [originals_window(originals, as_of)]
+    if title_durations is not None:
+        lookups.append(title_durations)
+    small = within_bounds(lookups)
+    rows = flag_recent_originals(rows, recent_originals(originals, as_of), small=small[0])
     if title_durations is not None:
-        rows = join_title_durations(rows, title_durations)
+        rows = join_title_durations(rows, title_durations, small=small[1])
     else:
         rows = rows.withColumn("set_duration", F.lit(None).cast("bigint"))
     return rows.select(
