@@ -64,13 +64,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, small:
 
 
 def within_bounds(frames: list[DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> list[bool]:
-    """Whether each of several small tables has at most ``max_rows`` rows, in one job."""
-    tagged = None
-    for i, df in enumerate(frames):
-        part = df.select(F.lit(i).alias("_which"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    counts = {r["_which"]: r["n"] for r in tagged.groupBy("_which").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [counts.get(i, 0) <= max_rows for i in range(len(frames))]
+    """Whether each of several small tables has at most ``max_rows`` rows (one count each)."""
+    return [df.count() <= max_rows for df in frames]
 
 
 def filter_date_range(df: DataFrame, column: str, start: DateLike, end: DateLike) -> DataFrame:
@@ -165,8 +160,8 @@ def classify_rows(
     With ``title_durations`` set to None the lookup is skipped, each playback
     row stays once and ``set_duration`` is NULL.
     """
-    # Both lookups are size-checked in one job; the windowed originals rows
-    # bound the distinct programme list from above.
+    # The windowed originals rows bound the distinct programme list from
+    # above, so counting them needs no de-duplication.
     lookups = [originals_window(originals, as_of)]
     if title_durations is not None:
         lookups.append(title_durations)
