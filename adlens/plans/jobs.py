@@ -222,6 +222,18 @@ def daily_dashboard_sports_news(
     return daily_dashboard(enriched)
 
 
+def title_dashboard_sports_news(
+    src: Sources, start=DEFAULT_START, end=DEFAULT_END, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """Per-title dashboard under the same rule as ``daily_dashboard_sports_news``.
+
+    Relabelling Sports and News rows can change which content type dominates
+    a title, so dominance is decided on the relabelled rows.
+    """
+    enriched = build_enriched(src, start, end, as_of, tv_categories=rules.TV_SPORTS_NEWS_CATEGORIES)
+    return title_dashboard(enriched)
+
+
 # ---------------------------------------------------------------- repairs
 
 

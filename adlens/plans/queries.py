@@ -77,6 +77,11 @@ def daily_dashboard_sports_news(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.daily_dashboard_sports_news(_src(spark, data_dir))
 
 
+def title_dashboard_sports_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-title dashboard with Sports and News categories eligible for the sports and kids labels."""
+    return jobs.title_dashboard_sports_news(_src(spark, data_dir))
+
+
 # ---------------------------------------------------------------- repairs
 
 
