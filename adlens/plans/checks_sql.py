@@ -256,6 +256,11 @@ w AS (SELECT CAST(year(event_date) AS BIGINT) AS year, {week('event_date')} AS w
         content_type, {measures()} FROM enriched GROUP BY ALL)
 {_with_rates('w')}"""
 
+WEEKLY_TITLE_REACH_SQL = f"""WITH {enriched_cte()}
+SELECT CAST(year(event_date) AS BIGINT) AS year, {week('event_date')} AS week, title,
+       count(DISTINCT viewer_id) AS viewers, CAST(sum(views_started) AS BIGINT) AS content_starts
+FROM enriched GROUP BY ALL"""
+
 TIER_AD_LOAD_COMPARISON_SQL = f"""WITH {classified_cte('2025-04-01', '2025-04-12')},
 snaps AS (SELECT DISTINCT viewer_id, report_date, entitlement FROM entitlements
           WHERE report_date BETWEEN DATE '2025-04-01' AND DATE '2025-04-12'),

@@ -349,6 +349,11 @@ def weekly_ad_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekly_ad_load(jobs.build_enriched(_src(spark, data_dir)))
 
 
+def weekly_title_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct Premium viewers and content starts per title and week."""
+    return reports.weekly_title_reach(jobs.build_enriched(_src(spark, data_dir)))
+
+
 def tier_ad_load_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ad load per subscription tier, no-snapshot viewers included."""
     return reports.tier_ad_load_comparison(jobs.enrich_all_tiers(_src(spark, data_dir)))

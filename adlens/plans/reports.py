@@ -32,6 +32,25 @@ def weekly_ad_load(enriched: DataFrame) -> DataFrame:
     return jobs.with_rates(R.rollup_measures(enriched, keys, "with_ads"))
 
 
+def weekly_title_reach(enriched: DataFrame) -> DataFrame:
+    """Exact distinct viewers and content starts per (year, Sunday-based week, title).
+
+    A single distinct count is planned as two aggregations: rows are first
+    reduced to one per (week, title, viewer) on the full key, then counted
+    per (week, title) with map-side partial counts, so a title holding a
+    large share of the rows never lands whole in one task.
+    """
+    keys = [
+        F.year("event_date").cast("bigint").alias("year"),
+        C.report_week("event_date").alias("week"),
+        F.col("title"),
+    ]
+    return enriched.groupBy(*keys).agg(
+        F.count_distinct("viewer_id").alias("viewers"),
+        F.sum("views_started").alias("content_starts"),
+    )
+
+
 def tier_ad_load_comparison(all_tiers: DataFrame) -> DataFrame:
     """Daily ad load and rates per subscription tier (NULL tier: no snapshot)."""
     return jobs.with_rates(R.rollup_measures(all_tiers, ["event_date", "entitlement"], "with_ads"))
