@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..operators import enrich as E
 from ..session import ensure_checkpoint_dir
 from ..sources.readers import Sources
 from . import jobs
@@ -161,9 +162,10 @@ def forecast_ad_minutes(src: Sources, horizon: int = 7, as_of=jobs.DEFAULT_AS_OF
 
 # ------------------------------------------------------------------ imputation
 
-# Profiles tried from the most to the least specific; the last one (no
-# attribute) is every training title, keyed by a constant.
-IMPUTE_PROFILES = (("category", "franchise"), ("category",), ("all_titles",))
+# Profiles tried from the most to the least specific; a title matching none
+# of them gets the most common slot length of all training titles.
+IMPUTE_PROFILES = (("category", "franchise"), ("category",))
+ALL_TITLES = "all_titles"
 
 
 def title_profiles(playback: DataFrame) -> DataFrame:
@@ -199,38 +201,53 @@ def _profile_winners(training: DataFrame, profile: tuple[str, ...], level: int)
     )
 
 
+def _overall_winner(training: DataFrame):
+    """The most common slot length of all training titles (smallest on ties)
+    and its support, as a one-row scalar subquery evaluated once per query."""
+    counts = training.groupBy("set_duration").agg(F.count(F.lit(1)).alias("support"))
+    best = counts.orderBy(F.desc("support"), F.asc("set_duration")).limit(1)
+    return best.select(F.struct("set_duration", "support").alias("w")).scalar()
+
+
 def predict_set_duration(training: DataFrame, targets: DataFrame) -> DataFrame:
     """Predict ``set_duration`` for ``targets`` from the most common slot length of
-    training titles with the same profile, backing off to coarser profiles.
+    training titles with the same profile, backing off to coarser profiles and
+    finally to all training titles.
 
     The winners tables hold one row per profile value, far fewer than titles;
-    the planner broadcasts them when small and shuffles otherwise.
+    the planner broadcasts them when adaptive execution measures them small
+    and shuffles otherwise.  The overall winner is a scalar, not a join.
     """
-    training = training.withColumn("all_titles", F.lit(0))
-    out = targets.withColumn("all_titles", F.lit(0))
+    out = targets
     for level, profile in enumerate(IMPUTE_PROFILES):
         out = out.join(_profile_winners(training, profile, level), list(profile), "left")
+    overall = _overall_winner(training)
     levels = range(len(IMPUTE_PROFILES))
-    pred = F.coalesce(*[F.col(f"pred_{i}") for i in levels])
-    basis = F.coalesce(
-        *[F.when(F.col(f"pred_{i}").isNotNull(), F.lit("+".join(IMPUTE_PROFILES[i]))) for i in levels]
-    )
-    support = F.coalesce(*[F.col(f"support_{i}") for i in levels])
+    preds = [F.col(f"pred_{i}") for i in levels] + [overall["set_duration"]]
+    supports = [F.col(f"support_{i}") for i in levels] + [overall["support"]]
+    names = ["+".join(p) for p in IMPUTE_PROFILES] + [ALL_TITLES]
+    basis = F.coalesce(*[F.when(p.isNotNull(), F.lit(n)) for p, n in zip(preds, names)])
     return out.select(
         "title",
         "category",
         "franchise",
         "playback_rows",
-        pred.alias("predicted_duration"),
+        F.coalesce(*preds).alias("predicted_duration"),
         basis.alias("basis"),
-        support.cast("bigint").alias("support"),
+        F.coalesce(*supports).cast("bigint").alias("support"),
     )
 
 
 def impute_set_duration(playback: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Predicted slot lengths for played titles missing from the title lookup."""
+    """Predicted slot lengths for played titles missing from the title lookup.
+
+    The hand-edited lookup is broadcast to the title profiles only after its
+    row count is checked against the broadcast bound.
+    """
+    (small,) = E.within_bounds([lookup])
     profiles = title_profiles(playback)
-    training = profiles.join(title_labels(lookup), "title")
+    labels = title_labels(lookup)
+    training = profiles.join(F.broadcast(labels) if small else labels, "title")
     known = lookup.where(F.col("title").isNotNull()).select(F.lower("title").alias("title"))
-    targets = profiles.join(known, "title", "left_anti")
+    targets = profiles.join(F.broadcast(known) if small else known, "title", "left_anti")
     return predict_set_duration(training, targets)

@@ -135,6 +135,31 @@ def test_imputation_beats_the_most_common_length_on_held_out_titles(spark):
     assert accuracy > baseline + 0.2
 
 
+def test_imputation_backs_off_to_all_titles(spark):
+    plays = [
+        ("a", "movies", "x"),
+        ("b", "movies", "y"),
+        ("c", "movies", "y"),
+        ("d", "tv", "x"),
+        ("new movie", "Movies", "z"),
+        ("new movie y", "movies", "y"),
+        ("new doc", "documentary", "x"),
+        ("no category", None, None),
+    ]
+    playback = spark.createDataFrame(plays, "title string, category string, franchise string")
+    lookup = spark.createDataFrame(
+        [("A", 120), ("b", 90), ("c", 90), ("d", 30), (None, 60)], "title string, set_duration bigint"
+    )
+    rows = estimates.impute_set_duration(playback, lookup).collect()
+    got = {r["title"]: (r["predicted_duration"], r["basis"], r["support"]) for r in rows}
+    assert got == {
+        "new movie": (90, "category", 2),
+        "new movie y": (90, "category+franchise", 2),
+        "new doc": (90, "all_titles", 2),
+        "no category": (90, "all_titles", 2),
+    }
+
+
 def test_viewer_ad_minutes_against_exact(enriched):
     from adlens.plans import reports
 
