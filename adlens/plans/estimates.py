@@ -119,7 +119,6 @@ def forecast_series(series: DataFrame, horizon: int = 7, measures=("ad_minutes",
     fit = centred.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("t").alias("mean_t"),
-        F.max("event_date").alias("series_last"),
         F.sum(F.col("tc") * F.col("tc")).alias("stt"),
         *[F.avg(m).alias(f"mean_{m}") for m in measures],
         *[F.sum(F.col("tc") * F.col(f"yc_{m}")).alias(f"sty_{m}") for m in measures],
@@ -127,9 +126,10 @@ def forecast_series(series: DataFrame, horizon: int = 7, measures=("ad_minutes",
     fit = fit.withColumns(
         {f"b_{m}": F.when(F.col("stt") != 0, F.col(f"sty_{m}") / F.col("stt")).otherwise(0.0) for m in measures}
     )
-    # Every series is forecast from the last day of the whole history; the fit
-    # table has one row per series, so this window is tiny.
-    fit = fit.withColumn("last", F.max("series_last").over(Window.partitionBy()))
+    # Every series is forecast from the last day of the whole fitted history,
+    # a global maximum taken once as a scalar subquery (partial maxima merge
+    # map-side, so no rows are gathered in one task).
+    fit = fit.withColumn("last", centred.agg(F.max("event_date")).scalar())
     ahead = fit.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     ahead = ahead.withColumn("forecast_date", F.date_add(F.col("last"), F.col("step"))).withColumns(
         {"t": F.datediff("forecast_date", epoch).cast("double"), "dow": F.dayofweek("forecast_date")}
