@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from adlens.functions import columns as C
 from adlens.plans import diagnostics, jobs, reports
 from adlens.sources.readers import Sources
 
@@ -113,6 +114,27 @@ def test_sports_news_labels_keep_daily_totals(src):
     assert bag(plain.collect()) == bag(sports.collect())
 
 
+def test_sports_news_title_dashboard_stays_within_its_daily_dashboard(src):
+    title = jobs.title_dashboard_sports_news(src).groupBy("event_date").agg(F.sum("content_starts").alias("t"))
+    daily = jobs.daily_dashboard_sports_news(src).groupBy("event_date").agg(F.sum("content_starts").alias("d"))
+    rows = daily.join(title, "event_date", "left").collect()
+    assert rows and all((r["t"] or 0) <= r["d"] for r in rows)
+
+
+def test_weekly_reach_lies_between_daily_max_and_daily_sum(src):
+    enriched = jobs.build_enriched(src)
+    weekly = reports.weekly_title_reach(enriched)
+    week = [F.year("event_date").cast("bigint").alias("year"), C.report_week("event_date").alias("week")]
+    daily = (
+        enriched.groupBy(*week, "title", "event_date")
+        .agg(F.count_distinct("viewer_id").alias("v"))
+        .groupBy("year", "week", "title")
+        .agg(F.max("v").alias("most"), F.sum("v").alias("all_days"))
+    )
+    rows = weekly.join(daily, ["year", "week", "title"], "full").collect()
+    assert rows and all(r["most"] <= r["viewers"] <= r["all_days"] for r in rows if r["title"] is not None)
+
+
 def test_pod_shares_sum_to_one(src):
     shares = reports.pod_mix(jobs.build_enriched(src)).groupBy("event_date", "content_type").agg(
         F.sum("share").alias("s"), F.sum("ads_viewed").alias("a")
