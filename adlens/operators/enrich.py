@@ -30,10 +30,12 @@ DateLike = dt.date | str
 # Helper column with the category as the content-type rules compare it.
 CATEGORY_KEY = "_category_key"
 
-# Lookups larger than this many rows are not broadcast.  A lookup row is a
-# title of at most a few hundred bytes plus a number, so the bound keeps a
-# broadcast table well under 100 MB.
+# Lookups beyond either bound are not broadcast: at most this many rows, and
+# at most this many bytes of text in their string columns (the numbers and
+# dates beside them take a few bytes per row), so a broadcast table stays
+# well under 100 MB whatever the length of the hand-edited titles.
 MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_TEXT_BYTES = 32 * 1024 * 1024
 
 
 def as_date(value: DateLike) -> dt.date:
@@ -52,20 +54,29 @@ def run_date(as_of: DateLike | None = None, zone: str = rules.ORIGINALS_ZONE) ->
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, small: bool | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is within ``max_rows``.
+    """Mark ``df`` for broadcast only when it is within the size bounds.
 
     ``small`` passes a bound already checked by ``within_bounds``; otherwise
-    the rows are counted (one small job).  Beyond the bound the join is left
+    ``df`` is measured (one small job).  Beyond the bound the join is left
     to the planner, which picks a shuffle join.
     """
     if small is None:
-        small = df.count() <= max_rows
+        (small,) = within_bounds([df], max_rows)
     return F.broadcast(df) if small else df
 
 
-def within_bounds(frames: list[DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> list[bool]:
-    """Whether each of several small tables has at most ``max_rows`` rows (one count each)."""
-    return [df.count() <= max_rows for df in frames]
+def within_bounds(
+    frames: list[DataFrame], max_rows: int = MAX_BROADCAST_ROWS, max_text_bytes: int = MAX_BROADCAST_TEXT_BYTES
+) -> list[bool]:
+    """Whether each small table has at most ``max_rows`` rows and ``max_text_bytes``
+    bytes of text, measured in one aggregation per table."""
+    out = []
+    for df in frames:
+        text = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if f.dataType.typeName() == "string"]
+        size = F.sum(sum(text[1:], text[0])) if text else F.lit(0)
+        row = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(size, F.lit(0)).alias("text_bytes")).first()
+        out.append(row["rows"] <= max_rows and row["text_bytes"] <= max_text_bytes)
+    return out
 
 
 def filter_date_range(df: DataFrame, column: str, start: DateLike, end: DateLike) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import pytest
 
+from adlens.operators import enrich
 from adlens.plans import jobs
 from adlens.sources.readers import Sources
 
@@ -35,6 +36,16 @@ def test_lookups_are_broadcast_and_tier_join_is_semi(src):
     assert "LeftSemi" in text
 
 
+def test_broadcast_bound_counts_rows_and_text_bytes(spark):
+    # Made-up lookup rows: titles of 4 and 6 bytes ("é" is two bytes) and a NULL title.
+    lookup = spark.createDataFrame([("abcd", 40), ("abcdé", 50), (None, 60)], "title string, set_duration bigint")
+    assert enrich.within_bounds([lookup], max_rows=3, max_text_bytes=10) == [True]
+    assert enrich.within_bounds([lookup], max_rows=2, max_text_bytes=10) == [False]
+    assert enrich.within_bounds([lookup], max_rows=3, max_text_bytes=9) == [False]
+    assert enrich.bounded_broadcast(lookup, max_rows=2) is lookup
+    assert enrich.bounded_broadcast(lookup, max_rows=3) is not lookup
+
+
 def test_no_python_evaluation_in_the_jobs(src):
     for df in (jobs.build_enriched(src), jobs.build_daily_dashboard(src), jobs.build_title_dashboard(src), jobs.ad_rates(src)):
         text = plan_text(df)
