@@ -74,7 +74,7 @@ def within_bounds(
     for df in frames:
         text = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if f.dataType.typeName() == "string"]
         size = F.sum(sum(text[1:], text[0])) if text else F.lit(0)
-        row = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(size, F.lit(0)).alias("text_bytes")).first()
+        (row,) = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(size, F.lit(0)).alias("text_bytes")).collect()
         out.append(row["rows"] <= max_rows and row["text_bytes"] <= max_text_bytes)
     return out
 
