@@ -7,8 +7,11 @@ from __future__ import annotations
 
 import pytest
 
+import inspect
+
 from adlens.operators import enrich
 from adlens.plans import jobs
+from adlens.plans import queries
 from adlens.sources.readers import Sources
 
 from .conftest import data_dir
@@ -65,3 +68,20 @@ def test_ad_rates_weights_snapshot_copies_instead_of_repeating_rows(src):
 def test_daily_dashboard_has_partial_aggregation(src):
     text = plan_text(jobs.build_daily_dashboard(src))
     assert "partial_sum" in text
+
+
+REPORTS = sorted(
+    n for n, f in inspect.getmembers(queries, inspect.isfunction) if f.__module__ == queries.__name__ and not n.startswith("_")
+)
+
+
+def test_no_report_gathers_rows_in_one_task(spark):
+    """No nested-loop or cartesian join, and the only single-partition
+    exchanges feed the one-row final step of a global aggregate."""
+    for name in REPORTS:
+        lines = plan_text(getattr(queries, name)(spark, data_dir("sf0.001"))).splitlines()
+        assert not any("NestedLoopJoin" in ln or "CartesianProduct" in ln for ln in lines), name
+        for above, line in zip(lines, lines[1:]):
+            if "Exchange SinglePartition" in line:
+                assert "Aggregate(keys=[]" in above, (name, above)
+
