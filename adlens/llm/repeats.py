@@ -108,20 +108,19 @@ def _single_windows(texts: DataFrame, min_words: int) -> DataFrame:
 def repeated_ranges(docs: DataFrame, min_words: int = 50, anchor_words: int = 20) -> DataFrame:
     """(doc_id, first, last): windows ``first`` to ``last`` of a document also start in one with a smaller doc_id."""
     runs = stored(_runs(docs, min_words, anchor_words))
-    owners = runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("owner"))
+    # Both sides of each join below are shuffled for it alone, so that a hot anchor's part can be split.
+    owners = stored(runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last_doc")))
     # Anchors in one document only have no match to extend.
-    shared = runs.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("anchor", "low")
-    matched = stored(runs.join(shared, "anchor").join(owners, ["anchor", "run"]))
-
-    # The owner of a run is its first document.  If its anchor occurs before, part of the run may, too.
-    differing = matched.filter("doc_id = owner").groupBy("anchor").agg(F.min("run").alias("a"), F.max("run").alias("b")).filter("a != b")
-    edges = (
-        matched.filter("doc_id = owner").join(differing.select("anchor"), "anchor", "left_semi")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
-    )
+    anchors = owners.groupBy("anchor").agg(F.min("owner").alias("low"), F.max("last_doc").alias("high"), F.count("*").alias("n_runs"))
+    shared = stored(anchors.filter("low < high").select("anchor", (F.col("n_runs") > 1).alias("differs")))
+    matches = stored(owners.join(shared, "anchor").select("anchor", "run", "owner", "differs"))
+    matched = stored(runs.join(matches, ["anchor", "run"]))
+
+    # The owner of a run is its first document.  If its anchor has other runs, part of the run may occur before.
+    edges = matched.filter("differs and doc_id = owner").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
     windows = stored(_single_windows(docs.join(edges, "doc_id"), min_words))
     earliest = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    single = windows.join(earliest, ["anchor", "window"]).filter("doc_id > low")
+    single = windows.join(stored(earliest), ["anchor", "window"]).filter("doc_id > low")
     return matched.filter("doc_id > owner").select("doc_id", "first", "last").unionByName(single.select("doc_id", "first", F.col("first").alias("last")))
 
 
