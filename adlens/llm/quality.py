@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.shared import without_ids
+from adlens.llm.shared import slices, without_ids
 
 # Compressed sizes are taken piece by piece, so that a dictionary counts as much late in a text as early.
 PIECE_BYTES = 2048
@@ -72,7 +72,7 @@ def text_features(docs: DataFrame, good: bytes, bad: bytes, *keep: str) -> DataF
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sizes = _Sizes(good, bad)
-        for batch in batches:
+        for batch in slices(batches):
             rows = [sizes(text) if text else (np.nan,) * 3 for text in batch["text"]]
             yield batch[list(keep)].assign(**dict(zip(FEATURES, np.array(rows, float).reshape(-1, 3).T)))
 
@@ -94,27 +94,23 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
 def fit_quality(labelled: DataFrame, dictionary_rows: int = 2000, calibration_rows: int = 4000, dictionary_bytes: int = 112_640) -> QualityModel:
     """Fit on (text, good), ``good`` being 1 or 0.
 
-    Uses at most ``dictionary_rows`` rows of each label for the dictionaries (of
-    each the ``PIECE_BYTES`` characters in the middle) and ``calibration_rows`` other rows of
-    each label, whole, for the curve; both samples are drawn by a hash of the text.
+    Uses about ``dictionary_rows`` rows of each label for the dictionaries (of each
+    the ``PIECE_BYTES`` characters in the middle) and ``calibration_rows`` other rows of each label,
+    whole, for the curve, or all there are; a hash of the text draws both samples.
     Rows with a NULL label or an empty text are ignored.
     """
-    rows = labelled.filter("good is not null and text != ''").select(
-        "text", F.col("good").cast("int").alias("good"), F.xxhash64("text").alias("draw")
-    )
+    rows = labelled.filter("good in (0, 1) and text != ''").select("text", F.col("good").cast("int"), F.xxhash64("text").alias("draw"))
+    counts = {0: 0, 1: 0} | {r["good"]: r["count"] for r in rows.groupBy("good").count().collect()}
+    base_rate = (counts[1] + 1) / (sum(counts.values()) + 2)
+
+    def sample(half: int, size: int) -> DataFrame:
+        every = F.when(F.col("good") == 1, max(1, counts[1] // 2 // size)).otherwise(max(1, counts[0] // 2 // size))
+        return rows.filter((F.pmod("draw", F.lit(2)) == half) & (F.pmod(F.shiftright("draw", 1), every) == 0))
+
     middle = F.substring("text", F.greatest(F.lit(1), F.char_length("text") / 2 - PIECE_BYTES // 2).cast("int"), F.lit(PIECE_BYTES))
-    dictionaries = []
-    for label in (1, 0):
-        own = rows.filter((F.col("good") == label) & (F.pmod("draw", F.lit(2)) == 0))
-        sample = own.orderBy("draw").limit(dictionary_rows).select(middle.alias("piece"))
-        dictionaries.append(_dictionary([r[0].encode() for r in sample.collect()], dictionary_bytes))
-    good, bad = dictionaries
-
-    held = rows.filter(F.pmod("draw", F.lit(2)) == 1)
-    held = held.filter("good = 1").orderBy("draw").limit(calibration_rows).unionAll(held.filter("good = 0").orderBy("draw").limit(calibration_rows))
-    seen = text_features(held, good, bad, "good").toPandas()
-    counts = {r["good"]: r["count"] for r in rows.groupBy("good").count().collect()}
-    base_rate = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
+    pieces = sample(0, dictionary_rows).select("good", middle.alias("piece"), "draw").collect()
+    good, bad = (_dictionary([r["piece"].encode() for r in sorted(pieces, key=lambda r: r["draw"]) if r["good"] == label], dictionary_bytes) for label in (1, 0))
+    seen = text_features(sample(1, calibration_rows), good, bad, "good").toPandas()
     x, y = seen[list(FEATURES)].to_numpy(float), seen["good"].to_numpy(float)
     if len(set(y)) < 2:
         return QualityModel(good, bad, (0.0,) * 3, (1.0,) * 3, (float(np.log(base_rate / (1 - base_rate))),) + (0.0,) * 6, base_rate)

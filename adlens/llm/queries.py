@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm import chat, decontaminate, packing, quality, repeats, secret_scan, sharding, simhash, token_counts, vector_search
+from adlens.llm.shared import sized, stored
 
 # Share of labelled documents that quality models never see: one in five, by checksum of the id.
 HELD_OUT = F.expr("crc32(cast(doc_id as string)) % 5 = 0")
@@ -77,7 +78,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The quality model learnt from the labelled documents that are not held out."""
     labels = _table(spark, data_dir, "labels").filter(~HELD_OUT).select("doc_id", F.col("quality").alias("good"))
-    return quality.fit_quality(_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit_quality(_table(spark, data_dir, "documents").select("doc_id", "text").join(sized(stored(labels)), "doc_id"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
