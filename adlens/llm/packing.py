@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlens.llm.shared import sized, stored
+from adlens.llm.shared import sized, slices, stored
 from adlens.llm.tokens import TokenEncoder
 
 # Credit that all sources together get in a round, in parts of a slot.
@@ -39,7 +39,7 @@ def encode_documents(docs: DataFrame, path: str, end_id: int) -> DataFrame:
         encoder, sent = TokenEncoder(path), {}
         end = np.array([end_id], encoder.dtype).tobytes()
         part = TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in slices(batches):
             ids = [encoder.encode(text) + end for text in batch["text"]]
             sizes = [len(x) // encoder.dtype.itemsize for x in ids]
             before = []
@@ -129,7 +129,7 @@ def pack_documents(
     id_type = TokenEncoder(path, 0).dtype
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for doc, queue, start, size, ids in zip(batch["doc_id"], batch["queue"], batch["start"], batch["n_tokens"], batch["ids"]):
                 wide = np.frombuffer(ids, id_type).astype("<u4").tobytes()

@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.shared import stored
+from adlens.llm.shared import slices, stored
 
 BASE = 0x9E3779B97F4A7C15  # any odd number; odd numbers can be inverted modulo 2^64
 KEPT_WORDS = 500_000
@@ -73,7 +73,7 @@ def _runs(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """(doc_id, anchor, run, first, last): runs of windows per anchor; ``run`` is the hash of all their words."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 words = (text or "").encode().split()
@@ -91,7 +91,7 @@ def _single_windows(texts: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, anchor, window, first) for every window in the ``runs`` of each text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for doc, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
                 hashes = RollingHash(text.encode().split())
@@ -138,7 +138,7 @@ def without_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 20
     cuts = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for doc, text, cuts in zip(batch["doc_id"], batch["text"], batch["cuts"]):
                 words = (text or "").encode().split()

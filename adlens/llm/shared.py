@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +36,9 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> Data
     """Rows of ``docs`` whose id is not in the one-column table ``ids``; rows with a NULL id stay."""
     return docs.join(sized(stored(ids.toDF(id_col))), id_col, "left_anti").select(docs.columns)
 
+
+def slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The batches in parts of at most ``rows`` rows, so that a worker holds the results of few texts at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows].reset_index(drop=True)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.components import component_roots
-from adlens.llm.shared import stored, without_ids
+from adlens.llm.shared import slices, stored, without_ids
 from adlens.session import ensure_checkpoint_dir
 
 BITS = 64
@@ -44,7 +44,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> Dat
     """(doc_id, bits) of every document's whole text; ``bits`` is the fingerprint as a signed long."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             bits = np.fromiter((fingerprint(t, shingle_words, seed) for t in batch["text"]), np.uint64, len(batch))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "bits": bits.view(np.int64)})
 

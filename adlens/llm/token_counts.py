@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.llm.shared import slices
 from adlens.llm.tokens import TokenEncoder
 
 # Which byte of a token decides where a token that crosses a boundary belongs.
@@ -60,7 +61,7 @@ def section_tokens(docs: DataFrame, tokenizer_dir: str | None = None, rule: str
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = TokenEncoder(path)
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for doc, text, spans in zip(batch["doc_id"], batch["text"], batch["sections"]):
                 text = text or ""
