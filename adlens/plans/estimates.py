@@ -174,8 +174,8 @@ def title_profiles(playback: DataFrame) -> DataFrame:
         playback.where(F.col("title").isNotNull())
         .groupBy(F.lower("title").alias("title"))
         .agg(
-            F.mode(F.lower(F.trim("category"))).alias("category"),
-            F.mode(F.lower(F.trim("franchise"))).alias("franchise"),
+            F.mode(F.lower(F.trim("category")), deterministic=True).alias("category"),
+            F.mode(F.lower(F.trim("franchise")), deterministic=True).alias("franchise"),
             F.count(F.lit(1)).alias("playback_rows"),
         )
     )
@@ -186,7 +186,7 @@ def title_labels(lookup: DataFrame) -> DataFrame:
     return (
         lookup.where(F.col("title").isNotNull() & F.col("set_duration").isNotNull())
         .groupBy(F.lower("title").alias("title"))
-        .agg(F.mode("set_duration").alias("set_duration"))
+        .agg(F.mode("set_duration", deterministic=True).alias("set_duration"))
     )
 
 

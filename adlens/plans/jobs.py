@@ -39,7 +39,7 @@ def classify_playback(
 
 def _classified(src: Sources, start, end, as_of) -> DataFrame:
     return E.classify(
-        src.playback, src.originals, src.title_durations, start, end, as_of, spread=src.spread_playback
+        src.playback, src.originals, src.title_durations, start, end, as_of
     )
 
 
@@ -82,7 +82,6 @@ def build_enriched_days(src: Sources, days: Iterable, as_of=DEFAULT_AS_OF) -> Da
         entitlements=E.filter_days(src.entitlements, "report_date", days),
         title_durations=src.title_durations,
         originals=src.originals,
-        spread_playback=src.spread_playback,
     )
     return build_enriched(restricted, days[0], days[-1], as_of, include_history=False)
 
@@ -187,7 +186,7 @@ def ad_rates(
     copies are counted per viewer-day and used as a weight); with it, each
     viewer-day counts once.  Hours are counted without ads.  Newest day first.
     """
-    classified = E.classify(src.playback, src.originals, None, start, end, as_of, spread=src.spread_playback)
+    classified = E.classify(src.playback, src.originals, None, start, end, as_of)
     if dedupe:
         joined, weight = E.attach_tier_semi(classified, src.entitlements, start, end), None
     else:
@@ -318,17 +317,10 @@ def backfill_missing_days(
     as_of=DEFAULT_AS_OF,
 ) -> DataFrame:
     """The dashboard plus recomputed rows (hours without ads) for every missing day."""
-    # At most one row per calendar day of [start, end], so broadcasting it is bounded.
-    gaps = missing_days(dashboard, start, end)
-    window_src = Sources(
-        playback=src.playback.join(F.broadcast(gaps), "event_date", "left_semi"),
-        entitlements=src.entitlements,
-        title_durations=src.title_durations,
-        originals=src.originals,
-        spread_playback=src.spread_playback,
-    )
-    new_rows = daily_dashboard(build_enriched(window_src, start, end, as_of, include_history=False), "no_ads")
-    return dashboard.select(*schemas.DASHBOARD_COLUMNS).unionByName(new_rows.select(*schemas.DASHBOARD_COLUMNS))
+    # At most one row per calendar day of [start, end]; as a list, the days reach both scans.
+    days = [r[0] for r in missing_days(dashboard, start, end).collect()]
+    stored = dashboard.select(*schemas.DASHBOARD_COLUMNS)
+    return M.union_checked(stored, backfill_rows(src, days, as_of)) if days else stored
 
 
 def relabel_content_types(table: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.readers import Sources, read_source
+from ..sources.readers import Sources, read_as_stored, read_source
 from . import diagnostics, estimates, jobs, reports, rule_tables
 
 
@@ -311,7 +311,7 @@ def hours_basis_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched history schema compared column by column with the enriched schema."""
-    return diagnostics.history_schema_check(read_source(spark, data_dir, "enriched_history"))
+    return diagnostics.history_schema_check(read_as_stored(spark, f"{data_dir}/enriched_history.parquet"))
 
 
 def unmatched_originals(spark: SparkSession, data_dir: str) -> DataFrame:

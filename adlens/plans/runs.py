@@ -125,7 +125,7 @@ def run_backfill_missing_days(
     if not missing:
         return []
     ensure_checkpoint_dir(spark)
-    new_rows = jobs.backfill_rows(src, missing, as_of).checkpoint()
+    new_rows = jobs.match_target_types(jobs.backfill_rows(src, missing, as_of), current).checkpoint()
     filled = sorted(r[0] for r in new_rows.select("event_date").distinct().collect())
     if filled:
         tables.overwrite_days(spark, table, new_rows, filled)

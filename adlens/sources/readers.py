@@ -56,32 +56,18 @@ def read_table(
     return spark.read.schema(schema).parquet(source)
 
 
-def needs_spreading(scan: DataFrame) -> bool:
-    """True when a plain table scan yields fewer splits than the cluster has task slots.
-
-    Sessions without an RDD view of the plan (remote clients) never spread.
-    """
-    try:
-        return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return False
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread rows over every task slot (see ``Sources.spread_playback``).
-
-    A fact table stored as a few large unsplittable files (one Parquet row
-    group each) would otherwise run its whole classification stage in a few
-    tasks.  Large tables already yield many splits and are left as they are,
-    so no shuffle is added where the scan is parallel.  Applied after the
-    row filters, so only the kept rows move.
-    """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+def read_as_stored(spark: SparkSession, source: str) -> DataFrame:
+    """A table by catalog name or path with the columns and types it was stored with."""
+    is_path = "/" in source or os.sep in source or source.endswith(".parquet")
+    return spark.read.parquet(source) if is_path else spark.read.table(source)
 
 
 @dataclass(frozen=True)
 class Sources:
-    """The inputs of the ad-load jobs, as lazily evaluated DataFrames."""
+    """The inputs of the ad-load jobs, as lazily evaluated DataFrames.
+
+    The enriched history keeps its stored columns and types, so that jobs which append it can check them.
+    """
 
     playback: DataFrame
     entitlements: DataFrame
@@ -89,9 +75,6 @@ class Sources:
     originals: DataFrame
     enriched_history: DataFrame | None = None
     dashboard_daily: DataFrame | None = None
-    # Set when the playback scan yields fewer splits than there are task
-    # slots; the classification then spreads the kept rows first.
-    spread_playback: bool = False
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, strict: bool = False) -> "Sources":
@@ -101,24 +84,26 @@ class Sources:
             path = os.path.join(data_dir, f"{name}.parquet")
             if not required and not os.path.exists(path) and "://" not in data_dir:
                 return None
+            if name == "enriched_history":
+                return read_as_stored(spark, path)
             return read_table(spark, path, schemas.TABLE_SCHEMAS[name], strict=strict)
 
-        playback = load("playback")
         return cls(
-            playback=playback,
+            playback=load("playback"),
             entitlements=load("entitlements"),
             title_durations=load("title_durations"),
             originals=load("originals"),
             enriched_history=load("enriched_history", required=False),
             dashboard_daily=load("dashboard_daily", required=False),
-            spread_playback=needs_spreading(playback),
         )
 
     @classmethod
     def from_tables(cls, spark: SparkSession, names: dict[str, str]) -> "Sources":
         """Read sources from catalog tables or paths, keyed by table role."""
         frames = {
-            role: read_table(spark, name, schemas.TABLE_SCHEMAS[role])
+            role: read_as_stored(spark, name)
+            if role == "enriched_history"
+            else read_table(spark, name, schemas.TABLE_SCHEMAS[role])
             for role, name in names.items()
         }
         return cls(**frames)

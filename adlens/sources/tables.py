@@ -65,6 +65,15 @@ def current_version_table(spark: SparkSession, name: str) -> str | None:
     return f"{db + '.' if db else ''}{table}__v{m.group(1)}"
 
 
+def clustered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` gathered by its partition columns before a write.
+
+    Without it every task writes a file into every partition.  Adaptive execution splits
+    large partitions over several tasks and joins small ones.
+    """
+    return df.hint("rebalance", *(F.col(c) for c in columns)) if columns else df
+
+
 def write_version(
     df: DataFrame, name: str, partition_by: Sequence[str] = (), location: str | None = None
 ) -> str:
@@ -78,7 +87,7 @@ def write_version(
     number = (existing[-1] + 1) if existing else 1
     for _ in range(100):
         version = f"{name}__v{number}"
-        writer = df.write.mode("errorifexists").format("parquet")
+        writer = clustered(df, partition_by).write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if location:
@@ -171,7 +180,7 @@ def overwrite_days(
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        rows.write.mode("overwrite").insertInto(version)
+        clustered(rows, [date_column]).write.mode("overwrite").insertInto(version)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     for day in sorted(set(days) - filled):

@@ -7,10 +7,9 @@ restart neither loses nor repeats records:
 * ``start_enriched_stream`` is stateless (static lookups, a stream-static
   semi join with the snapshots) and writes through the exactly-once file
   sink, partitioned by ``event_date``;
-* ``start_daily_dashboard_stream`` keeps running sums per dashboard key in
-  the state store (a watermark on the reporting day bounds the state to the
-  late-arrival window) and merges the updated keys into the stored dashboard
-  by overwriting only the touched days;
+* ``start_daily_dashboard_stream`` stores the unrounded sums of each
+  micro-batch per dashboard key and rebuilds every touched day from all sums
+  stored for it, however late its records come;
 * ``start_redelivery_dedupe_stream`` and ``start_snapshot_merge_stream``
   merge each micro-batch into a stored table with an anti join against the
   rows already stored for the same days; each batch is written under its
@@ -23,8 +22,10 @@ restart neither loses nor repeats records:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import enrich as E
@@ -33,10 +34,6 @@ from ..plans import jobs
 from ..sources import schemas, tables
 from ..sources.readers import Sources
 
-# Records may arrive up to 12 days after their session; the watermark keeps
-# dashboard state two days longer than that.
-LATE_WINDOW = "14 days"
-
 
 def read_feed(spark: SparkSession, folder: str, schema=schemas.PLAYBACK, max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of arriving Parquet files as a stream, oldest files first."""
@@ -52,11 +49,14 @@ def _start(writer, trigger_once: bool) -> StreamingQuery:
 
 
 def _has_data(spark: SparkSession, folder: str) -> bool:
+    """False if the folder is missing or holds no files yet; any other error is the caller's."""
     try:
-        spark.read.parquet(folder).schema
+        spark.read.parquet(folder)
         return True
-    except Exception:
-        return False
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def _batch_days(batch: DataFrame, column: str) -> list:
@@ -65,12 +65,13 @@ def _batch_days(batch: DataFrame, column: str) -> list:
 
 
 def _write_batch(rows: DataFrame, folder: str, batch_id: int, day_column: str) -> None:
-    """Write a micro-batch under ``batch_id=<id>``, replacing any earlier attempt of it."""
+    """Write a micro-batch under its days and ``batch_id=<id>``, replacing any earlier attempt of it."""
     (
-        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tables.clustered(rows, [day_column])
+        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", day_column)
+        .partitionBy(day_column, "batch_id")
         .parquet(folder)
     )
 
@@ -168,48 +169,56 @@ def start_enriched_stream(
 # ------------------------------------------------------------ dashboards
 
 
-def dashboard_updates(enriched: DataFrame, hours_basis: str = "with_ads") -> DataFrame:
-    """Running dashboard rows per key of an enriched stream (update mode output)."""
-    keyed = enriched.withColumn("_day", F.to_timestamp("event_date")).withWatermark("_day", LATE_WINDOW)
-    summed = keyed.groupBy("_day", *R.daily_keys(week_from_date=True)).agg(*R.measure_sums(hours_basis))
-    return summed.select(*schemas.DASHBOARD_KEYS, *R.rounded_measures())
+SUMS = T.StructType(
+    [schemas.DAILY_DASHBOARD[k] for k in schemas.DASHBOARD_KEYS]
+    + [T.StructField(c, T.DoubleType() if c == "_ads_viewed" else T.LongType()) for c in R.RAW_SUMS]
+)
+
 
+def batch_sums(enriched: DataFrame) -> DataFrame:
+    """Unrounded dashboard sums per key of some enriched rows."""
+    sums = enriched.groupBy(*R.daily_keys(week_from_date=True)).agg(*R.measure_sums("with_ads"))
+    return sums.select(*[F.col(f.name).cast(f.dataType) for f in SUMS])
 
-def merge_dashboard_rows(updates: DataFrame, table: str, location: str | None = None) -> None:
-    """Replace the updated keys in the stored dashboard, rewriting only their days."""
-    spark = updates.sparkSession
-    days = _batch_days(updates, "event_date")
+
+def merge_dashboard_batch(batch: DataFrame, batch_id: int, table: str, sums_folder: str, location: str | None = None) -> None:
+    """Store the sums of a batch of enriched rows and rebuild the dashboard days that it touches."""
+    spark = batch.sparkSession
+    _write_batch(batch_sums(batch), sums_folder, batch_id, "event_date")
+    stored = _stored(spark, sums_folder, SUMS)
+    if stored is None:
+        return
+    days = _batch_days(stored.where(F.col("batch_id") == batch_id), "event_date")
     if not days:
         return
+    # A replay has replaced the batch's own sums, so every record counts once.
+    whole = stored.where(F.col("event_date").isin(days)).groupBy(*schemas.DASHBOARD_KEYS).agg(*[F.sum(c).alias(c) for c in R.RAW_SUMS])
+    rows = whole.select(*schemas.DASHBOARD_KEYS, *R.rounded_measures()).select(*schemas.DASHBOARD_COLUMNS)
     if tables.current_version_table(spark, table) is None:
-        tables.publish_table(updates.select(*schemas.DASHBOARD_COLUMNS), table, ["event_date"], location)
-        return
-    current = spark.table(table).where(F.col("event_date").isin(days))
-    cond = [current[k].eqNullSafe(updates[k]) for k in schemas.DASHBOARD_KEYS]
-    kept = current.join(updates, cond, "left_anti")
-    merged = kept.select(*schemas.DASHBOARD_COLUMNS).unionByName(updates.select(*schemas.DASHBOARD_COLUMNS))
-    tables.overwrite_days(spark, table, merged, days)
+        tables.publish_table(rows, table, ["event_date"], location)
+    else:
+        tables.overwrite_days(spark, table, rows, days)
 
 
 def start_daily_dashboard_stream(
-    enriched: DataFrame, table: str, checkpoint: str, trigger_once: bool = False, location: str | None = None
+    enriched: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger_once: bool = False,
+    location: str | None = None,
+    sums_folder: str | None = None,
 ) -> StreamingQuery:
     """Keep the daily dashboard ``table`` current from a stream of enriched rows.
 
-    ``location`` places the table's files outside the warehouse when the
-    stream creates it.
+    ``sums_folder`` keeps the sums of every batch and belongs to the checkpoint, next to which it lies by
+    default.  ``location`` places the table's files outside the warehouse when the stream creates it.
     """
+    folder = sums_folder or f"{checkpoint.rstrip('/')}-sums"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_dashboard_rows(batch, table, location)
+        merge_dashboard_batch(batch, batch_id, table, folder, location)
 
-    writer = (
-        dashboard_updates(enriched)
-        .writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _start(writer, trigger_once)
+    return _start(enriched.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger_once)
 
 
 def start_late_day_refresh_stream(
