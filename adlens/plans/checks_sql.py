@@ -8,7 +8,6 @@ tables with the default parameters, so tests can compare the two.
 from __future__ import annotations
 
 from .jobs_sql import (
-    canonical,
     classified_cte,
     content_type,
     enriched_cte,
@@ -24,10 +23,7 @@ _FIRST = "lower(nullif(regexp_extract(genre_list, '[^;,&]+'), ''))"
 
 
 def _genre_class(orig: str) -> str:
-    return f"""CASE WHEN lower(genre_list) LIKE '%sport%' OR lower(genre_list) LIKE '%premier%league%' THEN 'Sports'
-         WHEN lower(genre_list) LIKE '%kids%' THEN 'Kids'
-         WHEN lower(genre_list) LIKE '%wwe%' THEN 'WWE'
-         WHEN {orig} THEN 'Tv-original' ELSE 'Others' END"""
+    return f"rule_genre_class(genre_list, {orig})"
 
 
 def _recent(first: str, last: str, name: str) -> str:
@@ -36,8 +32,7 @@ def _recent(first: str, last: str, name: str) -> str:
 
 
 DEVICE_CLASSES_SQL = """SELECT device_name,
-  CASE WHEN device_name IN ('Ios Mobile', 'Amazon Fire Tablet', 'Android Mobile') THEN 'Mobile'
-       WHEN device_name = 'Www' THEN 'Web' ELSE 'TV' END AS device_class,
+  rule_device_class(device_name) AS device_class,
   count(*) AS rows
 FROM playback GROUP BY device_name"""
 
@@ -61,10 +56,7 @@ cls AS (SELECT genre_list, title,
 SELECT * FROM cls WHERE class_a <> class_b"""
 
 AD_LENGTH_BUCKETS_SQL = """SELECT promo_length,
-  CASE WHEN promo_length < 12 THEN '<12S' WHEN promo_length <= 20 THEN '15S'
-       WHEN promo_length <= 40 THEN '30S' WHEN promo_length <= 65 THEN '60S'
-       WHEN promo_length <= 80 THEN '75S' WHEN promo_length <= 95 THEN '90S'
-       WHEN promo_length > 95 THEN '>95' ELSE '' END AS ad_length_bucket,
+  rule_ad_length_bucket(promo_length) AS ad_length_bucket,
   count(*) AS rows
 FROM playback GROUP BY promo_length"""
 
@@ -73,13 +65,11 @@ SELECT franchise, category, genre_class, {content_type()} AS content_type,
   {content_type(legacy=True)} AS legacy_type, count(*) AS rows
 FROM classified GROUP BY franchise, category, genre_class"""
 
-CANONICAL_CONTENT_TYPES_SQL = f"""SELECT content_type, {canonical('content_type')} AS canonical, count(*) AS rows
+CANONICAL_CONTENT_TYPES_SQL = f"""SELECT content_type, rule_canonical_type(content_type) AS canonical, count(*) AS rows
 FROM dashboard_daily GROUP BY content_type"""
 
 DURATION_BANDS_SQL = """SELECT set_duration,
-  CASE set_duration WHEN 20 THEN '20-39' WHEN 40 THEN '40-59' WHEN 60 THEN '60-89'
-    WHEN 90 THEN '90-119' WHEN 120 THEN '120-149' WHEN 210 THEN '210-239'
-    WHEN 240 THEN '240-269' ELSE CAST(set_duration AS VARCHAR) END AS band,
+  rule_duration_band(set_duration) AS band,
   count(*) AS rows
 FROM title_durations GROUP BY set_duration"""
 
@@ -89,7 +79,7 @@ TITLE_CASE_CATEGORIES_SQL = f"""SELECT category, {title_case('category')} AS cat
 FROM playback GROUP BY category"""
 
 DUPLICATE_DASHBOARD_KEYS_SQL = f"""SELECT event_date, entitlement, week, set_duration, device_class, first_genre,
-  {canonical('content_type')} AS content_type, ad_pod, count(*) AS copies,
+  rule_canonical_type(content_type) AS content_type, ad_pod, count(*) AS copies,
   count(DISTINCT content_type) + max(CASE WHEN content_type IS NULL THEN 1 ELSE 0 END) AS spellings,
   CAST(sum(content_starts) AS BIGINT) AS content_starts
 FROM dashboard_daily GROUP BY ALL HAVING count(*) >= 2"""
@@ -317,9 +307,7 @@ j AS (SELECT d.event_date,
       FROM days d LEFT JOIN stored st ON d.event_date = st.event_date LEFT JOIN fresh f ON d.event_date = f.event_date)
 SELECT *, stored_starts <> fresh_starts OR stored_hours <> fresh_hours OR stored_rows <> fresh_rows AS changed FROM j"""
 
-_BAND = """CASE set_duration WHEN 20 THEN '20-39' WHEN 40 THEN '40-59' WHEN 60 THEN '60-89'
-    WHEN 90 THEN '90-119' WHEN 120 THEN '120-149' WHEN 210 THEN '210-239'
-    WHEN 240 THEN '240-269' ELSE CAST(set_duration AS VARCHAR) END"""
+_BAND = "rule_duration_band(set_duration)"
 
 SLOT_BAND_AD_LOAD_SQL = f"""WITH {enriched_cte()},
 t AS (SELECT event_date, {_BAND} AS slot_band, {measures()} FROM enriched GROUP BY ALL)

@@ -16,6 +16,8 @@ import pytest
 
 from adlens.session import build_session
 
+from .rule_functions import register
+
 TEST_DATA_DIR = os.environ["TEST_DATA_DIR"]
 TABLES = ("playback", "entitlements", "title_durations", "originals", "enriched_history", "dashboard_daily")
 
@@ -49,6 +51,7 @@ def duck():
     def get(folder: str):
         if folder not in cons:
             con = duckdb.connect()
+            register(con)
             for t in TABLES:
                 con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir(folder)}/{t}.parquet')")
             cons[folder] = con
