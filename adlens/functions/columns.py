@@ -182,6 +182,21 @@ def per_hour_rate(numerator: ColumnOrName, hours: ColumnOrName) -> Column:
     return F.coalesce(F.round(F.round(quotient, 9), 2).cast("double"), F.lit(0.0))
 
 
+def _wall_clock_micros(instant: ColumnOrName, zone: str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to what a clock in ``zone`` shows; the session time zone plays no part."""
+    return F.unix_micros(F.from_utc_timestamp(_col(instant), zone))
+
+
+def date_in_zone(instant: ColumnOrName, zone: str = rules.ORIGINALS_ZONE) -> Column:
+    """The calendar date of an instant in a named time zone."""
+    return F.date_from_unix_date(F.floor(_wall_clock_micros(instant, zone) / F.lit(86_400_000_000)).cast("int"))
+
+
+def hour_in_zone(instant: ColumnOrName, zone: str = rules.ORIGINALS_ZONE) -> Column:
+    """The clock hour (0 to 23) of an instant in a named time zone."""
+    return F.pmod(F.floor(_wall_clock_micros(instant, zone) / F.lit(3_600_000_000)), F.lit(24))
+
+
 def zone_midnight(date: ColumnOrName, zone: str = rules.ORIGINALS_ZONE) -> Column:
     """The instant at which a calendar day starts in a named time zone.
 

@@ -64,10 +64,25 @@ def approx_session_quantiles(enriched: DataFrame, accuracy: int = QUANTILE_ACCUR
     )
 
 
-def sampled_daily_dashboard(enriched: DataFrame, fraction: float = 0.1, seed: int = 20250601) -> DataFrame:
+def sampled_daily_dashboard(
+    src: Sources, fraction: float = 0.1, seed: int = 20250601, start=jobs.DEFAULT_START, end=jobs.DEFAULT_END, as_of=jobs.DEFAULT_AS_OF
+) -> DataFrame:
     """Daily dashboard measures per day, device class and content type, estimated
-    from a Bernoulli sample of the enriched rows (sums scaled by 1 / fraction)."""
-    sample = enriched.sample(withReplacement=False, fraction=fraction, seed=seed)
+    from a Bernoulli sample of the enriched rows.
+
+    Rows are drawn after the lookups, which can repeat a row, and before the
+    tier join, so that only the sample is shuffled.
+    """
+    drawn = E.classify(src.playback, src.originals, src.title_durations, start, end, as_of).sample(fraction, seed)
+    sample = E.finish_enriched(E.attach_tier_semi(drawn, src.entitlements, start, end))
+    if src.enriched_history is not None:
+        jobs.check_history_schema(src.enriched_history)
+        sample = E.union_history(sample, src.enriched_history.sample(fraction, seed + 1))
+    return scaled_dashboard(sample, fraction)
+
+
+def scaled_dashboard(sample: DataFrame, fraction: float) -> DataFrame:
+    """The measures of all enriched rows, estimated from a ``sample`` that holds each with chance ``fraction``."""
     scale = F.lit(1.0 / fraction)
     sums = sample.groupBy("event_date", "device_class", "content_type").agg(
         (F.sum("views_started") * scale).alias("_starts"),
@@ -90,10 +105,15 @@ def sampled_daily_dashboard(enriched: DataFrame, fraction: float = 0.1, seed: in
 
 
 def daily_series(dashboard: DataFrame) -> DataFrame:
-    """Ad minutes and hours per (day, device class, canonical content type)."""
-    return dashboard.groupBy(
+    """Ad minutes and hours per (day, device class, canonical content type).
+
+    A day that was stored several times over, so that each of its rows is there as often, counts once.
+    """
+    rows = dashboard.groupBy(*dashboard.columns).agg(F.count("*").alias("_times"))
+    once = F.col("_times") / F.min("_times").over(Window.partitionBy("event_date"))
+    return rows.withColumn("_once", once).groupBy(
         "event_date", "device_class", C.canonical_content_type("content_type").alias("content_type")
-    ).agg(F.sum("ad_minutes").alias("ad_minutes"), F.sum("hours_watched").alias("hours_watched"))
+    ).agg(*[F.sum(F.col(m) * F.col("_once")).alias(m) for m in ("ad_minutes", "hours_watched")])
 
 
 def forecast_series(series: DataFrame, horizon: int = 7, measures=("ad_minutes", "hours_watched")) -> DataFrame:
@@ -104,16 +124,16 @@ def forecast_series(series: DataFrame, horizon: int = 7, measures=("ad_minutes",
     weekday (b = sum(t' y') / sum(t' t')), the weekday intercepts from the
     weekday means, so the fit needs only grouped sums.  A weekday absent from
     the history uses the series-wide intercept.  Forecasts are clipped at 0.
+    Rows without a content type are a series of their own.
     """
     keys = ["device_class", "content_type"]
     # Days are counted from a fixed epoch: least squares does not depend on
     # where t starts, and no driver-side pass over the history is needed.
     epoch = F.lit("1970-01-01").cast("date")
     pts = series.withColumns({"t": F.datediff("event_date", epoch).cast("double"), "dow": F.dayofweek("event_date")})
-    day_means = pts.groupBy(*keys, "dow").agg(
-        F.avg("t").alias("mt"), *[F.avg(m).alias(f"my_{m}") for m in measures]
-    )
-    centred = pts.join(day_means, keys + ["dow"]).withColumns(
+    weekday = Window.partitionBy(*keys, "dow")
+    means = {"mt": F.avg("t").over(weekday), **{f"my_{m}": F.avg(m).over(weekday) for m in measures}}
+    centred = pts.withColumns(means).withColumns(
         {"tc": F.col("t") - F.col("mt"), **{f"yc_{m}": F.col(m) - F.col(f"my_{m}") for m in measures}}
     )
     fit = centred.groupBy(*keys).agg(
@@ -122,6 +142,7 @@ def forecast_series(series: DataFrame, horizon: int = 7, measures=("ad_minutes",
         F.sum(F.col("tc") * F.col("tc")).alias("stt"),
         *[F.avg(m).alias(f"mean_{m}") for m in measures],
         *[F.sum(F.col("tc") * F.col(f"yc_{m}")).alias(f"sty_{m}") for m in measures],
+        F.map_from_entries(F.collect_set(F.struct("dow", F.struct(*means)))).alias("weekdays"),
     )
     fit = fit.withColumns(
         {f"b_{m}": F.when(F.col("stt") != 0, F.col(f"sty_{m}") / F.col("stt")).otherwise(0.0) for m in measures}
@@ -134,10 +155,10 @@ def forecast_series(series: DataFrame, horizon: int = 7, measures=("ad_minutes",
     ahead = ahead.withColumn("forecast_date", F.date_add(F.col("last"), F.col("step"))).withColumns(
         {"t": F.datediff("forecast_date", epoch).cast("double"), "dow": F.dayofweek("forecast_date")}
     )
-    out = ahead.join(day_means, keys + ["dow"], "left")
+    out = ahead.withColumn("own", F.try_element_at("weekdays", F.col("dow")))
 
     def predict(m: str):
-        weekday = F.col(f"my_{m}") + F.col(f"b_{m}") * (F.col("t") - F.col("mt"))
+        weekday = F.col(f"own.my_{m}") + F.col(f"b_{m}") * (F.col("t") - F.col("own.mt"))
         overall = F.col(f"mean_{m}") + F.col(f"b_{m}") * (F.col("t") - F.col("mean_t"))
         return F.greatest(F.lit(0.0), F.coalesce(weekday, overall)).alias(m)
 
@@ -150,9 +171,10 @@ def forecast_ad_minutes(src: Sources, horizon: int = 7, as_of=jobs.DEFAULT_AS_OF
     """Forecast ad minutes and hours per device class and content type.
 
     The history is the stored daily dashboard with its missing days (and the
-    days after it that playback covers) backfilled from the sources.
+    days after it that playback covers) backfilled from the sources, with hours
+    counted as in the stored days.
     """
-    history = jobs.backfill_missing_days(src.dashboard_daily, src, as_of=as_of)
+    history = jobs.backfill_missing_days(src.dashboard_daily, src, as_of=as_of, hours_basis="with_ads")
     # The daily series is small (days x device classes x content types) and
     # is read three times by the fit; it is materialised once in the shared
     # checkpoint folder instead of recomputing the backfill each time.
@@ -242,10 +264,12 @@ def impute_set_duration(playback: DataFrame, lookup: DataFrame) -> DataFrame:
     """Predicted slot lengths for played titles missing from the title lookup.
 
     The hand-edited lookup is broadcast to the title profiles only after its
-    row count is checked against the broadcast bound.
+    row count is checked against the broadcast bound.  The profiles are read
+    several times, so playback is reduced to them once.
     """
     (small,) = E.within_bounds([lookup])
-    profiles = title_profiles(playback)
+    ensure_checkpoint_dir(playback.sparkSession)
+    profiles = title_profiles(playback).checkpoint()
     labels = title_labels(lookup)
     training = profiles.join(F.broadcast(labels) if small else labels, "title")
     known = lookup.where(F.col("title").isNotNull()).select(F.lower("title").alias("title"))

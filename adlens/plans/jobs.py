@@ -27,6 +27,17 @@ DEFAULT_END = dt.date(2025, 5, 31)
 DEFAULT_AS_OF = dt.date(2025, 6, 1)
 
 
+def reporting_window(start=None, end=None, as_of=None) -> tuple[dt.date, dt.date, dt.date]:
+    """Start, end and run date of a scheduled run, each as given or else counted from today in New York.
+
+    The window ends the day before the run date and starts with the month before that day's.
+    """
+    as_of = E.run_date(as_of)
+    end = E.as_date(end) if end else as_of - dt.timedelta(days=1)
+    month_before = end.replace(day=1) - dt.timedelta(days=1)
+    return E.as_date(start) if start else month_before.replace(day=1), end, as_of
+
+
 # ---------------------------------------------------------------- row level
 
 
@@ -64,7 +75,9 @@ def build_enriched(
     snapshots count once).  The enriched history is appended unchanged when
     ``include_history`` is set and the source has one.
     """
-    rows = E.attach_tier_semi(_classified(src, start, end, as_of), src.entitlements, start, end)
+    # Tier first: only Premium rows are looked up and classified, and rows that lookups multiply are not shuffled.
+    premium = E.attach_tier_semi(E.select_on_demand(src.playback, start, end), src.entitlements, start, end)
+    rows = E.classify_rows(premium, src.originals, src.title_durations, as_of).withColumn("entitlement", F.lit(rules.PREMIUM))
     current = E.finish_enriched(rows, legacy_labels=False, tv_categories=tv_categories)
     if include_history and src.enriched_history is not None:
         check_history_schema(src.enriched_history)
@@ -315,12 +328,13 @@ def backfill_missing_days(
     start=dt.date(2025, 3, 1),
     end=DEFAULT_END,
     as_of=DEFAULT_AS_OF,
+    hours_basis: str = "no_ads",
 ) -> DataFrame:
-    """The dashboard plus recomputed rows (hours without ads) for every missing day."""
+    """The dashboard plus recomputed rows (by default with hours without ads) for every missing day."""
     # At most one row per calendar day of [start, end]; as a list, the days reach both scans.
     days = [r[0] for r in missing_days(dashboard, start, end).collect()]
     stored = dashboard.select(*schemas.DASHBOARD_COLUMNS)
-    return M.union_checked(stored, backfill_rows(src, days, as_of)) if days else stored
+    return M.union_checked(stored, backfill_rows(src, days, as_of, hours_basis)) if days else stored
 
 
 def relabel_content_types(table: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.readers import Sources, read_as_stored, read_source
-from . import diagnostics, estimates, jobs, reports, rule_tables
+from . import diagnostics, estimates, jobs, reports, rule_tables, runs
 
 
 def _src(spark: SparkSession, data_dir: str) -> Sources:
@@ -147,8 +147,10 @@ def refresh_enriched_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily dashboard of a full refresh (the run also yields enriched and title tables)."""
-    return jobs.build_daily_dashboard(_src(spark, data_dir))
+    """Rebuild and publish the enriched table and both dashboards as one release; the daily dashboard."""
+    return runs.run_refresh_dashboards(
+        spark, _src(spark, data_dir), "ad_load_enriched", "ad_load_daily", "ad_load_titles", as_of=jobs.DEFAULT_AS_OF
+    )
 
 
 # ---------------------------------------------------------------- rule tables
@@ -399,7 +401,7 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily dashboard measures estimated from a 10% sample."""
-    return estimates.sampled_daily_dashboard(jobs.build_enriched(_src(spark, data_dir)))
+    return estimates.sampled_daily_dashboard(_src(spark, data_dir))
 
 
 def forecast_ad_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Tables are published through ``adlens.sources.tables``: whole-table
 results become a new version behind the table's view, day-level repairs
 overwrite only the affected ``event_date`` partitions of the current version.
 Every run can be repeated or restarted after a stop and ends with the same
-tables.
+tables.  Dates that a run is not given follow from today's date in New York.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from . import diagnostics, jobs
 log = logging.getLogger(__name__)
 
 
-def run_build_enriched(spark: SparkSession, src: Sources, table: str, start=jobs.DEFAULT_START, end=jobs.DEFAULT_END, as_of=jobs.DEFAULT_AS_OF) -> DataFrame:
+def run_build_enriched(spark: SparkSession, src: Sources, table: str, start=None, end=None, as_of=None) -> DataFrame:
     """Replace the enriched table as a whole, partitioned by ``event_date``."""
-    tables.publish_table(jobs.build_enriched(src, start, end, as_of), table, ["event_date"])
+    tables.publish_table(jobs.build_enriched(src, *jobs.reporting_window(start, end, as_of)), table, ["event_date"])
     return spark.table(table)
 
 
@@ -36,18 +36,18 @@ def run_refresh_dashboards(
     enriched_table: str,
     daily_table: str,
     title_table: str,
-    start=jobs.DEFAULT_START,
-    end=jobs.DEFAULT_END,
-    as_of=jobs.DEFAULT_AS_OF,
+    start=None,
+    end=None,
+    as_of=None,
 ) -> DataFrame:
     """Rebuild the enriched table and both dashboards from one set of inputs.
 
     The enriched rows are written once as a new version; both dashboards are
-    computed from that stored version, and the three views switch only after
+    computed from that stored version, and the three views switch together after
     all three versions are written.  A stop before the switch leaves readers
     on the previous release; a rerun writes fresh versions, so nothing doubles.
     """
-    enriched_version = tables.write_version(jobs.build_enriched(src, start, end, as_of), enriched_table, ["event_date"])
+    enriched_version = tables.write_version(jobs.build_enriched(src, *jobs.reporting_window(start, end, as_of)), enriched_table, ["event_date"])
     enriched = spark.table(enriched_version).select(*schemas.ENRICHED_COLUMNS)
     daily = jobs.daily_dashboard(enriched)
     title = jobs.title_dashboard(enriched)
@@ -76,26 +76,26 @@ def run_title_dashboard(spark: SparkSession, enriched_table: str, table: str) ->
     return spark.table(table)
 
 
-def run_enrich_all_tiers(spark: SparkSession, src: Sources, table: str, start="2025-04-01", end="2025-04-12", as_of=jobs.DEFAULT_AS_OF) -> DataFrame:
+def run_enrich_all_tiers(spark: SparkSession, src: Sources, table: str, start=None, end=None, as_of=None) -> DataFrame:
     """Replace the all-tier audit extract."""
-    tables.publish_table(jobs.enrich_all_tiers(src, start, end, as_of), table, ["event_date"])
+    tables.publish_table(jobs.enrich_all_tiers(src, *jobs.reporting_window(start, end, as_of)), table, ["event_date"])
     return spark.table(table)
 
 
-def run_ad_rates(spark: SparkSession, src: Sources, table: str, start="2025-04-01", end="2025-04-10", as_of=jobs.DEFAULT_AS_OF, dedupe: bool = False) -> DataFrame:
+def run_ad_rates(spark: SparkSession, src: Sources, table: str, start=None, end=None, as_of=None, dedupe: bool = False) -> DataFrame:
     """Replace the ad-rates table; read it back newest day first."""
-    tables.publish_table(jobs.ad_rates(src, start, end, as_of, dedupe), table, ["event_date"])
+    tables.publish_table(jobs.ad_rates(src, *jobs.reporting_window(start, end, as_of), dedupe), table, ["event_date"])
     return spark.table(table).orderBy(F.desc("event_date"))
 
 
-def run_backfill_append(spark: SparkSession, table: str, src: Sources, day=dt.date(2025, 4, 8), as_of=jobs.DEFAULT_AS_OF) -> DataFrame:
+def run_backfill_append(spark: SparkSession, table: str, src: Sources, day, as_of=None) -> DataFrame:
     """Append one recomputed day to the stored dashboard as a new version."""
     tables.rewrite_table(spark, table, lambda current: jobs.backfill_day_append(current, src, day, as_of), ["event_date"])
     return spark.table(table)
 
 
 def run_backfill_replace(
-    spark: SparkSession, table: str, src: Sources, days, as_of=jobs.DEFAULT_AS_OF, hours_basis: str = "no_ads"
+    spark: SparkSession, table: str, src: Sources, days, as_of=None, hours_basis: str = "no_ads"
 ) -> DataFrame:
     """Overwrite only ``days`` of the stored dashboard with recomputed rows.
 
@@ -112,13 +112,14 @@ def run_backfill_replace(
 
 
 def run_backfill_missing_days(
-    spark: SparkSession, table: str, src: Sources, start=dt.date(2025, 3, 1), end=jobs.DEFAULT_END, as_of=jobs.DEFAULT_AS_OF
+    spark: SparkSession, table: str, src: Sources, start=None, end=None, as_of=None
 ) -> list[dt.date]:
     """List the days missing from the stored dashboard, then fill them in one write.
 
     Returns the days that received rows; a missing day without qualifying
     playback stays missing, and a rerun finds nothing left to add.
     """
+    start, end, as_of = jobs.reporting_window(start, end, as_of)
     current = spark.table(table)
     missing = [r[0] for r in jobs.missing_days(current, start, end).collect()]
     log.info("days missing from %s: %s", table, missing)
@@ -155,7 +156,7 @@ def run_relabel_history(spark: SparkSession, table: str) -> DataFrame:
     return run_rewrite(spark, table, jobs.relabel_content_types)
 
 
-def run_refresh_enriched_days(spark: SparkSession, table: str, src: Sources, days, as_of=jobs.DEFAULT_AS_OF) -> DataFrame:
+def run_refresh_enriched_days(spark: SparkSession, table: str, src: Sources, days, as_of=None) -> DataFrame:
     """Overwrite only ``days`` of the stored enriched table with recomputed rows."""
     days = sorted({as_date(d) for d in days})
     tables.overwrite_days(spark, table, jobs.build_enriched_days(src, days, as_of), days)

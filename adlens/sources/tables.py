@@ -20,15 +20,20 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 
 from ..session import ensure_checkpoint_dir
 
 
+# Views that switch the tables of one release together.
+SWITCH = "release_switch_"
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -59,10 +64,13 @@ def current_version_table(spark: SparkSession, name: str) -> str | None:
     rows = spark.sql(f"SHOW CREATE TABLE {_quote(name)}").collect()
     text = rows[0][0] if rows else ""
     db, table = _split(name)
-    m = re.search(re.escape(table) + r"__v(\d+)", text, flags=re.IGNORECASE)
-    if not m:
-        return None
-    return f"{db + '.' if db else ''}{table}__v{m.group(1)}"
+    numbers = re.findall(re.escape(table) + r"__v(\d+)", text, flags=re.IGNORECASE)
+    switch = re.search(rf"[\w.`]*{SWITCH}\w+", text)
+    if switch:
+        # A release that stopped midway: its view names the old version, if any, then the new one.
+        released = spark.table(switch.group().replace("`", "")).first()[0]
+        numbers = numbers[-1:] if released else numbers[:-1]
+    return f"{db + '.' if db else ''}{table}__v{numbers[0]}" if numbers else None
 
 
 def clustered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -95,7 +103,7 @@ def write_version(
         try:
             writer.saveAsTable(version)
             return version
-        except AnalysisException as err:
+        except PySparkException as err:
             if "exist" not in str(err).lower():
                 raise
             number += 1
@@ -103,10 +111,42 @@ def write_version(
 
 
 def switch_views(spark: SparkSession, targets: dict[str, tuple[str, Sequence[str]]]) -> None:
-    """Point each view ``name`` at its version table, keeping the given column order."""
+    """Point the views ``name`` at their version tables in one step, keeping the given column order.
+
+    Each view first holds its old and its new version, and one switch view says
+    which of them shows; replacing that view switches all tables together.  A table whose columns
+    or types change cannot hold both versions and follows right after the others.
+    """
+    if len(targets) > 1:
+        db, _ = _split(next(iter(targets)))
+        switch = f"{db + '.' if db else ''}{SWITCH}{uuid.uuid4().hex}"
+        _define_view(spark, switch, "SELECT false AS released")
+        prepare_switch(spark, targets, switch)
+        _define_view(spark, switch, "SELECT true AS released")
+    for name, (version, cols) in targets.items():
+        _define_view(spark, name, _select(version, cols))
+    if len(targets) > 1:
+        spark.sql(f"DROP VIEW {_quote(switch)}")
+
+
+def _select(version: str, cols: Sequence[str]) -> str:
+    return f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {_quote(version)}"
+
+
+def _define_view(spark: SparkSession, name: str, query: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {query}")
+
+
+def prepare_switch(spark: SparkSession, targets: dict[str, tuple[str, Sequence[str]]], switch: str) -> None:
+    """Let each view show its old version until the view ``switch`` says true, then its new one."""
+    released = f"(SELECT released FROM {_quote(switch)})"
     for name, (version, cols) in targets.items():
-        col_list = ", ".join(f"`{c}`" for c in cols)
-        spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT {col_list} FROM {_quote(version)}")
+        new = f"{_select(version, cols)} WHERE {released}"
+        old = current_version_table(spark, name)
+        if old is None:
+            _define_view(spark, name, new)
+        elif spark.table(name).dtypes == spark.table(version).select(*cols).dtypes:
+            _define_view(spark, name, f"{_select(old, cols)} WHERE NOT {released} UNION ALL {new}")
 
 
 def publish_table(

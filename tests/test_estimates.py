@@ -73,7 +73,7 @@ def test_sampled_dashboard_is_close_on_large_groups(spark):
         F.lit(30).cast("bigint").alias("ad_seconds"),
         (F.lit(600) + F.col("id") % 101).alias("seconds_with_ads"),
     )
-    est = estimates.sampled_daily_dashboard(df, fraction=0.1).collect()[0]
+    est = estimates.scaled_dashboard(df.sample(0.1, 7), 0.1).collect()[0]
     exact_hours = df.agg(F.sum("seconds_with_ads")).first()[0] / 3600
     assert abs(est["content_starts"] - n) <= 0.1 * n
     assert abs(est["ad_units"] - n) <= 0.1 * n
@@ -114,6 +114,24 @@ def test_forecast_equals_brute_force_least_squares(spark):
     assert [r["ad_minutes"] for r in out] == pytest.approx(list(np.maximum(expected, 0.0)), rel=1e-9)
 
 
+def test_forecast_history_keeps_untyped_rows_and_counts_a_doubled_day_once(spark):
+    first, second = dt.date(2025, 3, 23), dt.date(2025, 3, 24)
+    day = [("TV", None, 5.0, 1.0), ("TV", "Movies", 7.0, 2.0), ("TV", "Movies", 7.0, 2.0), ("TV", "movies", 1.0, 1.0)]
+    rows = [(first, *r) for r in day] + [(second, *r) for r in day * 2]
+    stored = spark.createDataFrame(rows, "event_date date, device_class string, content_type string, ad_minutes double, hours_watched double")
+    series = estimates.daily_series(stored)
+    got = {(r["event_date"], r["content_type"]): (r["ad_minutes"], r["hours_watched"]) for r in series.collect()}
+    assert got == {(d, t): v for d in (first, second) for t, v in ((None, (5.0, 1.0)), ("Movies", (15.0, 5.0)))}
+    ahead = estimates.forecast_series(series, horizon=1).collect()
+    assert {r["content_type"]: r["history_days"] for r in ahead} == {None: 2, "Movies": 2}
+
+
+def test_sampled_dashboard_of_all_rows_is_the_exact_one(spark, enriched):
+    src = Sources.from_dir(spark, data_dir("sf0.01"))
+    got = estimates.sampled_daily_dashboard(src, fraction=1.0)
+    assert sorted(map(str, got.collect())) == sorted(map(str, estimates.scaled_dashboard(enriched, 1.0).collect()))
+
+
 def test_imputation_beats_the_most_common_length_on_held_out_titles(spark):
     random.seed(11)
     categories = {"movies": 120, "tv": 30, "news": 60, "sports": 210}

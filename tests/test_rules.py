@@ -4,6 +4,7 @@ plain-Python statements of the same rules."""
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 import pytest
 from hypothesis import given, settings
@@ -162,3 +163,21 @@ def test_first_genre_matches_python(spark, values):
         return run.lower() or None
 
     assert apply(spark, values, "string", C.first_genre) == [first(v) for v in values]
+
+
+def test_date_and_hour_in_a_zone_ignore_the_session_zone(spark):
+    instants = [  # around the change to winter time, a New York midnight and the epoch
+        dt.datetime(2025, 11, 2, 5, 30), dt.datetime(2025, 11, 2, 6, 30), dt.datetime(2025, 4, 8, 3, 59, 59, 999999),
+        dt.datetime(2025, 4, 8, 4), dt.datetime(1969, 12, 31, 23, 59),
+    ]
+    rows = spark.createDataFrame([(int((i - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1)),) for i in instants], "us long")
+    want = [i.replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo("America/New_York")) for i in instants]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            at = F.timestamp_micros("us")
+            got = rows.select(C.date_in_zone(at).alias("d"), C.hour_in_zone(at).alias("h")).collect()
+            assert [(r["d"], r["h"]) for r in got] == [(w.date(), w.hour) for w in want]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
