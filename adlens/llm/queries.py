@@ -12,7 +12,7 @@ from adlens.llm import chat, decontaminate, packing, quality, repeats, secret_sc
 from adlens.llm.shared import sized, stored
 
 # Share of labelled documents that quality models never see: one in five, by checksum of the id.
-HELD_OUT = F.expr("crc32(cast(doc_id as string)) % 5 = 0")
+HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 GOOD_FROM = 0.3
 
 
@@ -77,14 +77,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The quality model learnt from the labelled documents that are not held out."""
-    labels = _table(spark, data_dir, "labels").filter(~HELD_OUT).select("doc_id", F.col("quality").alias("good"))
+    labels = _table(spark, data_dir, "labels").filter(f"not ({HELD_OUT})").select("doc_id", F.col("quality").alias("good"))
     return quality.fit_quality(_table(spark, data_dir, "documents").select("doc_id", "text").join(sized(stored(labels)), "doc_id"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, whether it was held out from learning, and the verdict."""
     scored = quality.score_quality(_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
-    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+    return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
