@@ -316,3 +316,35 @@ t AS (SELECT event_date, {_BAND} AS slot_band, {measures()} FROM enriched GROUP
 POD_AD_RATES_SQL = f"""WITH {enriched_cte()},
 t AS (SELECT event_date, ad_pod, {measures()} FROM enriched GROUP BY ALL)
 {_with_rates('t')}"""
+
+FILL_ENTITLEMENT_GAPS_SQL = """
+WITH observed AS (
+    SELECT DISTINCT viewer_id, report_date, entitlement FROM entitlements WHERE entitlement IS NOT NULL
+), gaps AS (
+    SELECT DISTINCT p.viewer_id, p.event_date,
+        (SELECT max(o.report_date) FROM observed o WHERE o.viewer_id = p.viewer_id AND o.report_date < p.event_date) AS seen
+    FROM playback p
+    WHERE NOT EXISTS (SELECT 1 FROM observed o WHERE o.viewer_id = p.viewer_id AND o.report_date = p.event_date)
+)
+SELECT viewer_id, report_date, entitlement, report_date AS snapshot_date FROM observed
+UNION ALL
+SELECT g.viewer_id, g.event_date, o.entitlement, g.seen
+FROM gaps g JOIN observed o ON o.viewer_id = g.viewer_id AND o.report_date = g.seen
+"""
+
+ORIGINALS_LAUNCH_CURVE_SQL = f"""
+WITH launches AS (
+    SELECT lower(program) AS program, min(base_date) AS launch FROM originals WHERE program IS NOT NULL GROUP BY 1
+), plays AS (
+    SELECT DISTINCT p.playback_id, l.program, l.launch, p.event_date, p.viewer_id, p.views_started, p.seconds_with_ads, p.seconds_no_ads
+    FROM playback p JOIN launches l ON lower(p.title) = l.program AND p.event_date >= l.launch
+    WHERE lower(p.consumption_type) = 'vod' AND EXISTS (
+        SELECT 1 FROM entitlements e WHERE e.viewer_id = p.viewer_id AND e.report_date = p.event_date AND e.entitlement = 'Premium')
+)
+SELECT program, event_date - launch AS day, event_date, count(DISTINCT viewer_id) AS viewers,
+    (SELECT count(DISTINCT q.viewer_id) FROM plays q WHERE q.program = p.program AND q.event_date <= p.event_date) AS viewers_so_far,
+    sum(views_started)::BIGINT AS content_starts,
+    {round_div('sum(seconds_with_ads - seconds_no_ads)', 60, 0)} AS ad_minutes,
+    {round_div('sum(seconds_with_ads)', 3600, 2)} AS hours_watched
+FROM plays p GROUP BY program, launch, event_date
+"""

@@ -428,3 +428,26 @@ def pod_ad_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewer_ad_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the spread of ad minutes over Premium viewers."""
     return reports.viewer_ad_minutes(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def hourly_ad_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium ad load per New York day and hour."""
+    src = _src(spark, data_dir)
+    return reports.hourly_ad_load(src.playback, src.entitlements)
+
+
+def originals_launch_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audience and ad load of each original per day since its launch."""
+    src = _src(spark, data_dir)
+    return reports.originals_launch_curve(src.playback, src.entitlements, src.originals)
+
+
+def ad_load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an ad load strays from its preceding four weeks."""
+    return reports.ad_load_alerts(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def fill_entitlement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily tier snapshots completed for days on which viewers played without one."""
+    src = _src(spark, data_dir)
+    return reports.fill_entitlement_gaps(src.playback, src.entitlements)
