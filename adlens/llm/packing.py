@@ -109,6 +109,8 @@ def pack_documents(
     out leaves its place to the others; none is dropped or repeated.  Only the
     last window can be short.  ``ids`` are 32-bit integers, ``end_id`` after each document included.
 
+    With more than ``MAX_QUEUES / 2`` sources, those without a weight of their own share queues, and ``source`` names the queue.
+
     A NULL source is a source of its own (the empty name); NULL and empty texts are one
     ``end_id``; repeated rows are packed each; an empty table gives no rows.
     """
@@ -118,7 +120,8 @@ def pack_documents(
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
     n_sources = docs.agg(F.approx_count_distinct(source)).first()[0]
     if n_sources > MAX_QUEUES // 2:
-        source = F.concat(F.lit("queue "), F.pmod(F.xxhash64(source), F.lit(MAX_QUEUES)))
+        shared = F.concat(F.lit("queue "), F.pmod(F.xxhash64(source), F.lit(MAX_QUEUES)))
+        source = F.when(source.isin(*(weights or ())), source).otherwise(shared)
     encoded = stored(encode_documents(docs.select(F.col("doc_id").cast("long"), "text", source.alias("queue")), path, end_id))
 
     parts = encoded.groupBy("queue", "part").agg(F.sum("n_tokens").alias("n"))

@@ -83,8 +83,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     asked = build_blocks(queries.filter(whole).select("vec_id", "vector")).select(
         "dim", F.col("ids").alias("query_ids"), F.col("exact").alias("queries"), F.col("block").alias("query_block")
     )
-    numbered = stored(asked.withColumn("n", F.row_number().over(Window.orderBy("query_block")) - 1))
-    n_blocks, n_passes = blocks.count(), -(-numbered.count() // PASS_BLOCKS)
+    # One narrow row per query block is numbered; the vectors themselves never meet in one task.
+    order = stored(asked.select("query_block", (F.row_number().over(Window.orderBy("query_block")) - 1).alias("n")))
+    n_blocks, n_passes = blocks.count(), -(-order.count() // PASS_BLOCKS)
     spread = blocks.repartition(max(1, min(n_blocks, 10_000)), "block")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,10 +107,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                         }
                     )
 
+    def of_pass(p: int) -> DataFrame:
+        return asked.join(F.broadcast(order.filter(F.expr(f"n div {PASS_BLOCKS} = {p}"))), "query_block")
+
     passes = [
-        spread.join(F.broadcast(numbered.filter((F.col("n") / PASS_BLOCKS).cast("long") == p)), "dim").mapInPandas(
-            run, "query_id long, vec_id long, score long"
-        )
+        spread.join(F.broadcast(of_pass(p)), "dim").mapInPandas(run, "query_id long, vec_id long, score long")
         for p in range(max(1, n_passes))
     ]
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -41,6 +41,14 @@ def test_packing_holds_every_token_once(spark):
     assert packing.pack_documents(docs.limit(0), TOKENIZERS).count() == 0
 
 
+def test_packing_of_many_sources_keeps_the_weights(spark):
+    rows = [(i, f"text number {i} " * 9, "web" if i % 2 else f"site {i}") for i in range(400)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), TOKENIZERS, {"web": 1.0}, window=256, slot=32).collect()
+    check_packing(rows, pieces, 256)
+    last_web = max(p.sequence_id for p in pieces if p.source == "web" and p.length >= 32)
+    assert sum(p.length for p in pieces if p.source != "web" and p.sequence_id < last_web) < 256
+
+
 def test_packing_keeps_the_target_shares():
     totals = {"a": 64_000, "b": 32_000, "c": 3_217}
     plan = packing.RoundRobin(totals, {"a": 1, "b": 1, "c": 0.1}, 64)
