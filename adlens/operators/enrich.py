@@ -49,7 +49,12 @@ def run_date(as_of: DateLike | None = None, zone: str = rules.ORIGINALS_ZONE) ->
     """
     if as_of is not None:
         return as_date(as_of)
-    return dt.datetime.now(ZoneInfo(zone)).date()
+    return run_date_at(dt.datetime.now(dt.timezone.utc), zone)
+
+
+def run_date_at(instant: dt.datetime, zone: str = rules.ORIGINALS_ZONE) -> dt.date:
+    """The calendar date in ``zone`` at an instant with a time zone."""
+    return instant.astimezone(ZoneInfo(zone)).date()
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, small: bool | None = None) -> DataFrame:

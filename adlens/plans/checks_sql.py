@@ -8,8 +8,10 @@ tables with the default parameters, so tests can compare the two.
 from __future__ import annotations
 
 from .jobs_sql import (
+    DASHBOARD_COLUMNS,
     classified_cte,
     content_type,
+    daily_select,
     enriched_cte,
     measures,
     rate,
@@ -348,3 +350,82 @@ SELECT program, event_date - launch AS day, event_date, count(DISTINCT viewer_id
     {round_div('sum(seconds_with_ads)', 3600, 2)} AS hours_watched
 FROM plays p GROUP BY program, launch, event_date
 """
+
+_PREMIUM_PLAYS = """plays AS (
+    SELECT DISTINCT playback_id, viewer_id, event_date, session_start, views_started, ads_viewed, seconds_with_ads, seconds_no_ads
+    FROM playback p
+    WHERE lower(p.consumption_type) = 'vod' AND EXISTS (
+        SELECT 1 FROM entitlements e WHERE e.viewer_id = p.viewer_id AND e.report_date = p.event_date AND e.entitlement = 'Premium')
+)"""
+
+VIEWING_SESSIONS_SQL = f"""
+WITH {_PREMIUM_PLAYS}, timed AS (
+    SELECT *, session_start + to_seconds(greatest(coalesce(seconds_with_ads, seconds_no_ads, 0), 0)) AS session_end FROM plays
+), ordered AS (
+    SELECT *, session_start > INTERVAL 30 MINUTE + max(session_end) OVER (
+        PARTITION BY viewer_id ORDER BY session_start, playback_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS opens
+    FROM timed
+), numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY viewer_id ORDER BY session_start, playback_id) AS session FROM ordered
+)
+SELECT viewer_id, min(session_start) AS session_start, max(session_end) AS session_end, count(*) AS plays,
+    sum(views_started)::BIGINT AS content_starts, sum(ads_viewed) AS ad_units,
+    sum(seconds_with_ads - seconds_no_ads)::BIGINT AS ad_seconds, sum(seconds_no_ads)::BIGINT AS content_seconds
+FROM numbered GROUP BY viewer_id, session
+"""
+
+AD_LOAD_RETENTION_SQL = f"""
+WITH {_PREMIUM_PLAYS}, weeks AS (
+    SELECT viewer_id, event_date - dayofweek(event_date)::INTEGER AS week_start,
+        sum(seconds_with_ads - seconds_no_ads) AS ads, sum(seconds_with_ads) AS seconds
+    FROM plays GROUP BY ALL
+), snapshots AS (
+    SELECT DISTINCT viewer_id, entitlement, report_date - dayofweek(report_date)::INTEGER AS week_start FROM entitlements
+)
+SELECT week_start, CASE WHEN seconds > 0 THEN floor(60.0 * ads / seconds)::BIGINT END AS load_band, count(*) AS viewers,
+    count(*) FILTER (EXISTS (SELECT 1 FROM weeks n WHERE n.viewer_id = w.viewer_id AND n.week_start = w.week_start + 7)) AS returned,
+    count(*) FILTER (EXISTS (SELECT 1 FROM snapshots n
+        WHERE n.viewer_id = w.viewer_id AND n.week_start = w.week_start + 7 AND n.entitlement = 'Premium Plus')) AS to_plus,
+    count(*) FILTER (EXISTS (SELECT 1 FROM snapshots n
+        WHERE n.viewer_id = w.viewer_id AND n.week_start = w.week_start + 7 AND n.entitlement = 'Free')) AS to_free
+FROM weeks w
+WHERE week_start + 7 IN (SELECT event_date - dayofweek(event_date)::INTEGER FROM playback)
+GROUP BY ALL
+"""
+
+AD_LOAD_CUBE_SQL = f"""WITH {enriched_cte()},
+labelled AS (SELECT * REPLACE (rule_canonical_type(content_type) AS content_type) FROM enriched)
+SELECT concat_ws(',', CASE WHEN grouping(event_date) = 0 THEN 'event_date' END, CASE WHEN grouping(device_class) = 0 THEN 'device_class' END,
+    CASE WHEN grouping(content_type) = 0 THEN 'content_type' END, CASE WHEN grouping(ad_pod) = 0 THEN 'ad_pod' END) AS level,
+  event_date, device_class, content_type, ad_pod, count(DISTINCT viewer_id) AS viewers, sum(ads_served)::BIGINT AS ads_served, {measures()}
+FROM labelled GROUP BY CUBE (event_date, device_class, content_type, ad_pod)"""
+
+BUILD_TITLE_CATALOG_SQL = r"""
+WITH names AS (
+    SELECT title, playback_id, NULL::BIGINT AS set_duration, false AS original FROM playback
+    UNION ALL SELECT title, NULL, set_duration, false FROM title_durations
+    UNION ALL SELECT program, NULL, NULL, true FROM originals
+), keyed AS (
+    SELECT *, trim(regexp_replace(lower(title), '[\t\n\x0B\f\r\x{85}\p{Z}]+', ' ', 'g')) AS title_key FROM names WHERE title IS NOT NULL
+), counted AS (
+    SELECT title_key, title, count(DISTINCT playback_id) AS plays FROM keyed GROUP BY ALL
+), usual AS (
+    SELECT title_key, first(title ORDER BY plays DESC, title) FILTER (plays > 0) AS display_title FROM counted GROUP BY title_key
+)
+SELECT title_key, sha256(title_key) AS content_id, display_title, count(DISTINCT title) AS spellings, count(DISTINCT playback_id) AS plays,
+    coalesce(list_sort(list(DISTINCT set_duration) FILTER (set_duration IS NOT NULL)), []) AS set_durations, bool_or(original) AS is_original
+FROM keyed JOIN usual USING (title_key) GROUP BY title_key, display_title
+"""
+
+NIGHTLY_REFRESH_SQL = f"""
+WITH playback AS (SELECT * FROM main.playback WHERE received_at <= TIMESTAMPTZ '2025-05-21 02:00:00+00'),
+entitlements AS (SELECT * FROM main.entitlements WHERE loaded_at <= TIMESTAMPTZ '2025-05-21 02:00:00+00'),
+touched AS (
+    SELECT event_date FROM playback WHERE received_at > TIMESTAMPTZ '2025-05-20 02:00:00+00' AND event_date < DATE '2025-05-20'
+    UNION SELECT report_date FROM entitlements WHERE loaded_at > TIMESTAMPTZ '2025-05-20 02:00:00+00' AND report_date < DATE '2025-05-20'
+),
+{enriched_cte('2025-01-01', '2025-05-19', '2025-05-20', history=False)},
+new_rows AS ({daily_select()})
+SELECT {DASHBOARD_COLUMNS} FROM dashboard_daily WHERE event_date IS NULL OR event_date NOT IN (SELECT event_date FROM touched)
+UNION ALL SELECT {DASHBOARD_COLUMNS} FROM new_rows WHERE event_date IN (SELECT event_date FROM touched)
+"""

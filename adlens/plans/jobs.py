@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -337,6 +338,30 @@ def backfill_missing_days(
     return M.union_checked(stored, backfill_rows(src, days, as_of, hours_basis)) if days else stored
 
 
+def loaded_until(src: Sources, run_at: dt.datetime) -> Sources:
+    """The sources as a run at the instant ``run_at`` finds them: without rows that arrived later."""
+    return replace(
+        src,
+        playback=src.playback.where(F.col("received_at") <= F.lit(run_at)),
+        entitlements=src.entitlements.where(F.col("loaded_at") <= F.lit(run_at)),
+    )
+
+
+def changed_days(src: Sources, since: dt.datetime, as_of) -> list[dt.date]:
+    """Days before ``as_of`` with playback or snapshots that arrived after ``since``: at most one per calendar day."""
+    played = src.playback.where(F.col("received_at") > F.lit(since)).select("event_date")
+    loaded = src.entitlements.where(F.col("loaded_at") > F.lit(since)).select(F.col("report_date").alias("event_date"))
+    days = played.unionByName(loaded).where(F.col("event_date") < F.lit(E.as_date(as_of))).distinct()
+    return _days(r[0] for r in days.collect())
+
+
+def nightly_refresh(dashboard: DataFrame, src: Sources, since: dt.datetime, run_at: dt.datetime) -> DataFrame:
+    """The dashboard with the days recomputed whose data changed between two runs; the run date is New York's at ``run_at``."""
+    as_of = E.run_date_at(run_at)
+    counted = loaded_until(src, run_at)
+    return backfill_days_replace(dashboard, counted, changed_days(counted, since, as_of), as_of, "with_ads")
+
+
 def relabel_content_types(table: DataFrame) -> DataFrame:
     """Rewrite the six legacy content-type spellings; every other value stays."""
     return M.remap_values(table, "content_type", rules.LEGACY_TO_CURRENT)

@@ -9,10 +9,12 @@ functions of ``adlens.plans.jobs`` and friends directly.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.readers import Sources, read_as_stored, read_source
-from . import diagnostics, estimates, jobs, reports, rule_tables, runs
+from . import audience, diagnostics, estimates, jobs, reports, rule_tables, runs
 
 
 def _src(spark: SparkSession, data_dir: str) -> Sources:
@@ -153,6 +155,12 @@ def refresh_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored dashboard after the run of 2025-05-21 02:00 UTC, a day after the one before."""
+    src, run_at = _src(spark, data_dir), dt.datetime(2025, 5, 21, 2, tzinfo=dt.timezone.utc)
+    return jobs.nightly_refresh(src.dashboard_daily, src, run_at - dt.timedelta(days=1), run_at)
+
+
 # ---------------------------------------------------------------- rule tables
 
 
@@ -451,3 +459,26 @@ def fill_entitlement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily tier snapshots completed for days on which viewers played without one."""
     src = _src(spark, data_dir)
     return reports.fill_entitlement_gaps(src.playback, src.entitlements)
+
+
+def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sittings of Premium viewers with the advertising that each carries."""
+    src = _src(spark, data_dir)
+    return audience.viewing_sessions(src.playback, src.entitlements)
+
+
+def ad_load_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers per week and ad load, and how many return or change tier a week later."""
+    src = _src(spark, data_dir)
+    return audience.ad_load_retention(src.playback, src.entitlements)
+
+
+def ad_load_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact reach and ad load for every combination of dashboard filters."""
+    return audience.ad_load_cube(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def build_title_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title once, with a stable identifier, its usual spelling and slot lengths."""
+    src = _src(spark, data_dir)
+    return audience.build_title_catalog(src.playback, src.title_durations, src.originals)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir
 from ..sources import schemas, tables
 from ..sources.readers import Sources
-from ..operators.enrich import as_date
+from ..operators.enrich import as_date, run_date_at
 from . import diagnostics, jobs
 
 log = logging.getLogger(__name__)
@@ -133,6 +133,21 @@ def run_backfill_missing_days(
     return filled
 
 
+def run_nightly_refresh(spark: SparkSession, table: str, src: Sources, since: dt.datetime, run_at: dt.datetime | None = None) -> list[dt.date]:
+    """Recompute the days of the stored dashboard whose data changed since the last run; returns these days.
+
+    ``since`` and ``run_at`` are instants with a time zone; without ``run_at`` the run takes the current one.
+    """
+    run_at = run_at or dt.datetime.now(dt.timezone.utc)
+    as_of = run_date_at(run_at)
+    counted = jobs.loaded_until(src, run_at)
+    days = jobs.changed_days(counted, since, as_of)
+    log.info("days changed since %s: %s", since, days)
+    if days:
+        run_backfill_replace(spark, table, counted, days, as_of, "with_ads")
+    return days
+
+
 def run_rewrite(spark: SparkSession, table: str, transform, partition_by=("event_date",)) -> DataFrame:
     """Publish ``transform`` of a stored table in place of its current version."""
     tables.rewrite_table(spark, table, transform, list(partition_by))

@@ -208,3 +208,17 @@ def test_command_line_takes_dates(spark, src):
     assert got == bag(jobs.build_daily_dashboard(src, "2025-04-02", "2025-04-03", AS_OF).collect())
     with pytest.raises(ValueError):
         configured("build_daily_dashboard", {"colour": "red"})
+
+
+def test_nightly_refresh_recomputes_changed_days_only_and_can_be_repeated(spark, src):
+    name = fresh_name("nightly")
+    tables.publish_table(src.dashboard_daily, name, ["event_date"])
+    run_at = dt.datetime(2025, 5, 21, 2, tzinfo=dt.timezone.utc)
+    since = run_at - dt.timedelta(days=1)
+    days = runs.run_nightly_refresh(spark, name, src, since, run_at)
+    assert days and max(days) < dt.date(2025, 5, 20)
+    first = bag(spark.table(name).collect())
+    assert first == bag(jobs.nightly_refresh(src.dashboard_daily, src, since, run_at).collect())
+    assert runs.run_nightly_refresh(spark, name, src, since, run_at) == days
+    assert bag(spark.table(name).collect()) == first
+    assert runs.run_nightly_refresh(spark, name, src, since=dt.datetime.now(dt.timezone.utc)) == []
