@@ -15,6 +15,7 @@ publishing runs (``run_...``) take the names of their tables the same way::
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -43,13 +44,20 @@ def publishing_runs() -> dict:
     return {name: fn for name, fn in inspect.getmembers(runs, inspect.isfunction) if name.startswith("run_") and fn.__module__ == runs.__name__}
 
 
+def instant(text: str) -> dt.datetime:
+    """An ISO date and time; without a time zone it is in UTC."""
+    at = dt.datetime.fromisoformat(text)
+    return at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
+
+
 def configured(name: str, options: dict[str, str]):
     """A function of (spark, data_dir) that calls the job or run ``name`` with ``options``."""
     fn = publishing_runs().get(name) or getattr(jobs, name, None)
     known = inspect.signature(fn).parameters if fn else {}
     if not fn or not set(options) <= set(known):
         raise ValueError(f"{name} does not take {', '.join(sorted(set(options) - set(known)))}")
-    values = {k: v.split(",") if k == "days" else v.lower() == "true" if k == "dedupe" else v for k, v in options.items()}
+    read = {"days": lambda v: v.split(","), "dedupe": lambda v: v.lower() == "true", "since": instant, "run_at": instant}
+    values = {k: read.get(k, str)(v) for k, v in options.items()}
 
     def call(spark, data_dir):
         src = Sources.from_dir(spark, data_dir)

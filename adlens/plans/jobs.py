@@ -124,15 +124,10 @@ def build_daily_dashboard(src: Sources, start=DEFAULT_START, end=DEFAULT_END, as
     return daily_dashboard(build_enriched(src, start, end, as_of))
 
 
-def title_dashboard(enriched: DataFrame) -> DataFrame:
-    """Per-title daily dashboard restricted to each title's dominant content types.
+def title_sums(enriched: DataFrame) -> DataFrame:
+    """Unrounded sums of rows with a title on the nine keys of the per-title dashboard.
 
-    The rows are aggregated once on the nine keys, with the lower-cased type
-    as key (the canonical label depends on it alone).  Dominance is then
-    decided on those aggregates with two windows that share one shuffle on
-    ``title``: the rounded hours of each (title, type) and the title's best
-    hours.  A window partition holds a title's aggregated groups, never its
-    raw rows, so a hot title cannot overload a task.
+    The lower-cased type, ``type_key``, stands for the label, which depends on it alone.
     """
     keys = [
         F.col("event_date"),
@@ -145,7 +140,17 @@ def title_dashboard(enriched: DataFrame) -> DataFrame:
         F.lower("content_type").alias("type_key"),
         F.col("ad_pod"),
     ]
-    summed = enriched.where(F.col("title").isNotNull()).groupBy(*keys).agg(*R.measure_sums("with_ads"))
+    return enriched.where(F.col("title").isNotNull()).groupBy(*keys).agg(*R.measure_sums("with_ads"))
+
+
+def dominant_title_rows(summed: DataFrame) -> DataFrame:
+    """The per-title dashboard from ``title_sums``.
+
+    Dominance is decided with two windows that share one shuffle on
+    ``title``: the rounded hours of each (title, type) and the title's best
+    hours.  A window partition holds a title's aggregated groups, never its
+    raw rows, so a hot title cannot overload a task.
+    """
     kept = R.keep_dominant_types(summed, "title", "type_key", "_seconds")
     return kept.select(
         "event_date",
@@ -161,6 +166,11 @@ def title_dashboard(enriched: DataFrame) -> DataFrame:
     )
 
 
+def title_dashboard(enriched: DataFrame) -> DataFrame:
+    """Per-title daily dashboard restricted to each title's dominant content types."""
+    return dominant_title_rows(title_sums(enriched))
+
+
 def build_title_dashboard(src: Sources, start=DEFAULT_START, end=DEFAULT_END, as_of=DEFAULT_AS_OF) -> DataFrame:
     return title_dashboard(build_enriched(src, start, end, as_of))
 

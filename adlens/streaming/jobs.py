@@ -9,7 +9,8 @@ restart neither loses nor repeats records:
   sink, partitioned by ``event_date``;
 * ``start_daily_dashboard_stream`` stores the unrounded sums of each
   micro-batch per dashboard key and rebuilds every touched day from all sums
-  stored for it, however late its records come;
+  stored for it, however late its records come; ``start_title_dashboard_stream``
+  does so per title, and restates old days when a title's dominant types change;
 * ``start_redelivery_dedupe_stream`` and ``start_snapshot_merge_stream``
   merge each micro-batch into a stored table with an anti join against the
   rows already stored for the same days; each batch is written under its
@@ -221,6 +222,58 @@ def start_daily_dashboard_stream(
     return _start(enriched.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger_once)
 
 
+_TITLE_KEYS = ("event_date", "entitlement", "week", "title", "set_duration", "device_class", "first_genre", "type_key", "ad_pod")
+TITLE_SUMS = T.StructType(
+    [schemas.DAILY_DASHBOARD[k] if k in schemas.DASHBOARD_KEYS else T.StructField(k, T.StringType()) for k in _TITLE_KEYS]
+    + SUMS.fields[-len(R.RAW_SUMS) :]
+)
+
+
+def merge_title_batch(batch: DataFrame, batch_id: int, table: str, sums_folder: str, location: str | None = None) -> None:
+    """Store the title sums of a batch of enriched rows and restate the days that it changes.
+
+    These are the batch's own days, and every day of a title whose dominant content types are now others.
+    """
+    spark = batch.sparkSession
+    sums = jobs.title_sums(batch).select(*[F.col(f.name).cast(f.dataType) for f in TITLE_SUMS])
+    _write_batch(sums, sums_folder, batch_id, "event_date")
+    stored = _stored(spark, sums_folder, TITLE_SUMS)
+    if stored is None:
+        return
+    whole = stored.groupBy(*_TITLE_KEYS).agg(*[F.sum(c).alias(c) for c in R.RAW_SUMS])
+    rows = jobs.dominant_title_rows(whole)
+    if tables.current_version_table(spark, table) is None:
+        tables.publish_table(rows, table, ["event_date"], location)
+        return
+
+    def dominant(sums: DataFrame) -> DataFrame:
+        return R.keep_dominant_types(sums, "title", "type_key", "_seconds").select("title", "type_key").distinct()
+
+    before, after = dominant(stored.where(F.col("batch_id") < batch_id)), dominant(stored)
+    changed = before.subtract(after).union(after.subtract(before)).select("title")
+    own = stored.where(F.col("batch_id") == batch_id).select("event_date")
+    days = _batch_days(own.union(stored.join(changed, "title", "left_semi").select("event_date")), "event_date")
+    if days:
+        tables.overwrite_days(spark, table, rows, days)
+
+
+def start_title_dashboard_stream(
+    enriched: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger_once: bool = False,
+    location: str | None = None,
+    sums_folder: str | None = None,
+) -> StreamingQuery:
+    """Keep the per-title dashboard ``table`` current from a stream of enriched rows; arguments as for the daily one."""
+    folder = sums_folder or f"{checkpoint.rstrip('/')}-sums"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_title_batch(batch, batch_id, table, folder, location)
+
+    return _start(enriched.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger_once)
+
+
 def start_late_day_refresh_stream(
     feed: DataFrame,
     src: Sources,
