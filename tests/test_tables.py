@@ -219,6 +219,7 @@ def test_nightly_refresh_recomputes_changed_days_only_and_can_be_repeated(spark,
     assert days and max(days) < dt.date(2025, 5, 20)
     first = bag(spark.table(name).collect())
     assert first == bag(jobs.nightly_refresh(src.dashboard_daily, src, since, run_at).collect())
-    assert runs.run_nightly_refresh(spark, name, src, since, run_at) == days
+    again = configured("run_nightly_refresh", {"table": name, "since": "2025-05-20T02:00", "run_at": "2025-05-20T22:00-04:00"})
+    assert again(spark, data_dir("sf0.001")) == days
     assert bag(spark.table(name).collect()) == first
     assert runs.run_nightly_refresh(spark, name, src, since=dt.datetime.now(dt.timezone.utc)) == []
