@@ -8,10 +8,11 @@ much likelier under the first is taken for a key, a password or a token.
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Forms of secrets: (kind, pattern, group whose length counts, least length), in the order in which ties are listed.
@@ -22,9 +23,19 @@ FORMS = (
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-# Strings that the models judge; 33 to 126 are the printable ASCII characters.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+# Strings that the models judge, of 16 characters at least with the padding at their end; 33 to 126 are the printable ASCII characters.
+CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}|[A-Za-z0-9+/_-]{15}=|[A-Za-z0-9+/_-]{14}=="
+# Strings that show how ordinary words are spelt: too short for a candidate, so that no key is among them.
+WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{6,15}(?![A-Za-z0-9+/_=-])"
+# Ruled lines, which are as ordinary as words.
+RULES = "---___///+++"
 FIRST, LETTERS = 33, 94
+# Characters of usual keys: both cases, one case, Base64 in its two spellings, hexadecimal.
+_UPPER, _LOWER, _DIGITS = string.ascii_uppercase, string.ascii_lowercase, string.digits
+ALPHABETS = (
+    _UPPER + _LOWER + _DIGITS, _UPPER + _DIGITS, _LOWER + _DIGITS,
+    _UPPER + _LOWER + _DIGITS + "+/", _UPPER + _LOWER + _DIGITS + "-_", _DIGITS + "ABCDEF", _DIGITS + "abcdef",
+)
 
 
 @dataclass(frozen=True)
@@ -59,11 +70,14 @@ def fit_randomness(samples: DataFrame, smoothing: float = 20.0, least_mean: floa
         counts[row["is_secret"]][row["a"], row["b"]] = row["count"]
     used = 66  # characters that a candidate can hold
     for label, seen in counts.items():
-        totals = [0] * LETTERS
-        for (a, _), n in seen.items():
+        totals, ends = [0] * LETTERS, [0] * LETTERS
+        for (a, b), n in seen.items():
             totals[a] += n
+            ends[b] += n
+        # What rarely follows any character rarely follows one that the samples lack.
+        share = [(n + smoothing / used) / (sum(ends) + smoothing) for n in ends]
         logs[label] = [
-            math.log((seen.get((a, b), 0) + smoothing / used) / (totals[a] + smoothing)) for a in range(LETTERS) for b in range(LETTERS)
+            math.log((seen.get((a, b), 0) + smoothing * share[b]) / (totals[a] + smoothing)) for a in range(LETTERS) for b in range(LETTERS)
         ]
     return RandomnessModel(tuple(s - o for s, o in zip(logs[True], logs[False])), least_mean)
 
@@ -88,17 +102,28 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, keep: C
     return F.when(text.rlike(pattern), F.aggregate(rows, first, step, lambda acc: acc["spans"])).otherwise(none)
 
 
+def random_strings(spark: SparkSession, per_alphabet: int = 1000, length: int = 40) -> DataFrame:
+    """(value) of made-up keys: characters drawn by hash from each of the ``ALPHABETS``, the same on every call."""
+    keys = spark.range(per_alphabet).select("id", F.explode(F.array(*map(F.lit, ALPHABETS))).alias("letters"))
+    letter = lambda i: F.substring("letters", (F.pmod(F.xxhash64("id", "letters", i), F.length("letters")) + 1).cast("int"), F.lit(1))
+    return keys.select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(length)), letter), "").alias("value"))
+
+
 def labelled_strings(docs: DataFrame, sample_docs: int = 20_000) -> DataFrame:
-    """(value, is_secret) samples from about ``sample_docs`` texts: values of the known forms against long words of no such form.
+    """(value, is_secret) samples: made-up random keys against the distinct words of about ``sample_docs`` texts.
 
-    The texts are drawn by a hash of the doc_id and searched whole.
+    The texts are drawn by a hash of the doc_id and searched whole; values assigned to a keyword are left out.
+    Each word is put into an identifier that repeats it in the cases and with the joints that names in code and paths use,
+    followed by some number, since long numbers and dates are ordinary, too.
     """
     every = max(1, docs.count() // sample_docs)
     docs = docs.select("doc_id", "text").filter(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    forms = [F.regexp_extract_all("text", F.lit(pattern if group else f"({pattern})"), F.lit(1)) for _, pattern, group, _ in FORMS]
-    secret = docs.select(F.explode(F.concat(*forms)).alias("value"), F.lit(True).alias("is_secret")).filter("length(value) >= 16")
-    word = docs.select(F.explode(F.regexp_extract_all("text", F.lit(f"({CANDIDATE})"), F.lit(1))).alias("value"), F.lit(False).alias("is_secret"))
-    return secret.unionByName(word.filter(~F.col("value").rlike("|".join(pattern for _, pattern, group, _ in FORMS if not group))))
+    assigned = "|".join(pattern for _, pattern, group, _ in FORMS if group)
+    found = F.regexp_extract_all(F.regexp_replace("text", assigned, " "), F.lit(f"({WORD})"), F.lit(1))
+    words = docs.select(F.explode(found).alias("w")).distinct()
+    number = F.format_string("-%08d", F.pmod(F.xxhash64("w"), F.lit(10**8)))
+    name = F.concat("w", F.lit("/"), "w", F.lit("-"), "w", F.initcap("w"), F.lit("_"), F.upper("w"), number, F.lit(RULES))
+    return random_strings(docs.sparkSession).select("value", F.lit(True).alias("is_secret")).unionByName(words.select(name.alias("value"), F.lit(False).alias("is_secret")))
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
