@@ -4,8 +4,9 @@ Every source is a queue of tokens.  Deficit round-robin deals the queues out in
 slots of equal length: each round gives a source credit in proportion to its
 weight, it sends as many slots as its credit covers, and the rest of the credit
 is its deficit for the next round, whatever window or partition that falls into.
-With slots of one length the round and place of a source's n-th slot follow from
-n alone, so tasks place their documents on their own and no task sees a whole queue.
+With slots of one length the round of a source's n-th slot follows from n alone, so the
+packed stream is the slots sorted by round and source.  A sort by ranges and the
+lengths of the ranges before give each piece its place, for any number of sources.
 """
 
 from __future__ import annotations
@@ -23,14 +24,14 @@ from pyspark.sql import functions as F
 from adlens.llm.shared import sized, slices, stored
 from adlens.llm.tokens import TokenEncoder
 
-# Credit that all sources together get in a round, in parts of a slot.
-CREDIT = 2**20
-# Sources that are planned one by one; the rest share queues by hash, so the plan stays small.
-MAX_QUEUES = 256
+# Sources whose weight is less than this part of all weights count as if they had it.
+LEAST_SHARE = 2.0**-20
+# The round in which sources send what is left of them, less than a slot.
+LAST_ROUND = 2**63 - 1
 
 
 def encode_documents(docs: DataFrame, path: str, end_id: int) -> DataFrame:
-    """(part, queue, doc_id, before, n_tokens, ids): ``before`` counts the queue's earlier tokens in its part.
+    """(part, source, doc_id, before, n_tokens, ids): ``before`` counts the source's earlier tokens in its part.
 
     ``ids`` holds little-endian 32-bit ids if the vocabulary needs them, else 16-bit ones.
     """
@@ -43,46 +44,52 @@ def encode_documents(docs: DataFrame, path: str, end_id: int) -> DataFrame:
             ids = [encoder.encode(text) + end for text in batch["text"]]
             sizes = [len(x) // encoder.dtype.itemsize for x in ids]
             before = []
-            for queue, size in zip(batch["queue"], sizes):
-                before.append(sent.get(queue, 0))
-                sent[queue] = before[-1] + size
-            yield pd.DataFrame({"part": part, "queue": batch["queue"], "doc_id": batch["doc_id"], "before": before, "n_tokens": sizes, "ids": ids})
-
-    return docs.mapInPandas(run, "part int, queue string, doc_id long, before long, n_tokens long, ids binary")
-
-
-class RoundRobin:
-    """Where the tokens of each queue go, for queues of ``totals`` tokens and the given ``weights``."""
-
-    def __init__(self, totals: dict[str, int], weights: dict[str, float], slot: int):
-        self.slot = slot
-        self.order = {queue: k for k, queue in enumerate(sorted(totals))}
-        size = np.array([totals[q] for q in self.order], np.int64)
-        share = np.array([max(weights.get(q, 0.0), 0.0) for q in self.order])
-        self.slots = size // slot
-        self.credit = np.maximum(1, np.round(CREDIT * share / max(share.sum(), 1e-300))).astype(np.int64)
-        # What is left of each queue, less than a slot, follows after the last slot.
-        self.tails = self.slots.sum() * slot + np.cumsum(size % slot) - size % slot
-
-    def slot_places(self, queue: str, slots: np.ndarray) -> np.ndarray:
-        """The start, in the packed stream, of the given slots of a queue."""
-        me = self.order[queue]
-        rounds = -(-(slots + 1) * CREDIT // self.credit[me])
-        sent = slots.copy()
-        for k, (credit, most) in enumerate(zip(self.credit, self.slots)):
-            if k != me:
-                sent += np.minimum(most, (rounds - (k > me)) * credit // CREDIT)
-        return np.where(slots < self.slots[me], sent * self.slot, self.tails[me])
-
-
-def _pieces(plan: RoundRobin, queue: str, start: int, size: int, window: int) -> np.ndarray:
-    """Rows (first token, length, place in the stream) that cut a document only where its queue or window ends."""
-    slots = np.arange(start // plan.slot, (start + size - 1) // plan.slot + 1)
-    low = np.maximum(slots * plan.slot, start)
-    place = plan.slot_places(queue, slots) + low - slots * plan.slot
-    low -= start
-    length = np.diff(np.append(low, size))
-    # The remainders of queues may cross a window's end; all else stays within its slot.
+            for source, size in zip(batch["source"], sizes):
+                before.append(sent.get(source, 0))
+                sent[source] = before[-1] + size
+            yield pd.DataFrame({"part": part, "source": batch["source"], "doc_id": batch["doc_id"], "before": before, "n_tokens": sizes, "ids": ids})
+
+    return docs.mapInPandas(run, "part int, source string, doc_id long, before long, n_tokens long, ids binary")
+
+
+def slot_pieces(docs: DataFrame, total_weight: float, slot: int) -> DataFrame:
+    """(row, round, source, start, low, length): the documents cut where slots of their source end.
+
+    ``docs`` has (row, source, start, n_tokens, total, weight), ``start`` and ``total`` in tokens of the source; ``low`` counts from the document's start.
+    """
+    numbers = F.expr(f"sequence(start div {slot}, (start + n_tokens - 1) div {slot})")
+    cut = docs.withColumn("slot", F.explode(numbers)).withColumn("from", F.greatest("start", F.col("slot") * slot))
+    weight = F.greatest("weight", F.lit(total_weight * LEAST_SHARE))
+    turn = F.ceil((F.col("slot") + 1) * F.lit(total_weight) / weight)
+    end = F.least(F.col("start") + F.col("n_tokens"), (F.col("slot") + 1) * slot)
+    return cut.select(
+        "row", F.when((F.col("slot") + 1) * slot <= F.col("total"), turn).otherwise(F.lit(LAST_ROUND)).alias("round"), "source",
+        F.col("from").alias("start"), (F.col("from") - F.col("start")).alias("low"), (end - F.col("from")).alias("length"),
+    )
+
+
+def stream_places(pieces: DataFrame) -> DataFrame:
+    """(row, low, length, place): where each piece starts in the stream sorted by round, source and start."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, sent = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            ends = sent + batch["length"].cumsum()
+            yield batch[["row", "low", "length"]].assign(part=part, place=ends - batch["length"])
+            sent = int(ends.iloc[-1]) if len(ends) else sent
+
+    order = ("round", "source", "start")
+    ranges = pieces.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = stored(ranges.mapInPandas(run, "row long, low long, length long, part int, place long"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("part").agg(F.sum("length").alias("n"))
+    starts = stored(sums.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_start")))
+    return placed.join(F.broadcast(starts), "part").select("row", "low", "length", (F.col("place") + F.col("part_start")).alias("place"))
+
+
+def _joined(low: np.ndarray, length: np.ndarray, place: np.ndarray, window: int) -> np.ndarray:
+    """Rows (first token, length, place in the stream) of a document's pieces, joined where they meet within a window."""
+    # The remainders of sources may cross a window's end; all else stays within its slot.
     room = window - place % window
     if length[-1] > room[-1]:
         low, place = np.append(low, low[-1] + room[-1]), np.append(place, place[-1] + room[-1])
@@ -109,7 +116,7 @@ def pack_documents(
     out leaves its place to the others; none is dropped or repeated.  Only the
     last window can be short.  ``ids`` are 32-bit integers, ``end_id`` after each document included.
 
-    With more than ``MAX_QUEUES / 2`` sources, those without a weight of their own share queues, and ``source`` names the queue.
+    What is left of each source after its last whole slot follows at the end, source by source.
 
     A NULL source is a source of its own (the empty name); NULL and empty texts are one
     ``end_id``; repeated rows are packed each; an empty table gives no rows.
@@ -118,31 +125,34 @@ def pack_documents(
         raise ValueError("window must be a multiple of slot")
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], vocabulary)
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
-    n_sources = docs.agg(F.approx_count_distinct(source)).first()[0]
-    if n_sources > MAX_QUEUES // 2:
-        shared = F.concat(F.lit("queue "), F.pmod(F.xxhash64(source), F.lit(MAX_QUEUES)))
-        source = F.when(source.isin(*(weights or ())), source).otherwise(shared)
-    encoded = stored(encode_documents(docs.select(F.col("doc_id").cast("long"), "text", source.alias("queue")), path, end_id))
-
-    parts = encoded.groupBy("queue", "part").agg(F.sum("n_tokens").alias("n"))
-    earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = stored(parts.select("queue", "part", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("queue_start")))
-    totals = {r["queue"]: r["n"] for r in parts.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
-    plan = RoundRobin(totals, weights or totals, slot)
+    encoded = encode_documents(docs.select(F.col("doc_id").cast("long"), "text", source.alias("source")), path, end_id)
+    encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()))
+
+    parts = encoded.groupBy("source", "part").agg(F.sum("n_tokens").alias("n"))
+    of_source = Window.partitionBy("source")
+    earlier = of_source.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("source_start"), F.sum("n").over(of_source).alias("total"))
+    given = F.create_map(*(F.lit(x) for name, weight in (weights or {}).items() for x in (name, float(weight))))
+    weight = F.greatest(F.lit(0.0), F.coalesce(F.element_at(given, F.col("source")), F.lit(0.0))) if weights else F.col("total").cast("double")
+    parts = stored(parts.withColumn("weight", weight))
+    total_weight = parts.filter("source_start = 0").agg(F.sum("weight")).first()[0] or 1.0
+    starts = encoded.select("row", "source", "part", "before", "n_tokens").join(sized(parts), ["source", "part"])
+    pieces = slot_pieces(starts.withColumn("start", F.col("source_start") + F.col("before")), total_weight, slot)
+    places = stream_places(pieces).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("low", "length", "place"))).alias("p"))
     id_type = TokenEncoder(path, 0).dtype
 
+    columns = ["doc_id", "source", "n_tokens", "ids", "low", "length", "place"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
             out = []
-            for doc, queue, start, size, ids in zip(batch["doc_id"], batch["queue"], batch["start"], batch["n_tokens"], batch["ids"]):
+            for doc, source, size, ids, *pieces in zip(*(batch[c] for c in columns)):
                 wide = np.frombuffer(ids, id_type).astype("<u4").tobytes()
-                for low, length, place in _pieces(plan, queue, start, size, window).T.tolist():
-                    out.append((doc, queue, low, length, wide[4 * low : 4 * (low + length)], size, place // window, place % window))
+                for low, length, place in _joined(*pieces, window).T.tolist():
+                    out.append((doc, source, low, length, wide[4 * low : 4 * (low + length)], size, place // window, place % window))
             yield pd.DataFrame(out, columns=["doc_id", "source", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    placed = encoded.join(sized(parts.drop("n")), ["queue", "part"]).select(
-        "doc_id", "queue", (F.col("queue_start") + F.col("before")).alias("start"), "n_tokens", "ids"
-    )
+    placed = encoded.join(places, "row").select(*columns[:4], "p.low", "p.length", "p.place")
     return placed.mapInPandas(
         run, "doc_id long, source string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )

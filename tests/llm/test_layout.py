@@ -49,16 +49,43 @@ def test_packing_of_many_sources_keeps_the_weights(spark):
     assert sum(p.length for p in pieces if p.source != "web" and p.sequence_id < last_web) < 256
 
 
-def test_packing_keeps_the_target_shares():
+def slot_owners(pieces, window, slot):
+    """The source of each slot of the packed stream that one source fills."""
+    sources = defaultdict(set)
+    for p in pieces:
+        at = p.sequence_id * window + p.offset
+        for k in range(at // slot, (at + p.length - 1) // slot + 1):
+            sources[k].add(p.source)
+    return [next(iter(sources[k])) if len(sources[k]) == 1 else None for k in range(len(sources))]
+
+
+def test_packing_keeps_the_target_shares(spark):
     totals = {"a": 64_000, "b": 32_000, "c": 3_217}
-    plan = packing.RoundRobin(totals, {"a": 1, "b": 1, "c": 0.1}, 64)
-    owner = {int(place): q for q, n in totals.items() for place in plan.slot_places(q, np.arange(n // 64))}
-    assert sorted(owner) == list(range(0, sum(n // 64 for n in totals.values()) * 64, 64))
-    for end in range(64, 60_000, 64):
-        counts = Counter(owner[p] for p in range(0, end, 64))
+    rows = [(i, " a" * (n // 16 - 1), source) for source, n in totals.items() for i in range(16)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    owner = slot_owners(packing.pack_documents(docs, TOKENIZERS, {"a": 1, "b": 1, "c": 0.1}, window=256, slot=64).collect(), 256, 64)
+    slots = sum(n // 16 * 16 // 64 for n in totals.values())
+    assert Counter(owner[:slots]) == {source: n // 16 * 16 // 64 for source, n in totals.items()}
+    for end in range(1, 60_000 // 64):
+        counts = Counter(owner[:end])
         assert abs(counts["a"] - counts["b"]) <= 2 and abs(counts["a"] - 10 * counts["c"]) <= 20
 
 
+def test_packing_keeps_the_share_of_each_of_many_sources(spark):
+    # Stored by source: 300 sources of 8 slots each, and one of 800.
+    rows = [(i, " a" * 255, f"site {i:03}") for i in range(300)] + [(300 + i, " a" * 255, "web") for i in range(100)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), TOKENIZERS, window=256, slot=32).collect()
+    check_packing(rows, pieces, 256)
+    owner = slot_owners(pieces, 256, 32)
+    assert len(owner) == 3200 and set(owner) == {source for *_, source in rows}
+    totals, seen = Counter(owner), Counter()
+    for end, source in enumerate(owner, 1):
+        seen[source] += 1
+        if end % 400 == 0:
+            # A round deals out one slot on average, but its slots go together.
+            assert all(abs(seen[s] - n * end / 3200) <= 1 for s, n in totals.items())
+
+
 def test_shards_are_even_and_complete(spark):
     rows = documents() + documents()[:5]
     docs = spark.createDataFrame(rows, DOCS)
