@@ -92,20 +92,21 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
 
 
 def fit_quality(labelled: DataFrame, dictionary_rows: int = 2000, calibration_rows: int = 4000, dictionary_bytes: int = 112_640) -> QualityModel:
-    """Fit on (text, good), ``good`` being 1 or 0.
+    """Fit on (text, good) and, if there, an id of each row; ``good`` is 1 or 0.
 
     Uses about ``dictionary_rows`` rows of each label for the dictionaries (of each
     the ``PIECE_BYTES`` characters in the middle) and ``calibration_rows`` other rows of each label,
-    whole, for the curve, or all there are; a hash of the text draws both samples.
+    whole, for the curve, or all there are.  A hash of the whole row draws both samples, so
+    copies of a text that have ids of their own are drawn one by one and keep their share.
     Rows with a NULL label or an empty text are ignored.
     """
-    rows = labelled.filter("good in (0, 1) and text != ''").select("text", F.col("good").cast("int"), F.xxhash64("text").alias("draw"))
+    rows = labelled.filter("good in (0, 1) and text != ''").select("text", F.col("good").cast("int"), F.xxhash64(*labelled.columns).alias("draw"))
     counts = {0: 0, 1: 0} | {r["good"]: r["count"] for r in rows.groupBy("good").count().collect()}
     base_rate = (counts[1] + 1) / (sum(counts.values()) + 2)
 
     def sample(half: int, size: int) -> DataFrame:
-        every = F.when(F.col("good") == 1, max(1, counts[1] // 2 // size)).otherwise(max(1, counts[0] // 2 // size))
-        return rows.filter((F.pmod("draw", F.lit(2)) == half) & (F.pmod(F.shiftright("draw", 1), every) == 0))
+        there = F.when(F.col("good") == 1, max(1, counts[1] // 2)).otherwise(max(1, counts[0] // 2))
+        return rows.filter((F.pmod("draw", F.lit(2)) == half) & (F.pmod(F.shiftright("draw", 1), there) < size))
 
     middle = F.substring("text", F.greatest(F.lit(1), F.char_length("text") / 2 - PIECE_BYTES // 2).cast("int"), F.lit(PIECE_BYTES))
     pieces = sample(0, dictionary_rows).select("good", middle.alias("piece"), "draw").collect()
