@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import json
+import os
 import re
 
 import numpy as np
@@ -27,8 +29,18 @@ class _Pieces(dict):
         return ids
 
 
+def _added_tokens(path: str) -> dict[str, int]:
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class TokenEncoder:
-    """Encodes texts with the ranks file at ``path``; strings of special tokens are ordinary text.
+    """Encodes texts with the ranks file at ``path``.
+
+    A ``.json`` file of the same name beside it lists added tokens, such as an end of text; a text that
+    spells one gets its id there.  Without that file such strings are ordinary text.
 
     No token holds a space after its first character unless white space
     repeats, so texts without such runs are cut at spaces and each distinct
@@ -38,10 +50,12 @@ class TokenEncoder:
     def __init__(self, path: str, keep: int = 200_000):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.dtype = np.dtype("<u2" if max(ranks.values()) < 2**16 else "<u4")
-        self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.widths[list(ranks.values())] = [len(token) for token in ranks]
+        self.added = _added_tokens(os.path.splitext(path)[0] + ".json")
+        self.encoding = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.added)
+        ids = ranks | {token.encode(): i for token, i in self.added.items()}
+        self.dtype = np.dtype("<u2" if max(ids.values()) < 2**16 else "<u4")
+        self.widths = np.zeros(max(ids.values()) + 1, np.int64)
+        self.widths[list(ids.values())] = [len(token) for token in ids]
         self.after_space = _Pieces(self, " ", keep)
 
     def direct(self, text: str) -> bytes:
@@ -51,6 +65,8 @@ class TokenEncoder:
         """The ids of ``text`` as consecutive little-endian numbers of ``dtype``; NULL counts as empty."""
         if not text:
             return b""
+        if any(token in text for token in self.added):
+            return np.array(self.encoding.encode(text, allowed_special="all"), self.dtype).tobytes()
         if _SPACE_AFTER_SPACE.search(text):
             return self.direct(text)
         first, *rest = text.split(" ")
