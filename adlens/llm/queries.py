@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import chat, decontaminate, packing, quality, repeats, secret_scan, sharding, simhash, token_counts, vector_search
+from adlens.llm import chat, decontaminate, packing, periodic, quality, repeats, secret_scan, sharding, simhash, token_counts, vector_search
 from adlens.llm.shared import sized, stored
 
 # Share of labelled documents that quality models never see: one in five, by checksum of the id.
@@ -108,3 +108,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document once passages of earlier documents are removed."""
     kept = repeats.without_repeats(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the longest one, and digests of all runs and of the text without repetition."""
+    found = periodic.periodic_runs(docs)
+    # The longest run; of equally long ones the first, then the one with the smallest period.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[k].cast("string") for k in ("start", "length", "period"))), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.start")).alias("start"), F.col("best.length").alias("length"), (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
