@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import chat, decontaminate, packing, periodic, quality, repeats, secret_scan, sharding, simhash, token_counts, vector_search
+from adlens.llm import chat, decontaminate, divergence, packing, periodic, quality, repeats, secret_scan, sharding, simhash, token_counts, vector_search
 from adlens.llm.shared import sized, stored
 
 # Share of labelled documents that quality models never see: one in five, by checksum of the id.
@@ -122,3 +122,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each of them apart."""
+    return divergence.audit_sources(_table(spark, data_dir, "documents"))
