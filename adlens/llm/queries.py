@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import chat, decontaminate, divergence, packing, periodic, quality, repeats, secret_scan, sharding, simhash, token_counts, vector_search
+from adlens.llm import chat, decontaminate, divergence, language_model, packing, periodic, quality, repeats, secret_scan, sharding, simhash, token_counts, vector_search
 from adlens.llm.shared import sized, stored
 
 # Share of labelled documents that quality models never see: one in five, by checksum of the id.
@@ -127,3 +127,10 @@ def run_digests(docs: DataFrame) -> DataFrame:
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language lie apart, and the terms that set each of them apart."""
     return divergence.audit_sources(_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is to a language model learnt from six documents in seven, next to single-word frequencies."""
+    learn = F.expr("crc32(cast(doc_id as string)) % 7 != 2")
+    scored = language_model.score_texts(_table(spark, data_dir, "documents"), learn)
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
