@@ -36,6 +36,8 @@ END = b"\n"
 END_DIGEST = np.uint64(xxhash.xxh64_intdigest(END)).view(np.int64)
 # Numbers of what is no word: the place before a text, any word before a pair, the end of a text.
 BEGIN, ANY, END_NUMBER, FIRST_WORD = range(4)
+# A word's number also tells its count, on a logarithmic scale, in the bits from this one on.
+COUNT_BIT, COUNT_STEPS = 40, 256
 # Log-probabilities are kept in thousandths, in 16 bits from this value on.
 STEPS, LEAST = 1000, -30.0
 BLOCK = "shard int, chunk long, parts array<binary>"
@@ -45,7 +47,7 @@ def _pack(*arrays: np.ndarray) -> list[bytes]:
     """The arrays as compressed bytes: first all lowest bytes, then all second ones and so on."""
     out = []
     for array in arrays:
-        planes = np.ascontiguousarray(array.astype("<i8").view(np.uint8).reshape(-1, 8).T)
+        planes = np.ascontiguousarray(np.asarray(array, "<i8").view(np.uint8).reshape(-1, 8).T)
         out.append(zstandard.ZstdCompressor(level=1).compress(planes.tobytes()))
     return out
 
@@ -59,6 +61,19 @@ def _quantised(x: np.ndarray) -> np.ndarray:
     return np.round((x - LEAST) * STEPS).clip(0, 2**16 - 1).astype(np.uint16)
 
 
+def _with_count(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.round(np.log2(counts + 1.0) * COUNT_STEPS).astype(np.int64) << COUNT_BIT | numbers
+
+
+def _count(numbers: np.ndarray) -> np.ndarray:
+    """The count that a number tells, within a quarter of a percent; small ones exactly."""
+    return np.round(2.0 ** ((numbers >> COUNT_BIT) / COUNT_STEPS) - 1)
+
+
+def _word(numbers: np.ndarray) -> np.ndarray:
+    return numbers & ((1 << COUNT_BIT) - 1)
+
+
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, first) if len(first) else np.zeros(0, np.int64)
 
@@ -140,11 +155,13 @@ def word_counts(chunks: DataFrame, shards: int) -> DataFrame:
         shard, rows = key[0].as_py(), [(c, *map(_unpack, p)) for b in batches for c, p in zip(b["chunk"].to_pylist(), b["parts"].to_pylist())]
         words, own = np.unique(np.concatenate([r[1] for r in rows]), return_inverse=True)
         counts = np.bincount(own, np.concatenate([r[2] for r in rows]), len(words)).astype(np.int64)
-        at = 0
+        # Frequent words get small numbers, which take less room.
+        place, at = np.empty(len(words), np.int64), 0
+        place[np.argsort(-counts, kind="stable")] = np.arange(len(words))
         for chunk, digests, _ in rows:
             mine = own[at : at + len(digests)]
             at += len(digests)
-            yield _rows([(shard, chunk, _pack(mine * shards + shard + FIRST_WORD, counts[mine]))])
+            yield _rows([(shard, chunk, _pack(place[mine] * shards + shard + FIRST_WORD, counts[mine]))])
         yield _rows([(shard, None, _pack(np.array([counts.sum(), (counts > 0).sum()])))])
 
     return chunks.select("chunk", "learn", "parts").mapInArrow(ask, BLOCK).groupBy("shard").applyInArrow(answer, BLOCK)
@@ -161,97 +178,103 @@ def _words_of(parts: list[bytes], answers: list[dict], shards: int) -> tuple[np.
     return sizes, tokens, numbers, counts
 
 
+def _model_words(sizes: np.ndarray, tokens: np.ndarray, numbers: np.ndarray, counts: np.ndarray, n_texts: int) -> tuple[np.ndarray, ...]:
+    """(sizes, tokens, numbers with counts), with the place before a text as one more word."""
+    return sizes, tokens, _with_count(np.append(numbers, BEGIN), np.append(counts, n_texts))
+
+
 def _trigram_shard(u: np.ndarray, v: np.ndarray, w: np.ndarray, parts: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each pair (v, w); of pairs in several parts, the word before decides, too."""
     mixed = np.zeros(len(w), np.uint64)
-    for x in (w, v, u % parts):
+    for x in (w, v, _word(u) % parts):
         mixed = (mixed ^ x.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
     return (mixed % np.uint64(shards)).astype(np.int64)
 
 
-def _trigram_rows(chunk: int, learn: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, numbers: np.ndarray, counts: np.ndarray, n_texts: int, shards: int, most: int) -> list:
-    """The chunk's distinct trigrams for each shard, with counts of their last two words and the documents that hold them."""
-    # One more word for the place before a text.
-    numbers, counts = np.append(numbers, BEGIN), np.append(counts, n_texts)
-    doc = np.repeat(np.arange(len(sizes)), sizes)
+def _parts(v: np.ndarray, w: np.ndarray, pair_tokens: int) -> np.ndarray:
+    """Among how many shards a pair is divided; it is at most as frequent as either of its words."""
+    return 1 + (np.minimum(_count(v), _count(w)) // pair_tokens).astype(np.int64)
+
+
+def _trigram_rows(chunk: int, learn: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, numbers: np.ndarray, shards: int, pair_tokens: int) -> list:
+    """The chunk's distinct trigrams for each shard: last word, the two before, times learnt, times in all, and the document of each time."""
     begin, starts = len(numbers) - 1, np.cumsum(sizes) - sizes
-    one, two = np.r_[begin, tokens[:-1]], np.r_[begin, begin, tokens[:-2]][: len(tokens)]
-    one[starts] = two[starts] = begin
-    second = starts[sizes > 1] + 1
-    two[second] = begin
-    # A pair is at most as frequent as either word; where that is much, its trigrams are dealt out to several shards.
-    parts = 1 + np.minimum(counts[one], counts[tokens]) // most
-    shard = _trigram_shard(numbers[two], numbers[one], numbers[tokens], parts, shards)
-    pair = pd.factorize(one << 32 | tokens)[0]
-    order = np.lexsort((two, pair, shard))
-    changes = (np.diff(shard[order]) != 0) | (np.diff(pair[order]) != 0) | (np.diff(two[order]) != 0)
-    first = np.flatnonzero(np.r_[True, changes])
-    token = order[first]
-    learnt = _sums(np.repeat(learn, sizes)[order].astype(np.int64), first)
-    times = np.diff(np.r_[first, len(order)])
-    columns = [numbers[tokens[token]], numbers[one[token]], numbers[two[token]], counts[tokens[token]], counts[one[token]], learnt, times]
-    docs_at = np.r_[0, np.cumsum(times)]
+    before = np.r_[begin, tokens[:-1]]
+    before[starts] = begin
+    first = np.r_[begin, before[:-1]]
+    first[starts] = begin
+    pair, pairs = pd.factorize(before << 32 | tokens)
+    gram, grams = pd.factorize(pair << 32 | first)
+    w, v, u = (numbers[x] for x in (pairs[grams >> 32] & (2**32 - 1), pairs[grams >> 32] >> 32, grams & (2**32 - 1)))
+    shard = _trigram_shard(u, v, w, _parts(v, w, pair_tokens), shards)
+    order = np.lexsort((w, shard))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    place = place[gram]
+    learnt, times = (np.bincount(x, minlength=len(order)) for x in (place[np.repeat(learn, sizes)], place))
+    doc = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(place)]
+    w, v, u, shard, doc_ends = w[order], v[order], u[order], shard[order], np.cumsum(times)
+    edges = np.flatnonzero(np.r_[True, np.diff(shard) != 0, True])
     rows = []
-    edges = np.flatnonzero(np.r_[True, np.diff(shard[token]) != 0, True])
     for a, b in zip(edges, edges[1:]):
-        rows.append((int(shard[token[a]]), chunk, _pack(*(c[a:b] for c in columns), doc[order[docs_at[a] : docs_at[b]]])))
-    several = np.flatnonzero(parts > 1)
-    if len(several):
-        # Every part of a divided pair needs the count of the whole pair.
-        _, own, inverse = np.unique(pair[several], return_index=True, return_inverse=True)
-        token = several[own]
-        total = np.bincount(inverse, np.repeat(learn, sizes)[several]).astype(np.int64)
-        again = np.repeat(np.arange(len(token)), parts[token])
-        part = np.arange(len(again)) - np.repeat(np.cumsum(parts[token]) - parts[token], parts[token])
-        token, total = token[again], total[again]
-        shard = _trigram_shard(part, numbers[one[token]], numbers[tokens[token]], parts[token], shards)
-        order = np.argsort(shard, kind="stable")
-        token, none = token[order], np.zeros(len(order), np.int64)
-        columns = [numbers[tokens[token]], numbers[one[token]], none + ANY, counts[tokens[token]], counts[one[token]], total[order], none]
-        # Parts can fall into one shard; it needs the count once.
-        keep = np.unique(np.stack([shard[order], *columns[:2]]), axis=1, return_index=True)[1]
-        keep.sort()
-        rows += [(s, c, [*p, *_pack(none[:0])]) for s, c, p in _by_shard(chunk, shard[order][keep], *(c[keep] for c in columns))]
-    return rows
+        docs = doc[doc_ends[a] - times[a] : doc_ends[b - 1]]
+        rows.append((int(shard[a]), chunk, _pack(np.diff(w[a:b], prepend=0), v[a:b], u[a:b], learnt[a:b], times[a:b], docs)))
+    return rows + _divided_pairs(chunk, w, v, learnt, shards, pair_tokens)
+
+
+def _divided_pairs(chunk: int, w: np.ndarray, v: np.ndarray, learnt: np.ndarray, shards: int, pair_tokens: int) -> list:
+    """For pairs divided among shards, how often the chunk has the whole pair, under ANY and for each shard once."""
+    parts = _parts(v, w, pair_tokens)
+    several = pd.DataFrame({"w": w, "v": v, "parts": parts, "learnt": learnt})[parts > 1]
+    pairs = several.groupby(["w", "v", "parts"], as_index=False)["learnt"].sum()
+    pairs = pairs.loc[pairs.index.repeat(pairs["parts"])]
+    part = pairs.groupby(["w", "v"]).cumcount().to_numpy()
+    pairs["shard"] = _trigram_shard(part, *(pairs[c].to_numpy() for c in ("v", "w", "parts")), shards)
+    pairs = pairs.drop_duplicates(["shard", "w", "v"]).sort_values(["shard", "w"])
+    none = np.zeros(0, np.int64)
+    return [
+        (int(shard), chunk, _pack(np.diff(p["w"], prepend=0), p["v"], np.full(len(p), ANY), p["learnt"], np.zeros(len(p)), none))
+        for shard, p in pairs.groupby("shard")
+    ]
 
 
 class TrigramShard:
     """The trigrams of a shard in a trie (last word, the one before, the first), with quantised logarithms of their smoothed counts."""
 
-    def __init__(self, w: np.ndarray, v: np.ndarray, u: np.ndarray, w_count: np.ndarray, v_count: np.ndarray, learnt: np.ndarray, n_words: int, n_tokens: int, priors: tuple[float, float]):
+    def __init__(self, w: np.ndarray, v: np.ndarray, u: np.ndarray, learnt: np.ndarray, n_words: int, n_tokens: int, priors: tuple[float, float]):
         self.pair_prior, self.prior = priors
         self.all = n_tokens + n_words + 1
-        order = np.flatnonzero(learnt > 0)
-        order = order[np.lexsort((u[order], v[order], w[order]))]
+        some = np.flatnonzero(learnt > 0)
+        order = some[np.lexsort([_word(x[some]) for x in (u, v, w)])]
         w, v, u = w[order], v[order], u[order]
         new_pair = np.r_[True, (w[1:] != w[:-1]) | (v[1:] != v[:-1])][: len(w)]
         first = np.flatnonzero(new_pair | np.r_[True, u[1:] != u[:-1]][: len(w)])
         count, pairs = _sums(learnt[order], first), np.flatnonzero(new_pair[first])
-        w, v, u, order = w[first], v[first], u[first], order[first]
+        w, v, u = w[first], v[first], u[first]
         # A divided pair has its whole count under ANY; its trigrams here are only a part of it.
-        whole = np.where(u == ANY, count, 0)
-        pair_count = np.where(_sums(whole, pairs) > 0, _sums(whole, pairs), _sums(count, pairs))
-        lower = self.prior * self.after_pair(pair_count, w_count[order[pairs]], v_count[order[pairs]])
-        self.trie = NgramTrie([w, v, u])
+        whole = _sums(np.where(u == ANY, count, 0), pairs)
+        pair_count = np.where(whole > 0, whole, _sums(count, pairs))
+        lower = self.prior * self.after_pair(pair_count, w[pairs], v[pairs])
+        self.trie = NgramTrie([_word(w), _word(v), _word(u)])
         self.unseen, self.context = _quantised(np.log10(lower)), _quantised(-np.log10(pair_count + self.prior))
-        sizes = np.diff(np.r_[pairs, len(w)])
-        self.seen = _quantised(np.log10(count + np.repeat(lower, sizes)))
+        self.seen = _quantised(np.log10(count + np.repeat(lower, np.diff(np.r_[pairs, len(w)]))))
 
-    def after_pair(self, pair_count: np.ndarray, w_count: np.ndarray, v_count: np.ndarray) -> np.ndarray:
-        return (pair_count + self.pair_prior * (w_count + 1) / self.all) / (v_count + self.pair_prior)
+    def after_pair(self, pair_count: np.ndarray | int, w: np.ndarray, v: np.ndarray) -> np.ndarray:
+        """The probability of the word w after v."""
+        return (pair_count + self.pair_prior * (_count(w) + 1) / self.all) / (_count(v) + self.pair_prior)
 
-    def scores(self, w: np.ndarray, v: np.ndarray, u: np.ndarray, w_count: np.ndarray, v_count: np.ndarray) -> np.ndarray:
+    def scores(self, w: np.ndarray, v: np.ndarray, u: np.ndarray) -> np.ndarray:
         """What each trigram adds to the score of its text, in thousandths: the word's part, and the next word's denominator."""
-        last = self.trie.find(0, np.zeros(len(w), np.int64), w)
-        pair = self.trie.find(1, last, v)
-        gram = self.trie.find(2, pair, u)
-        new = np.log10(self.prior * self.after_pair(0, w_count, v_count))
-        get = lambda codes, at: codes[np.maximum(at, 0)] if len(codes) else np.zeros(len(at), np.uint16)
-        own = np.where(gram >= 0, get(self.seen, gram), np.where(pair >= 0, get(self.unseen, pair), _quantised(new))).astype(np.int64)
-        context = np.where(pair >= 0, get(self.context, pair), _quantised(-np.log10(self.prior))).astype(np.int64)
+        pair = self.trie.find(1, self.trie.find(0, np.zeros(len(w), np.int64), _word(w)), _word(v))
+        gram = self.trie.find(2, pair, _word(u))
+        new = pair < 0
+        own, context = np.empty(len(w), np.int64), np.full(len(w), _quantised(-np.log10(np.array(self.prior))), np.int64)
+        own[new] = _quantised(np.log10(self.prior * self.after_pair(0, w[new], v[new])))
+        own[~new], context[~new] = self.unseen[pair[~new]], self.context[pair[~new]]
+        own[gram >= 0] = self.seen[gram[gram >= 0]]
         shift = int(LEAST * STEPS)
-        return own + shift + np.where(w == END_NUMBER, 0, context + shift)
+        return own + shift + np.where(_word(w) == END_NUMBER, 0, context + shift)
 
 
 def score_texts(docs: DataFrame, learn: Column, pair_prior: float = 10_000.0, trigram_prior: float = 3.0, pair_tokens: int = SHARD_TOKENS // 4) -> DataFrame:
@@ -289,17 +312,19 @@ def score_texts(docs: DataFrame, learn: Column, pair_prior: float = 10_000.0, tr
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, learnt, parts, found in zip(*(batch[c].to_pylist() for c in ("chunk", "learn", "parts", "answers"))):
-                yield _rows(_trigram_rows(chunk, np.array(learnt, bool), *_words_of(parts, found, shards), n_texts, shards, pair_tokens))
+                yield _rows(_trigram_rows(chunk, np.array(learnt, bool), *_model_words(*_words_of(parts, found, shards), n_texts), shards, pair_tokens))
 
     def score(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(c, *map(_unpack, p)) for b in batches for c, p in zip(b["chunk"].to_pylist(), b["parts"].to_pylist())]
-        model = TrigramShard(*(np.concatenate([r[k] for r in rows]) for k in range(1, 7)), n_words, n_tokens, (pair_prior, trigram_prior))
-        for chunk, w, v, u, w_count, v_count, _, times, doc in rows:
-            sums = np.bincount(doc, np.repeat(model.scores(w, v, u, w_count, v_count), times)).astype(np.int64)
+        blocks = [(c, p) for b in batches for c, p in zip(b["chunk"].to_pylist(), b["parts"].to_pylist())]
+        grams = [(np.cumsum(_unpack(p[0])), *map(_unpack, p[1:4])) for _, p in blocks]
+        model = TrigramShard(*map(np.concatenate, zip(*grams)), n_words, n_tokens, (pair_prior, trigram_prior))
+        for (chunk, parts), (w, v, u, _) in zip(blocks, grams):
+            times, doc = map(_unpack, parts[4:])
+            sums = np.bincount(doc, np.repeat(model.scores(w, v, u), times)).astype(np.int64)
             place = np.unique(doc)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(place), chunk)), pa.array(place), pa.array(sums[place])], ["chunk", "place", "value"])
 
-    sums = known.select("chunk", "learn", "parts", "answers").mapInArrow(ask, BLOCK).groupBy("shard").applyInArrow(score, "chunk long, place long, value long")
+    sums = known.mapInArrow(ask, BLOCK).groupBy("shard").applyInArrow(score, "chunk long, place long, value long")
     texts = known.mapInArrow(facts, "chunk long, place long, doc_id long, learnt boolean, n_tokens long, n_known long, base_score double")
     total = sums.groupBy("chunk", "place").agg((F.sum("value") / STEPS - math.log10(n_texts + trigram_prior)).alias("score"))
     return texts.join(total, ["chunk", "place"]).select("doc_id", "learnt", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -43,9 +43,12 @@ class EliasFano:
         both = self.low[word] >> shift | self.low[word + 1] << np.uint64(1) << (np.uint64(63) - shift)
         return (both & np.uint64((1 << self.width) - 1)).astype(np.int64)
 
-    def values(self) -> np.ndarray:
+    def values_at(self, at: np.ndarray) -> np.ndarray:
         ones = np.flatnonzero(np.unpackbits(self.high, count=self.high_bits))
-        return (ones - np.arange(self.n)) << self.width | self.low_parts(np.arange(self.n))
+        return (ones[at] - at) << self.width | self.low_parts(at)
+
+    def values(self) -> np.ndarray:
+        return self.values_at(np.arange(self.n))
 
     @cached_property
     def _ends(self) -> np.ndarray:
@@ -60,13 +63,17 @@ class EliasFano:
         high = np.where(inside, high, 0)
         low, at, end = values & ((1 << self.width) - 1), self._ends[high], self._ends[high + 1]
         stop = np.where(inside, end, at)
-        end = stop
-        while (open_ := at < end).any():
-            middle = (at + end) >> 1
-            less = open_ & (self.low_parts(np.minimum(middle, self.n - 1)) < low)
-            at, end = np.where(less, middle + 1, at), np.where(open_ & ~less, middle, end)
-        found = (at < stop) & (self.low_parts(np.minimum(at, max(0, self.n - 1))) == low)
-        return np.where(found, at, -1)
+        end = stop.copy()
+        left = np.flatnonzero(at < end)
+        while len(left):
+            middle = (at[left] + end[left]) >> 1
+            less = self.low_parts(middle) < low[left]
+            at[left[less]], end[left[~less]] = middle[less] + 1, middle[~less]
+            left = left[at[left] < end[left]]
+        some = np.flatnonzero(at < stop)
+        found = np.full(len(at), -1)
+        found[some] = np.where(self.low_parts(at[some]) == low[some], at[some], -1)
+        return found
 
 
 class NgramTrie:
@@ -78,7 +85,7 @@ class NgramTrie:
 
     def __init__(self, grams: list[np.ndarray]):
         """``grams`` holds the first, second, ... word of sorted, distinct sequences."""
-        self.words, self.starts = [], []
+        self.words, self.starts, self._open = [], [], {}
         n = len(grams[0])
         new, parent = np.zeros(n, bool), np.zeros(n, np.int64)
         for column in grams:
@@ -91,11 +98,20 @@ class NgramTrie:
             self.starts.append(EliasFano(starts))
             parent = np.cumsum(new) - 1
 
+    def _ranges(self, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the words after each parent begin, and the number they are stored on top of."""
+        if level not in self._open:
+            starts = self.starts[level].values()
+            self._open[level] = starts, np.where(starts > 0, self.words[level].values_at(np.maximum(starts, 1) - 1), 0)
+        return self._open[level]
+
     def find(self, level: int, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node of each word among those that follow its parent, a node of the level before; -1 if there is none."""
-        starts, values = self.starts[level].values(), self.words[level].values()
-        known = (parents >= 0) & (parents < len(starts) - 1)
-        start = starts[np.where(known, parents, 0)]
-        base = np.where(start > 0, values[start - 1], 0) if len(values) else start
-        at = self.words[level].find(base + words + 1) if len(values) else np.full(len(words), -1)
-        return np.where(known & (at >= start) & (at < starts[np.where(known, parents + 1, 0)]), at, -1)
+        out = np.full(len(words), -1)
+        asked = np.flatnonzero(parents >= 0)
+        if self.words[level].n and len(asked):
+            starts, base = self._ranges(level)
+            parents = parents[asked]
+            at = self.words[level].find(base[parents] + words[asked] + 1)
+            out[asked] = np.where((at >= starts[parents]) & (at < starts[parents + 1]), at, -1)
+        return out
