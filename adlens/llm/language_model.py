@@ -30,7 +30,7 @@ from adlens.llm.ngram_trie import NgramTrie
 from adlens.llm.shared import stored
 
 # Tokens of a chunk, which can be more if one text alone has more, and tokens for which a shard is planned.
-CHUNK_TOKENS, SHARD_TOKENS = 1_500_000, 2_000_000
+CHUNK_TOKENS, SHARD_TOKENS = 2_000_000, 2_000_000
 # Stands for the end of a text, which no word can equal.
 END = b"\n"
 END_DIGEST = np.uint64(xxhash.xxh64_intdigest(END)).view(np.int64)
@@ -99,9 +99,10 @@ class _Numbers(dict):
 
 
 def text_chunks(docs: DataFrame) -> DataFrame:
-    """(chunk, doc_id, learn, n_tokens, parts) of (doc_id, text, learn), with the documents of a chunk in arrays.
+    """(chunk, doc_id, learn, n_tokens, parts, digests) of (doc_id, text, learn), with the documents of a chunk in arrays.
 
-    ``parts`` holds the tokens of each document, all tokens as numbers of the chunk's distinct words, and the words' digests.
+    ``digests`` are those of the chunk's distinct words, ascending; ``parts`` holds the number of tokens of each
+    document, and for each token the place of its word in ``digests``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,11 +110,13 @@ def text_chunks(docs: DataFrame) -> DataFrame:
         ids, learn, sizes, tokens, numbers = [], [], [], [], _Numbers()
 
         def chunk() -> pa.RecordBatch:
-            digests = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers)).view(np.int64)
-            packed = _pack(np.array(sizes), np.concatenate(tokens), digests)
-            names = ["chunk", "doc_id", "learn", "n_tokens", "parts"]
-            row = [[part << 32 | n], [ids], [learn], [sum(sizes)], [packed]]
-            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.int64(), pa.list_(pa.binary())]
+            digests = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+            order = np.argsort(digests)
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            names = ["chunk", "doc_id", "learn", "n_tokens", "parts", "digests"]
+            row = [[part << 32 | n], [ids], [learn], [sum(sizes)], [_pack(sizes, place[np.concatenate(tokens)])], [digests[order].tobytes()]]
+            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.int64(), pa.list_(pa.binary()), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(row, kinds)], names)
 
         held = 0
@@ -132,11 +135,7 @@ def text_chunks(docs: DataFrame) -> DataFrame:
         if ids:
             yield chunk()
 
-    return docs.mapInArrow(run, "chunk long, doc_id array<long>, learn array<boolean>, n_tokens long, parts array<binary>")
-
-
-def _word_shard(digests: np.ndarray, shards: int) -> np.ndarray:
-    return (digests.view(np.uint64) % np.uint64(shards)).astype(np.int64)
+    return docs.mapInArrow(run, "chunk long, doc_id array<long>, learn array<boolean>, n_tokens long, parts array<binary>, digests binary")
 
 
 def word_counts(chunks: DataFrame, shards: int) -> DataFrame:
@@ -144,12 +143,12 @@ def word_counts(chunks: DataFrame, shards: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, learn, parts in zip(*(batch[c].to_pylist() for c in ("chunk", "learn", "parts"))):
-                sizes, tokens, digests = map(_unpack, parts)
+            for chunk, learn, parts, digests in zip(*(batch[c].to_pylist() for c in ("chunk", "learn", "parts", "digests"))):
+                sizes, tokens, digests = *map(_unpack, parts), np.frombuffer(digests, np.uint64)
                 counts = np.bincount(tokens[np.repeat(np.array(learn, bool), sizes)], minlength=len(digests))
-                shard = _word_shard(digests, shards)
-                order = np.argsort(shard, kind="stable")
-                yield _rows(_by_shard(chunk, shard[order], digests[order], counts[order]))
+                # Shards are ranges of digests, so that their answers follow each other in the order of the words.
+                shard = ((digests >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+                yield _rows(_by_shard(chunk, shard, digests.view(np.int64), counts))
 
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, rows = key[0].as_py(), [(c, *map(_unpack, p)) for b in batches for c, p in zip(b["chunk"].to_pylist(), b["parts"].to_pylist())]
@@ -161,21 +160,16 @@ def word_counts(chunks: DataFrame, shards: int) -> DataFrame:
         for chunk, digests, _ in rows:
             mine = own[at : at + len(digests)]
             at += len(digests)
-            yield _rows([(shard, chunk, _pack(place[mine] * shards + shard + FIRST_WORD, counts[mine]))])
+            numbers = np.where(digests == END_DIGEST, END_NUMBER, place[mine] * shards + shard + FIRST_WORD)
+            yield _rows([(shard, chunk, _pack(numbers, counts[mine]))])
         yield _rows([(shard, None, _pack(np.array([counts.sum(), (counts > 0).sum()])))])
 
-    return chunks.select("chunk", "learn", "parts").mapInArrow(ask, BLOCK).groupBy("shard").applyInArrow(answer, BLOCK)
+    return chunks.select("chunk", "learn", "parts", "digests").mapInArrow(ask, BLOCK).groupBy("shard").applyInArrow(answer, BLOCK)
 
 
-def _words_of(parts: list[bytes], answers: list[dict], shards: int) -> tuple[np.ndarray, ...]:
+def _words_of(parts: list[bytes], answers: list[dict]) -> tuple[np.ndarray, ...]:
     """(sizes, tokens, numbers, counts) of a chunk, the last two for each of its distinct words."""
-    sizes, tokens, digests = map(_unpack, parts)
-    order = np.argsort(_word_shard(digests, shards), kind="stable")
-    numbers, counts = np.empty(len(digests), np.int64), np.empty(len(digests), np.int64)
-    for into, k in ((numbers, 0), (counts, 1)):
-        into[order] = np.concatenate([_unpack(a["parts"][k]) for a in answers])
-    numbers[digests == END_DIGEST] = END_NUMBER
-    return sizes, tokens, numbers, counts
+    return *map(_unpack, parts), *(np.concatenate([_unpack(a["parts"][k]) for a in answers]) for k in range(2))
 
 
 def _model_words(sizes: np.ndarray, tokens: np.ndarray, numbers: np.ndarray, counts: np.ndarray, n_texts: int) -> tuple[np.ndarray, ...]:
@@ -208,13 +202,13 @@ def _trigram_rows(chunk: int, learn: np.ndarray, sizes: np.ndarray, tokens: np.n
     gram, grams = pd.factorize(pair << 32 | first)
     w, v, u = (numbers[x] for x in (pairs[grams >> 32] & (2**32 - 1), pairs[grams >> 32] >> 32, grams & (2**32 - 1)))
     shard = _trigram_shard(u, v, w, _parts(v, w, pair_tokens), shards)
-    order = np.lexsort((w, shard))
+    order = np.lexsort((v, w, shard))
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     place = place[gram]
     learnt, times = (np.bincount(x, minlength=len(order)) for x in (place[np.repeat(learn, sizes)], place))
     doc = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(place)]
-    w, v, u, shard, doc_ends = w[order], v[order], u[order], shard[order], np.cumsum(times)
+    w, v, u, shard, doc_ends = w[order], v[order], _word(u[order]), shard[order], np.cumsum(times)
     edges = np.flatnonzero(np.r_[True, np.diff(shard) != 0, True])
     rows = []
     for a, b in zip(edges, edges[1:]):
@@ -294,12 +288,12 @@ def score_texts(docs: DataFrame, learn: Column, pair_prior: float = 10_000.0, tr
     n_tokens, n_words = map(int, totals)
     n_texts = chunks.agg(F.sum(F.size(F.filter("learn", lambda x: x)))).first()[0] or 0
     by_chunk = answers.filter("chunk is not null").groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("shard", "parts"))).alias("answers"))
-    known = chunks.join(by_chunk, "chunk")
+    known = chunks.drop("n_tokens", "digests").join(by_chunk, "chunk")
 
     def facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, ids, learnt, parts, found in zip(*(batch[c].to_pylist() for c in ("chunk", "doc_id", "learn", "parts", "answers"))):
-                sizes, tokens, _, counts = _words_of(parts, found, shards)
+                sizes, tokens, _, counts = _words_of(parts, found)
                 starts = np.cumsum(sizes) - sizes
                 seen = np.add.reduceat((counts > 0).astype(np.int64)[tokens], starts)
                 base = np.add.reduceat(np.log10((counts + 1) / (n_tokens + n_words + 1))[tokens], starts)
@@ -312,7 +306,7 @@ def score_texts(docs: DataFrame, learn: Column, pair_prior: float = 10_000.0, tr
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, learnt, parts, found in zip(*(batch[c].to_pylist() for c in ("chunk", "learn", "parts", "answers"))):
-                yield _rows(_trigram_rows(chunk, np.array(learnt, bool), *_model_words(*_words_of(parts, found, shards), n_texts), shards, pair_tokens))
+                yield _rows(_trigram_rows(chunk, np.array(learnt, bool), *_model_words(*_words_of(parts, found), n_texts), shards, pair_tokens))
 
     def score(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = [(c, p) for b in batches for c, p in zip(b["chunk"].to_pylist(), b["parts"].to_pylist())]
