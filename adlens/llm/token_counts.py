@@ -11,13 +11,15 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.shared import slices
+from adlens.llm.shared import arrow_slices
 from adlens.llm.tokens import TokenEncoder
 
+NAMES = ("doc_id", "section", "start", "end", "n_tokens", "doc_tokens")
+KINDS = (pa.int64(), pa.string(), *4 * (pa.int64(),))
 # Which byte of a token decides where a token that crosses a boundary belongs.
 RULES = ("first", "middle", "last")
 
@@ -53,17 +55,17 @@ def section_tokens(docs: DataFrame, tokenizer_dir: str | None = None, rule: str
     ``rule`` byte; with disjoint sections no token counts twice.  Tokens outside
     every section appear in one row per document with a NULL section, if any.
     Overlapping sections count a shared token each.  Empty and NULL texts have zero tokens;
-    ends beyond the text are cut to it; a document with NULL ``sections`` has only the NULL row.
+    ends beyond the text are cut to it and NULL ones count as 0; a document with NULL ``sections`` has only the NULL row.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], vocabulary)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenEncoder(path)
-        for batch in slices(batches):
+        for batch in arrow_slices(batches):
             out = []
-            for doc, text, spans in zip(batch["doc_id"], batch["text"], batch["sections"]):
+            for doc, text, spans in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "sections"))):
                 text = text or ""
                 raw = text.encode()
                 widths = encoder.widths[np.frombuffer(encoder.encode(text), encoder.dtype)]
@@ -71,14 +73,16 @@ def section_tokens(docs: DataFrame, tokenizer_dir: str | None = None, rule: str
                 at = {"first": ends - widths, "middle": ends - widths + (widths - 1) // 2, "last": ends - 1}[rule]
                 offsets, free = _byte_offsets(text, raw), np.ones(len(at), bool)
                 for span in spans if spans is not None else ():
+                    span = span or dict.fromkeys(("section", "start", "end"))
                     low, high = (min(max(span[k] or 0, 0), len(text)) for k in ("start", "end"))
-                    a, b = np.searchsorted(at, (low, high) if offsets is None else offsets[[low, high]])
+                    a, b = map(int, np.searchsorted(at, (low, high) if offsets is None else offsets[[low, high]]))
                     free[a:b] = False
                     out.append((doc, span["section"], span["start"], span["end"], max(b - a, 0), len(at)))
                 if free.any() or spans is None:
                     out.append((doc, None, None, None, int(free.sum()), len(at)))
-            yield pd.DataFrame(out, columns=["doc_id", "section", "start", "end", "n_tokens", "doc_tokens"]).astype({"start": "Int64", "end": "Int64"})
+            columns = zip(*out) if out else [()] * len(NAMES)
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, KINDS)], NAMES)
 
-    return docs.select(F.col("doc_id").cast("long"), "text", "sections").mapInPandas(
+    return docs.select(F.col("doc_id").cast("long"), "text", "sections").mapInArrow(
         run, "doc_id long, section string, start long, end long, n_tokens long, doc_tokens long"
     )
