@@ -6,6 +6,7 @@ import base64
 import json
 import os
 import re
+from array import array
 
 import numpy as np
 import tiktoken
@@ -54,12 +55,13 @@ class TokenEncoder:
         self.encoding = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.added)
         ids = ranks | {token.encode(): i for token, i in self.added.items()}
         self.dtype = np.dtype("<u2" if max(ids.values()) < 2**16 else "<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.widths = np.zeros(max(ids.values()) + 1, np.int64)
         self.widths[list(ids.values())] = [len(token) for token in ids]
         self.after_space = _Pieces(self, " ", keep)
 
     def direct(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), self.dtype).tobytes()
+        return array(self.code, self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as consecutive little-endian numbers of ``dtype``; NULL counts as empty."""

@@ -49,26 +49,21 @@ def test_packing_of_many_sources_keeps_the_weights(spark):
     assert sum(p.length for p in pieces if p.source != "web" and p.sequence_id < last_web) < 256
 
 
-def slot_owners(pieces, window, slot):
-    """The source of each slot of the packed stream that one source fills."""
-    sources = defaultdict(set)
-    for p in pieces:
-        at = p.sequence_id * window + p.offset
-        for k in range(at // slot, (at + p.length - 1) // slot + 1):
-            sources[k].add(p.source)
-    return [next(iter(sources[k])) if len(sources[k]) == 1 else None for k in range(len(sources))]
+def token_sources(pieces, window):
+    """The source of every token of the packed stream."""
+    ordered = sorted(pieces, key=lambda p: (p.sequence_id, p.offset))
+    return np.repeat([p.source for p in ordered], [p.length for p in ordered])
 
 
 def test_packing_keeps_the_target_shares(spark):
     totals = {"a": 64_000, "b": 32_000, "c": 3_217}
     rows = [(i, " a" * (n // 16 - 1), source) for source, n in totals.items() for i in range(16)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    owner = slot_owners(packing.pack_documents(docs, TOKENIZERS, {"a": 1, "b": 1, "c": 0.1}, window=256, slot=64).collect(), 256, 64)
-    slots = sum(n // 16 * 16 // 64 for n in totals.values())
-    assert Counter(owner[:slots]) == {source: n // 16 * 16 // 64 for source, n in totals.items()}
-    for end in range(1, 60_000 // 64):
+    owner = token_sources(packing.pack_documents(docs, TOKENIZERS, {"a": 1, "b": 1, "c": 0.1}, window=256, slot=64).collect(), 256)
+    assert Counter(owner) == {source: n // 16 * 16 for source, n in totals.items()}
+    for end in range(64, 60_000, 64):
         counts = Counter(owner[:end])
-        assert abs(counts["a"] - counts["b"]) <= 2 and abs(counts["a"] - 10 * counts["c"]) <= 20
+        assert abs(counts["a"] - counts["b"]) <= 2 * 64 and abs(counts["a"] - 10 * counts["c"]) <= 12 * 64
 
 
 def test_packing_keeps_the_share_of_each_of_many_sources(spark):
@@ -76,14 +71,25 @@ def test_packing_keeps_the_share_of_each_of_many_sources(spark):
     rows = [(i, " a" * 255, f"site {i:03}") for i in range(300)] + [(300 + i, " a" * 255, "web") for i in range(100)]
     pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), TOKENIZERS, window=256, slot=32).collect()
     check_packing(rows, pieces, 256)
-    owner = slot_owners(pieces, 256, 32)
-    assert len(owner) == 3200 and set(owner) == {source for *_, source in rows}
+    owner = token_sources(pieces, 256)
+    assert len(owner) == 3200 * 32 and set(owner) == {source for *_, source in rows}
     totals, seen = Counter(owner), Counter()
-    for end, source in enumerate(owner, 1):
-        seen[source] += 1
-        if end % 400 == 0:
-            # A round deals out one slot on average, but its slots go together.
-            assert all(abs(seen[s] - n * end / 3200) <= 1 for s, n in totals.items())
+    for end in range(0, len(owner), 400 * 32):
+        seen.update(owner[end : end + 400 * 32])
+        # A round deals out one slot on average, but its slots go together.
+        assert all(abs(seen[s] - n * (end + 400 * 32) / len(owner)) <= 40 for s, n in totals.items() if s != "web")
+
+
+def test_packing_mixes_sources_smaller_than_a_slot(spark):
+    # 10,000 sources of 100 tokens each, stored before one that has as many tokens as all of them.
+    small = spark.range(10_000).selectExpr("id as doc_id", "repeat(' a', 99) as text", "concat('site ', id) as source")
+    large = spark.range(1000).selectExpr("id + 10000 as doc_id", "repeat(' a', 999) as text", "'web' as source")
+    for weights in (None, {"web": 1.0, "site 5": 1e-9}):
+        packed = packing.pack_documents(small.unionByName(large), TOKENIZERS, weights).select("source", "length", "sequence_id", "offset")
+        is_web = token_sources(packed.collect(), 2048) == "web"
+        assert len(is_web) == 2_000_000 and is_web.sum() == 1_000_000
+        shares = is_web.reshape(20, -1).mean(axis=1)
+        assert abs(shares - 0.5).max() < 0.03 if weights is None else shares[:10].min() > 0.99
 
 
 def test_shards_are_even_and_complete(spark):
