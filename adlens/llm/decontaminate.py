@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlens.llm.shared import sized, stored, without_ids
+from adlens.llm.shared import sized, stored
 
 # ASCII characters other than digits and letters end a word; characters outside ASCII belong to it.
 SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
@@ -129,5 +129,7 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 13, min
 
 
 def keep_uncontaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that are not contaminated."""
-    return without_ids(docs, contamination(docs, items).filter("contaminated").select("doc_id"))
+    """The documents that are not contaminated, each row judged by its own text whatever its id."""
+    key = F.xxhash64("text")
+    found = contamination(docs.select(key.alias("doc_id"), "text").distinct(), items)
+    return docs.join(sized(stored(found.filter("contaminated").select(F.col("doc_id").alias("text_key")))), key == F.col("text_key"), "left_anti")
