@@ -256,6 +256,18 @@ def attach_tier_semi(
     )
 
 
+def _join_viewer_days(facts: DataFrame, per_viewer_day: DataFrame, how: str) -> DataFrame:
+    """Join an aggregate by viewer and day, with both in one key.
+
+    An aggregate by the join's own columns is not shuffled again for the join, and then a hot viewer-day
+    of the facts cannot be split among tasks.  With the pair as one key it is.
+    """
+    keys = ("viewer_id", "event_date")
+    pair = F.struct(*keys)
+    right = per_viewer_day.select(pair.alias("_viewer_day"), *(c for c in per_viewer_day.columns if c not in keys))
+    return facts.withColumn("_viewer_day", pair).join(right, "_viewer_day", how).drop("_viewer_day")
+
+
 def attach_tier_copies(
     classified: DataFrame,
     entitlements: DataFrame,
@@ -277,7 +289,7 @@ def attach_tier_copies(
         .groupBy("viewer_id", F.col("report_date").alias("event_date"))
         .agg(F.count(F.lit(1)).alias(weight))
     )
-    return classified.join(counts, ["viewer_id", "event_date"], "inner").withColumn(
+    return _join_viewer_days(classified, counts, "inner").withColumn(
         "entitlement", F.lit(tier)
     )
 
@@ -297,7 +309,7 @@ def attach_all_tiers(
         .groupBy("viewer_id", F.col("report_date").alias("event_date"))
         .agg(F.collect_set(F.struct(F.col("entitlement").alias("tier"))).alias("_tiers"))
     )
-    joined = classified.join(tiers, ["viewer_id", "event_date"], "left")
+    joined = _join_viewer_days(classified, tiers, "left")
     return joined.withColumn("_tier", F.explode_outer("_tiers")).select(
         *[c for c in classified.columns], F.col("_tier.tier").alias("entitlement")
     )

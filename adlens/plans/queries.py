@@ -13,8 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import ensure_checkpoint_dir
 from ..sources.readers import Sources, read_as_stored, read_source
-from . import audience, diagnostics, estimates, jobs, reports, rule_tables, runs
+from . import audience, churn, diagnostics, estimates, jobs, reports, rule_tables, runs, title_matches
 
 
 def _src(spark: SparkSession, data_dir: str) -> Sources:
@@ -482,3 +483,40 @@ def build_title_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title once, with a stable identifier, its usual spelling and slot lengths."""
     src = _src(spark, data_dir)
     return audience.build_title_catalog(src.playback, src.title_durations, src.originals)
+
+
+def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most plays running at once per New York day and device class, to size ad delivery."""
+    return audience.peak_concurrent_plays(_src(spark, data_dir).playback)
+
+
+def tier_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken periods of each viewer in a tier, with the plays that began in them."""
+    src = _src(spark, data_dir)
+    return audience.tier_periods(src.playback, src.entitlements)
+
+
+def tier_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long viewers stay Premium, by the ad load of their first week."""
+    src = _src(spark, data_dir)
+    return audience.tier_survival(src.playback, src.entitlements)
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers that any two originals share, estimated from summaries that are stored once."""
+    src = _src(spark, data_dir)
+    summaries = audience.title_audiences(src.playback, src.entitlements, src.originals.select("program"))
+    ensure_checkpoint_dir(spark)
+    return audience.audience_overlap(summaries.checkpoint())
+
+
+def score_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each Premium viewer is to change tier in the coming week."""
+    src = _src(spark, data_dir)
+    return churn.score_tier_changes(src.playback, src.entitlements)
+
+
+def suggest_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup titles that played titles without a slot length probably mean."""
+    src = _src(spark, data_dir)
+    return title_matches.suggest_title_matches(src.playback, src.title_durations)

@@ -5,10 +5,11 @@ the enriched rows once."""
 
 from __future__ import annotations
 
-import pytest
-
 import inspect
 
+import pytest
+from pyspark.sql import functions as F
+
 from adlens.operators import enrich
 from adlens.plans import jobs
 from adlens.plans import queries
@@ -85,3 +86,27 @@ def test_no_report_gathers_rows_in_one_task(spark):
             if "Exchange SinglePartition" in line:
                 assert "Aggregate(keys=[]" in above, (name, above)
 
+
+
+@pytest.mark.parametrize("attach", [enrich.attach_tier_copies, enrich.attach_all_tiers, enrich.attach_tier_semi])
+def test_a_hot_viewer_day_is_split_among_tasks(spark, attach):
+    """Nine rows in ten belong to one viewer and day; no task of the tier join may get most of them."""
+    plays = spark.range(0, 400_000, 1, 8).selectExpr(
+        "if(id % 10 = 0, concat('viewer ', id), 'shared') as viewer_id", "date_add('2025-04-01', cast(if(id % 10 = 0, id % 7, 0) as int)) as event_date", "sha2(string(id), 256) as title"
+    )
+    snapshots = plays.select("viewer_id", F.col("event_date").alias("report_date"), F.lit("Premium").alias("entitlement")).distinct()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = attach(plays, snapshots, "2025-04-01", "2025-04-07")
+        rows = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*").alias("count"), F.max("title")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert sum(r["count"] for r in rows) == 400_000
+    assert max(r["count"] for r in rows) < 100_000
