@@ -316,9 +316,18 @@ def score_texts(docs: DataFrame, learn: Column, pair_prior: float = 10_000.0, tr
             times, doc = map(_unpack, parts[4:])
             sums = np.bincount(doc, np.repeat(model.scores(w, v, u), times)).astype(np.int64)
             place = np.unique(doc)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(place), chunk)), pa.array(place), pa.array(sums[place])], ["chunk", "place", "value"])
-
-    sums = known.mapInArrow(ask, BLOCK).groupBy("shard").applyInArrow(score, "chunk long, place long, value long")
+            yield _rows([(key[0].as_py(), chunk, _pack(np.diff(place, prepend=0), sums[place]))])
+
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(0, np.int64)
+        for parts in (p for b in batches for p in b["parts"].to_pylist()):
+            place, value = np.cumsum(_unpack(parts[0])), _unpack(parts[1])
+            sums = np.append(sums, np.zeros(max(0, place.max(initial=-1) + 1 - len(sums)), np.int64))
+            sums[place] += value
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(sums), key[0].as_py())), pa.array(np.arange(len(sums))), pa.array(sums)], ["chunk", "place", "value"])
+
+    parts_of_scores = known.mapInArrow(ask, BLOCK).groupBy("shard").applyInArrow(score, BLOCK)
+    sums = parts_of_scores.groupBy("chunk").applyInArrow(add, "chunk long, place long, value long")
     texts = known.mapInArrow(facts, "chunk long, place long, doc_id long, learnt boolean, n_tokens long, n_known long, base_score double")
-    total = sums.groupBy("chunk", "place").agg((F.sum("value") / STEPS - math.log10(n_texts + trigram_prior)).alias("score"))
+    total = sums.select("chunk", "place", (F.col("value") / STEPS - math.log10(n_texts + trigram_prior)).alias("score"))
     return texts.join(total, ["chunk", "place"]).select("doc_id", "learnt", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
