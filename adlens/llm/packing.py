@@ -13,7 +13,6 @@ lengths of the ranges before give each piece its place, for any number of source
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np

@@ -49,7 +49,7 @@ def test_packing_of_many_sources_keeps_the_weights(spark):
     assert sum(p.length for p in pieces if p.source != "web" and p.sequence_id < last_web) < 256
 
 
-def token_sources(pieces, window):
+def token_sources(pieces):
     """The source of every token of the packed stream."""
     ordered = sorted(pieces, key=lambda p: (p.sequence_id, p.offset))
     return np.repeat([p.source for p in ordered], [p.length for p in ordered])
@@ -59,7 +59,7 @@ def test_packing_keeps_the_target_shares(spark):
     totals = {"a": 64_000, "b": 32_000, "c": 3_217}
     rows = [(i, " a" * (n // 16 - 1), source) for source, n in totals.items() for i in range(16)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    owner = token_sources(packing.pack_documents(docs, TOKENIZERS, {"a": 1, "b": 1, "c": 0.1}, window=256, slot=64).collect(), 256)
+    owner = token_sources(packing.pack_documents(docs, TOKENIZERS, {"a": 1, "b": 1, "c": 0.1}, window=256, slot=64).collect())
     assert Counter(owner) == {source: n // 16 * 16 for source, n in totals.items()}
     for end in range(64, 60_000, 64):
         counts = Counter(owner[:end])
@@ -71,7 +71,7 @@ def test_packing_keeps_the_share_of_each_of_many_sources(spark):
     rows = [(i, " a" * 255, f"site {i:03}") for i in range(300)] + [(300 + i, " a" * 255, "web") for i in range(100)]
     pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), TOKENIZERS, window=256, slot=32).collect()
     check_packing(rows, pieces, 256)
-    owner = token_sources(pieces, 256)
+    owner = token_sources(pieces)
     assert len(owner) == 3200 * 32 and set(owner) == {source for *_, source in rows}
     totals, seen = Counter(owner), Counter()
     for end in range(0, len(owner), 400 * 32):
@@ -86,7 +86,7 @@ def test_packing_mixes_sources_smaller_than_a_slot(spark):
     large = spark.range(1000).selectExpr("id + 10000 as doc_id", "repeat(' a', 999) as text", "'web' as source")
     for weights in (None, {"web": 1.0, "site 5": 1e-9}):
         packed = packing.pack_documents(small.unionByName(large), TOKENIZERS, weights).select("source", "length", "sequence_id", "offset")
-        is_web = token_sources(packed.collect(), 2048) == "web"
+        is_web = token_sources(packed.collect()) == "web"
         assert len(is_web) == 2_000_000 and is_web.sum() == 1_000_000
         shares = is_web.reshape(20, -1).mean(axis=1)
         assert abs(shares - 0.5).max() < 0.03 if weights is None else shares[:10].min() > 0.99
