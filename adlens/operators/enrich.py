@@ -256,7 +256,7 @@ def attach_tier_semi(
     )
 
 
-def _join_viewer_days(facts: DataFrame, per_viewer_day: DataFrame, how: str) -> DataFrame:
+def join_viewer_days(facts: DataFrame, per_viewer_day: DataFrame, how: str) -> DataFrame:
     """Join an aggregate by viewer and day, with both in one key.
 
     An aggregate by the join's own columns is not shuffled again for the join, and then a hot viewer-day
@@ -289,7 +289,7 @@ def attach_tier_copies(
         .groupBy("viewer_id", F.col("report_date").alias("event_date"))
         .agg(F.count(F.lit(1)).alias(weight))
     )
-    return _join_viewer_days(classified, counts, "inner").withColumn(
+    return join_viewer_days(classified, counts, "inner").withColumn(
         "entitlement", F.lit(tier)
     )
 
@@ -309,7 +309,7 @@ def attach_all_tiers(
         .groupBy("viewer_id", F.col("report_date").alias("event_date"))
         .agg(F.collect_set(F.struct(F.col("entitlement").alias("tier"))).alias("_tiers"))
     )
-    joined = _join_viewer_days(classified, tiers, "left")
+    joined = join_viewer_days(classified, tiers, "left")
     return joined.withColumn("_tier", F.explode_outer("_tiers")).select(
         *[c for c in classified.columns], F.col("_tier.tier").alias("entitlement")
     )

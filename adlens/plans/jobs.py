@@ -384,6 +384,27 @@ def correct_title_durations(
     return M.update_where(lookup, F.col("set_duration") == wrong, {"set_duration": F.lit(right)})
 
 
+def repair_dashboard(dashboard: DataFrame, src: Sources, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The dashboard with doubled rows dropped, missing days filled, labels unified and rows of equal keys merged.
+
+    Stored days keep their figures.  Days between the first and the last stored one that have no row are
+    recomputed with hours that count ads.  A second repair changes nothing.
+    """
+    rows = dashboard.select(*schemas.DASHBOARD_COLUMNS).distinct()
+    first, last = dashboard.agg(F.min("event_date"), F.max("event_date")).first()
+    if first is not None:
+        rows = backfill_missing_days(rows, src, first, last, as_of, "with_ads")
+    rows = correct_title_durations(rows).withColumns(
+        {
+            "week": C.report_week("event_date"),
+            "content_type": C.canonical_content_type("content_type"),
+            "first_genre": C.trim_whitespace("first_genre"),
+        }
+    )
+    merged = rows.groupBy(*schemas.DASHBOARD_KEYS).agg(*[F.sum(c).alias(c) for c in schemas.MEASURES])
+    return merged.withColumn("hours_watched", F.round("hours_watched", 2)).select(*schemas.DASHBOARD_COLUMNS)
+
+
 def migrate_duration_bands(dashboard: DataFrame) -> DataFrame:
     """Turn numeric ``set_duration`` into its text band, moved to the last column.
 

@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import ensure_checkpoint_dir
+from ..sources import tables
 from ..sources.readers import Sources, read_as_stored, read_source
-from . import audience, churn, diagnostics, estimates, jobs, reports, rule_tables, runs, title_matches
+from . import audience, churn, diagnostics, estimates, jobs, reports, rule_tables, runs, title_matches, trends
 
 
 def _src(spark: SparkSession, data_dir: str) -> Sources:
@@ -138,6 +139,13 @@ def migrate_duration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.migrate_duration_bands(read_source(spark, data_dir, "dashboard_daily"))
 
 
+def repair_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored dashboard and then, in its place, the repaired one."""
+    src = _src(spark, data_dir)
+    tables.publish_table(src.dashboard_daily, "ad_load_repaired", ["event_date"])
+    return runs.run_repair_dashboard(spark, "ad_load_repaired", src)
+
+
 def per_hour_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored dashboard row with per-hour rates."""
     return jobs.per_hour_rates(read_source(spark, data_dir, "dashboard_daily"))
@@ -520,3 +528,25 @@ def suggest_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup titles that played titles without a slot length probably mean."""
     src = _src(spark, data_dir)
     return title_matches.suggest_title_matches(src.playback, src.title_durations)
+
+
+def titles_watched_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of titles that many Premium viewers have in common."""
+    src = _src(spark, data_dir)
+    return audience.titles_watched_together(src.playback, src.entitlements)
+
+
+def explain_ad_load_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the viewing mix and the ad load within it did to each week's ad load."""
+    return trends.explain_ad_load_change(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def ad_load_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which the ad load of a device class and content type kept one level."""
+    return trends.ad_load_changepoints(jobs.build_enriched(_src(spark, data_dir)))
+
+
+def estimate_incomplete_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final ad load of the days before 2025-05-20 16:00 UTC, estimated from what was known then."""
+    src = _src(spark, data_dir)
+    return trends.estimate_incomplete_days(src.playback, src.entitlements)

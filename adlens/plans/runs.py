@@ -158,6 +158,11 @@ def run_relabel_content_types(spark: SparkSession, table: str) -> DataFrame:
     return run_rewrite(spark, table, jobs.relabel_content_types)
 
 
+def run_repair_dashboard(spark: SparkSession, table: str, src: Sources, as_of=jobs.DEFAULT_AS_OF) -> DataFrame:
+    """Publish the repaired dashboard in place of its current version, which stays readable until then."""
+    return run_rewrite(spark, table, lambda current: jobs.repair_dashboard(current, src, as_of))
+
+
 def run_correct_title_durations(spark: SparkSession, table: str) -> DataFrame:
     return run_rewrite(spark, table, jobs.correct_title_durations, ())
 

@@ -16,6 +16,8 @@ restart neither loses nor repeats records:
   rows already stored for the same days; each batch is written under its
   own ``batch_id`` partition with dynamic overwrite, so a replayed batch
   replaces its own output instead of adding to it;
+* ``start_session_stream`` stores viewing sessions and, per micro-batch, only
+  those that its plays open, extend or join, however old they are;
 * ``start_late_day_refresh_stream`` records arriving playback the same way
   and recomputes every touched day of the dashboard from all playback
   received for it (replace mode).
@@ -23,6 +25,8 @@ restart neither loses nor repeats records:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +35,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import enrich as E
 from ..operators import rollup as R
-from ..plans import jobs
+from ..plans import audience, jobs
+from ..plans.reports import premium_plays
 from ..sources import schemas, tables
 from ..sources.readers import Sources
 
@@ -303,3 +308,83 @@ def start_late_day_refresh_stream(
 
     return _start(feed.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint), trigger_once)
 
+
+# ------------------------------------------------------------ viewing sessions
+
+PLAYS = T.StructType(
+    [schemas.PLAYBACK[c] for c in ("playback_id", "viewer_id", "event_date", "session_start", "views_started", "ads_viewed", "seconds_with_ads", "seconds_no_ads")]
+    + [T.StructField("ad_seconds", T.LongType())]
+)
+# A version of the session that began at ``start``; ``joined`` says that an earlier one has taken it in.
+SESSION_VERSIONS = T.StructType(
+    [T.StructField("viewer_id", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]
+    + [T.StructField(c, T.DoubleType() if c == "ad_units" else T.LongType()) for c in audience.SESSION_SUMS]
+    + [T.StructField("joined", T.BooleanType()), T.StructField("start_day", T.DateType())]
+)
+
+
+def _latest_sessions(versions: DataFrame) -> DataFrame:
+    values = [f.name for f in SESSION_VERSIONS if f.name not in ("viewer_id", "start")]
+    latest = versions.groupBy("viewer_id", "start").agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select("viewer_id", "start", "latest.*").where("not joined")
+
+
+def merge_session_batch(batch: DataFrame, batch_id: int, entitlements: DataFrame, plays_folder: str, sessions_folder: str, gap: dt.timedelta) -> None:
+    """Store the sessions that the batch's new Premium plays open, extend or join.
+
+    Only stored sessions within ``gap`` of the batch's plays are read.  A later version of a session never
+    ends earlier, so whoever reads an old version by its times reads the later ones too.
+    """
+    spark = batch.sparkSession
+    plays = premium_plays(batch, entitlements, "viewer_id", "event_date", "session_start").select(*PLAYS.names)
+    merge_new_records(plays, batch_id, plays_folder, PLAYS, ["playback_id"], "event_date")
+    stored = _stored(spark, plays_folder, PLAYS)
+    if stored is None:
+        return
+    new = audience.play_slots(stored.where(F.col("batch_id") == batch_id), gap).withColumn("new", F.lit(True))
+    first, last = new.agg(F.min("start"), F.max("end")).first()
+    if first is None:
+        return
+    versions, spans = _stored(spark, sessions_folder, SESSION_VERSIONS), new
+    if versions is not None:
+        micros = gap // dt.timedelta(microseconds=1)
+        near = versions.where((F.col("batch_id") < batch_id) & (F.col("end") >= first - micros) & (F.col("start") <= last + micros))
+        old = _latest_sessions(near.join(new.select("viewer_id").distinct(), "viewer_id", "left_semi"))
+        spans = new.unionByName(old.drop("joined", "start_day").withColumn("new", F.lit(False)))
+    taken_in = F.collect_set(F.when(~F.col("new"), F.col("start"))).alias("taken_in")
+    changed = audience.join_spans(spans, gap, F.bool_or("new").alias("new"), taken_in).where("new")
+    rows = changed.withColumn("key", F.explode(F.array_union(F.array("start"), F.col("taken_in")))).withColumns(
+        {"joined": F.col("key") != F.col("start"), "start": F.col("key")}
+    )
+    rows = rows.withColumn("start_day", F.to_date(F.timestamp_micros("start")))
+    _write_batch(rows.select(*[F.col(f.name).cast(f.dataType) for f in SESSION_VERSIONS]), sessions_folder, batch_id, "start_day")
+
+
+def start_session_stream(
+    feed: DataFrame,
+    entitlements: DataFrame,
+    sessions_folder: str,
+    checkpoint: str,
+    gap: dt.timedelta = dt.timedelta(minutes=30),
+    trigger_once: bool = False,
+    plays_folder: str | None = None,
+) -> StreamingQuery:
+    """Keep the viewing sessions of Premium viewers current; read them with ``read_sessions``.
+
+    ``plays_folder`` keeps the plays counted so far, by which late redeliveries are known; it belongs to the
+    checkpoint, next to which it lies by default.
+    """
+    folder = plays_folder or f"{checkpoint.rstrip('/')}-plays"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_session_batch(batch, batch_id, entitlements, folder, sessions_folder, gap)
+
+    return _start(feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger_once)
+
+
+def read_sessions(spark: SparkSession, sessions_folder: str) -> DataFrame:
+    """The sessions as they stand after the last finished batch, with the columns of ``viewing_sessions``."""
+    versions = _stored(spark, sessions_folder, SESSION_VERSIONS)
+    if versions is None:
+        versions = spark.createDataFrame([], SESSION_VERSIONS).withColumn("batch_id", F.lit(0))
+    return audience.session_rows(_latest_sessions(versions))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import math
 from collections import defaultdict
 from zoneinfo import ZoneInfo
 
@@ -158,6 +159,47 @@ def test_shared_viewers_are_close_to_exact_numbers(spark):
                 assert 0 <= got and abs(got - len(exact)) <= slack
 
 
+def shared_titles(viewers, min_share):
+    """title sets -> (viewers, lift), grown title by title as long as enough viewers watched them all."""
+    total, watchers = len(viewers), defaultdict(set)
+    for viewer, titles in viewers.items():
+        for title in titles:
+            watchers[title].add(viewer)
+    enough = lambda group: len(group) * 10**6 >= round(min_share * 10**6) * total
+    single = {t: w for t, w in watchers.items() if enough(w)}
+    level, out = {(t,): w for t, w in single.items()}, {}
+    while level:
+        level = {(*s, t): w & v for s, w in level.items() for t, v in single.items() if t > s[-1] and enough(w & v)}
+        for titles, group in level.items():
+            expected = math.prod(len(single[t]) / total for t in titles)
+            out[titles] = (len(group), pytest.approx(len(group) / total), pytest.approx(len(group) / total / expected))
+    return out
+
+
+@pytest.mark.parametrize("folder, min_share", [("sf0.001", 0.05), ("odd", 0.1), ("sf0.01", 0.03)])
+def test_title_sets_equal_a_search_level_by_level(spark, folder, min_share):
+    src = Sources.from_dir(spark, data_dir(folder))
+    viewers = defaultdict(set)
+    for p in premium_of(plays_of(src), snapshots_of(src)):
+        if p["title"] is not None:
+            viewers[p["viewer_id"]].add(" ".join(p["title"].lower().split()))
+    rows = audience.titles_watched_together(src.playback, src.entitlements, min_share).collect()
+    found = {tuple(r["titles"]): (r["viewers"], r["share"], r["lift"]) for r in rows}
+    assert found == shared_titles(viewers, min_share) and len(found) == len(rows)
+
+
+def test_title_sets_at_the_very_threshold_and_without_viewers(spark):
+    # 0.07 * 100 is a little over 7 in binary fractions; seven of 100 viewers are still enough.
+    src, day = Sources.from_dir(spark, data_dir("sf0.001")), dt.date(2025, 4, 1)
+    seen = [(str(v), t) for v in range(100) for t in (["B", "a ", "c"] if v < 7 else ["c"] if v < 99 else ["B", "c"])]
+    plays = spark.createDataFrame([(n, v, t, day, "VOD") for n, (v, t) in enumerate(seen)], "playback_id long, viewer_id string, title string, event_date date, consumption_type string")
+    plays = src.playback.limit(0).unionByName(plays, allowMissingColumns=True)
+    tiers = spark.createDataFrame([(str(v), day, "Premium") for v in range(100)], "viewer_id string, report_date date, entitlement string")
+    rows = audience.titles_watched_together(plays, tiers, 0.07).collect()
+    assert {tuple(r["titles"]): r["viewers"] for r in rows} == {("a", "b"): 7, ("a", "c"): 7, ("b", "c"): 8, ("a", "b", "c"): 7}
+    assert audience.titles_watched_together(plays.limit(0), tiers).count() == 0
+
+
 @pytest.mark.parametrize("as_of", [dt.date(2025, 5, 11), dt.date(2025, 5, 25)])
 def test_scores_meet_their_error_bounds_on_the_week_after(spark, as_of):
     src = Sources.from_dir(spark, data_dir("sf0.1"))
