@@ -151,7 +151,11 @@ def dominant_title_rows(summed: DataFrame) -> DataFrame:
     hours.  A window partition holds a title's aggregated groups, never its
     raw rows, so a hot title cannot overload a task.
     """
-    kept = R.keep_dominant_types(summed, "title", "type_key", "_seconds")
+    return title_rows(R.keep_dominant_types(summed, "title", "type_key", "_seconds"))
+
+
+def title_rows(kept: DataFrame) -> DataFrame:
+    """Dashboard rows of the ``title_sums`` of dominant types."""
     return kept.select(
         "event_date",
         "entitlement",

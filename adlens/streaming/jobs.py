@@ -238,6 +238,7 @@ def merge_title_batch(batch: DataFrame, batch_id: int, table: str, sums_folder:
     """Store the title sums of a batch of enriched rows and restate the days that it changes.
 
     These are the batch's own days, and every day of a title whose dominant content types are now others.
+    Of all other days only the hours per title and type are read.
     """
     spark = batch.sparkSession
     sums = jobs.title_sums(batch).select(*[F.col(f.name).cast(f.dataType) for f in TITLE_SUMS])
@@ -245,21 +246,27 @@ def merge_title_batch(batch: DataFrame, batch_id: int, table: str, sums_folder:
     stored = _stored(spark, sums_folder, TITLE_SUMS)
     if stored is None:
         return
-    whole = stored.groupBy(*_TITLE_KEYS).agg(*[F.sum(c).alias(c) for c in R.RAW_SUMS])
-    rows = jobs.dominant_title_rows(whole)
-    if tables.current_version_table(spark, table) is None:
-        tables.publish_table(rows, table, ["event_date"], location)
-        return
 
     def dominant(sums: DataFrame) -> DataFrame:
-        return R.keep_dominant_types(sums, "title", "type_key", "_seconds").select("title", "type_key").distinct()
+        hours = sums.groupBy("title", "type_key").agg(F.sum("_seconds").alias("_seconds"))
+        return R.keep_dominant_types(hours, "title", "type_key", "_seconds").select("title", "type_key")
+
+    def rows(sums: DataFrame) -> DataFrame:
+        whole = sums.groupBy(*_TITLE_KEYS).agg(*[F.sum(c).alias(c) for c in R.RAW_SUMS])
+        types = dominant(stored).withColumnsRenamed({"title": "_title", "type_key": "_type"})
+        return jobs.title_rows(whole.join(types, (F.col("title") == F.col("_title")) & F.col("type_key").eqNullSafe(F.col("_type")), "left_semi"))
 
-    before, after = dominant(stored.where(F.col("batch_id") < batch_id)), dominant(stored)
+    if tables.current_version_table(spark, table) is None:
+        tables.publish_table(rows(stored), table, ["event_date"], location)
+        return
+    # Only the batch's own titles can have other dominant types than before.
+    own = stored.where(F.col("batch_id") == batch_id)
+    played = stored.join(own.select("title").distinct(), "title", "left_semi")
+    before, after = dominant(played.where(F.col("batch_id") < batch_id)), dominant(played)
     changed = before.subtract(after).union(after.subtract(before)).select("title")
-    own = stored.where(F.col("batch_id") == batch_id).select("event_date")
-    days = _batch_days(own.union(stored.join(changed, "title", "left_semi").select("event_date")), "event_date")
+    days = _batch_days(own.select("event_date").union(played.join(changed, "title", "left_semi").select("event_date")), "event_date")
     if days:
-        tables.overwrite_days(spark, table, rows, days)
+        tables.overwrite_days(spark, table, rows(stored.where(F.col("event_date").isin(days))), days)
 
 
 def start_title_dashboard_stream(
