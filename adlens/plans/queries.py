@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import ensure_checkpoint_dir
 from ..sources import tables
 from ..sources.readers import Sources, read_as_stored, read_source
-from . import audience, churn, diagnostics, estimates, jobs, reports, rule_tables, runs, title_matches, trends
+from . import audience, churn, diagnostics, estimates, jobs, matching, reports, rule_tables, runs, title_matches, trends
 
 
 def _src(spark: SparkSession, data_dir: str) -> Sources:
@@ -482,6 +482,12 @@ def ad_load_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.ad_load_retention(src.playback, src.entitlements)
 
 
+def matched_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return visits after heavy and after light ad load, among viewers with alike habits."""
+    src = _src(spark, data_dir)
+    return matching.matched_retention(src.playback, src.entitlements)
+
+
 def ad_load_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact reach and ad load for every combination of dashboard filters."""
     return audience.ad_load_cube(jobs.build_enriched(_src(spark, data_dir)))
