@@ -16,15 +16,17 @@ from adlens.session import ensure_checkpoint_dir
 BROADCAST_ROWS = 2_000_000
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, *more: DataFrame) -> DataFrame:
     """``df`` written once as a table in the session's shared checkpoint folder and read back.
 
     Later steps prune columns of it, and a lost executor does not repeat the
     work before it.  The folder keeps the table, as it keeps checkpoints.
+    Rows of ``more`` are added one table after another, each by a job of its own.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    for part in (df, *more):
+        part.write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

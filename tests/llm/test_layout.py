@@ -6,6 +6,8 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adlens.llm import packing, sharding, vector_search
@@ -117,18 +119,32 @@ def test_written_shards(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).groupBy("shard").count().count() == 4
 
 
-def test_top_k_is_exact(spark):
-    rng = np.random.default_rng(2)
-    vectors = [(i, [int(x) for x in rng.integers(-40, 41, 8)]) for i in range(600)]
+def best_by_hand(vectors, asked, k):
+    """query id -> (rank, id, score) of its k best, from all pairs."""
+    whole = [(i, v) for i, v in vectors if i is not None and v and None not in v]
+    queries = {me: min(v for i, v in whole if i == me) for me in {i for i, _ in whole} if asked(me)}
+    out = {}
+    for me, query in queries.items():
+        scores = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in whole if i != me and len(v) == len(query))[:k]
+        out[me] = [(rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
+    return out
+
+
+# Cells of one value, of several values, and of many; small blocks need several passes.
+@pytest.mark.parametrize(("reach", "block_bytes"), [(20, 2**21), (40, 2**21), (40, 128), (100_000, 4096)])
+def test_top_k_is_exact(spark, reach, block_bytes):
+    rng = np.random.default_rng(reach)
+    vectors = [(i, [int(x) for x in rng.integers(-reach, reach + 1, 8)]) for i in range(600)]
     vectors += [(600 + i, [9] * 8) for i in range(80)] + [(700, None), (701, [1, None] + [0] * 6), (702, []), (703, [3, 4]), (704, [1, 2]), (None, [1] * 8)]
-    table = spark.createDataFrame(vectors, "vec_id long, vector array<long>")
+    vectors += [(720, [0] * 8)] + [(620, [9] * 8)] * 30 + [(40, [reach] * 8)]
+    table = spark.createDataFrame(vectors, "vec_id long, vector array<long>").withColumn("score", F.lit("extra"))
     found = defaultdict(list)
-    for r in vector_search.top_k(table, table.filter("vec_id % 20 = 0 or vec_id = 703"), 20).orderBy("query_id", "rank").collect():
+    for r in vector_search.top_k(table, table.filter("vec_id % 20 = 0 or vec_id = 703"), 20, block_bytes).orderBy("query_id", "rank").collect():
         found[r.query_id].append((r.rank, r.vec_id, r.score))
-    whole = [(i, v) for i, v in vectors if i is not None and v and None not in v]
-    for me, query in whole:
-        if me % 20 == 0 or me == 703:
-            scores = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in whole if i != me and len(v) == len(query))[:20]
-            assert found.pop(me) == [(rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
-    assert not found
+    assert found == best_by_hand(vectors, lambda me: me % 20 == 0 or me == 703, 20)
+
+
+def test_top_k_of_nothing(spark):
+    table = spark.createDataFrame([(1, [2, 3])], "vec_id long, vector array<long>")
     assert vector_search.top_k(table.limit(0), table.limit(0)).count() == 0
+    assert vector_search.top_k(table, table).count() == 0 and vector_search.top_k(table, table.limit(0)).count() == 0
