@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Link each node's neighbours to the smallest of them, for larger or for smaller neighbours.
 
-    The minimum is a grouped aggregate that is joined back, so the many edges
-    of one popular node never meet in one task.
+    The minimum is a grouped aggregate that is joined back.  It is checkpointed first: both sides
+    are then shuffled for the join alone, which lets Spark divide the many edges of one popular node.
     """
     if larger:
         around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         around = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+    least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")).checkpoint()
     linked = around.join(least, "a")
     if larger:
         out = linked.filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))

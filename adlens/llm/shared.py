@@ -1,4 +1,4 @@
-"""Helpers that the corpus operators share: stored intermediate tables, row removal."""
+"""Helpers that the corpus operators share: stored intermediate tables, small batches."""
 
 from __future__ import annotations
 
@@ -35,11 +35,6 @@ def sized(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is not in the one-column table ``ids``; rows with a NULL id stay."""
-    return docs.join(sized(stored(ids.toDF(id_col))), id_col, "left_anti").select(docs.columns)
-
-
 def slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
     """The batches in parts of at most ``rows`` rows, so that a worker holds the results of few texts at a time."""
     for batch in batches:

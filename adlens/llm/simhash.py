@@ -14,17 +14,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.components import component_roots
-from adlens.llm.shared import slices, stored, without_ids
+from adlens.llm.shared import arrow_slices, sized, stored
 from adlens.session import ensure_checkpoint_dir
 
 BITS = 64
 # Buckets up to this size are compared row against row; larger ones are searched from linked rows on.
 SMALL_BUCKET = 32
+ROW = "row_of_near_copies"
 
 
 def fingerprint(text: str | None, shingle_words: int = 3, seed: int = 42) -> int:
@@ -43,12 +45,13 @@ def fingerprint(text: str | None, shingle_words: int = 3, seed: int = 42) -> int
 def fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
     """(doc_id, bits) of every document's whole text; ``bits`` is the fingerprint as a signed long."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in slices(batches):
-            bits = np.fromiter((fingerprint(t, shingle_words, seed) for t in batch["text"]), np.uint64, len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "bits": bits.view(np.int64)})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrow_slices(batches):
+            texts = batch.column("text").to_pylist()
+            bits = np.fromiter((fingerprint(t, shingle_words, seed) for t in texts), np.uint64, len(texts))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, bits long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, bits long")
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -137,6 +140,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """The documents without near copies of a document that has a smaller id."""
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    return without_ids(docs, groups.filter("doc_id != component_id").select("doc_id"))
+    """One row of each group of near copies: that with the smallest doc_id, or any if none has an id.
+
+    Rows are told apart by a number of their own, so rows without an id or with a repeated one are judged like all others.
+    """
+    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    groups = stored(near_duplicate_groups(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle_words, radius))
+    # Only rows of groups with several rows are looked at again.
+    several = stored(groups.filter("doc_id != component_id").select("component_id").distinct())
+    members = stored(groups.select(F.col("doc_id").alias(ROW), "component_id").join(sized(several), "component_id"))
+    ids = members.join(rows.select(ROW, "doc_id"), ROW)
+    first = ids.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unknown"), "doc_id", ROW))[ROW].alias(ROW))
+    extra = stored(members.select(ROW).join(first.select(ROW), ROW, "left_anti"))
+    return rows.join(sized(extra), ROW, "left_anti").select(docs.columns)

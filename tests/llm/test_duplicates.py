@@ -77,6 +77,17 @@ def test_one_document_of_each_group_stays(spark):
     assert {r.doc_id for r in kept.collect()} == {r.component_id for r in groups.collect()}
 
 
+def test_near_copies_without_an_id_or_with_a_large_or_repeated_one(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    big = 2**60
+    rows = [(big + 3, a), (big + 1, a), (None, a), (None, b), (None, b), (5, c), (5, c), (5, a + " more words that differ from all the others in here " + b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(docs.filter(f"doc_id > {big}")).collect()}
+    assert found == {big + 1: big + 1, big + 3: big + 1}
+    kept = sorted(map(tuple, simhash.keep_one_of_each_group(docs).collect()), key=str)
+    assert kept == sorted([(big + 1, a), (None, b), (5, c), rows[-1]], key=str)
+
+
 def words(text):
     lowered = "".join(c.lower() if c.isascii() else c for c in text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
