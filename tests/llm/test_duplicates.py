@@ -131,3 +131,13 @@ def test_repeated_passages(spark):
         assert found[doc] == (" ".join(w for i, w in enumerate(own) if i not in gone), len(own), len(gone)), doc
         earlier.update(windows)
     assert repeats.without_repeats(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_repeats_between_rows_without_an_id_or_with_a_repeated_one(spark):
+    passage, other = (" ".join(f"{x}{i}" for i in range(60)) for x in "pq")
+    big = 2**60
+    rows = [(big + 1, passage), (big + 3, f"mine {passage}"), (big + 3, f"{other} and {other}"), (big + 3, "short"), (None, passage), (big + 5, f"{other} end"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = sorted(((r.doc_id, r.text, r.n_removed) for r in repeats.without_repeats(docs).collect()), key=str)
+    expected = [(big + 1, passage, 0), (big + 3, "mine", 60), (big + 3, f"{other} and {other}", 0), (big + 3, "short", 0), (None, passage, 0), (big + 5, "end", 60), (None, "", 0)]
+    assert found == sorted(expected, key=str)
