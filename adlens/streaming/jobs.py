@@ -101,12 +101,15 @@ def read_merged(spark: SparkSession, folder: str, schema) -> DataFrame:
 
 
 def merge_new_records(
-    batch: DataFrame, batch_id: int, folder: str, schema, keys: list[str], day_column: str
+    batch: DataFrame, batch_id: int, folder: str, schema, keys: list[str], day_column: str, days: list | None = None
 ) -> None:
-    """Append the batch's rows whose key is not stored yet (NULL keys compare equal)."""
+    """Append the batch's rows whose key is not stored yet (NULL keys compare equal).
+
+    ``days`` names the days that the batch may hold, if they are known without computing it.
+    """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(keys)
-    days = _batch_days(rows, day_column)
+    days = _batch_days(batch, day_column) if days is None else days
     stored = _stored(spark, folder, schema)
     if stored is not None and days:
         seen = stored.where(F.col(day_column).isin(days) & (F.col("batch_id") < batch_id)).select(*keys).distinct()
@@ -343,8 +346,10 @@ def merge_session_batch(batch: DataFrame, batch_id: int, entitlements: DataFrame
     ends earlier, so whoever reads an old version by its times reads the later ones too.
     """
     spark = batch.sparkSession
-    plays = premium_plays(batch, entitlements, "viewer_id", "event_date", "session_start").select(*PLAYS.names)
-    merge_new_records(plays, batch_id, plays_folder, PLAYS, ["playback_id"], "event_date")
+    days = _batch_days(batch, "event_date")
+    snapshots = entitlements.where(F.col("report_date").isin(days))
+    plays = premium_plays(batch, snapshots, "viewer_id", "event_date", "session_start").select(*PLAYS.names)
+    merge_new_records(plays, batch_id, plays_folder, PLAYS, ["playback_id"], "event_date", days)
     stored = _stored(spark, plays_folder, PLAYS)
     if stored is None:
         return
