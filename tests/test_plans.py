@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.operators import enrich
-from adlens.plans import jobs
+from adlens.plans import audience, jobs
 from adlens.plans import queries
 from adlens.sources.readers import Sources
 
@@ -110,3 +110,8 @@ def test_a_hot_viewer_day_is_split_among_tasks(spark, attach):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     assert sum(r["count"] for r in rows) == 400_000
     assert max(r["count"] for r in rows) < 100_000
+
+
+def test_peak_sweep_computes_the_plays_once(src):
+    text = plan_text(audience.peak_concurrent_plays(src.playback))
+    assert text.count("FileScan") == 1 and "Join" not in text
