@@ -115,3 +115,9 @@ def test_a_hot_viewer_day_is_split_among_tasks(spark, attach):
 def test_peak_sweep_computes_the_plays_once(src):
     text = plan_text(audience.peak_concurrent_plays(src.playback))
     assert text.count("FileScan") == 1 and "Join" not in text
+
+
+def test_filter_combinations_are_not_shuffled_per_viewer(src):
+    text = plan_text(audience.ad_load_cube(jobs.build_enriched(src)))
+    shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert "Expand" not in text and not any("viewer_id" in line and "setting" in line for line in shuffles)
