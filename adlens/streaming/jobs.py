@@ -150,14 +150,15 @@ def enriched_stream(feed: DataFrame, src: Sources, as_of=jobs.DEFAULT_AS_OF) ->
     """Premium enriched rows of a playback stream (every date, no history).
 
     The lookups and snapshots in ``src`` are static tables; the stream is
-    joined to them without keeping state.
+    joined to them without keeping state.  The tier comes first, so that only
+    Premium records are looked up and classified.
     """
-    classified = E.classify_rows(E.known_on_demand(feed), src.originals, src.title_durations, as_of)
     premium = src.entitlements.where(F.col("entitlement") == "Premium").select(
         "viewer_id", F.col("report_date").alias("event_date")
     )
-    rows = classified.join(premium, ["viewer_id", "event_date"], "left_semi").withColumn("entitlement", F.lit("Premium"))
-    return E.finish_enriched(rows)
+    rows = E.known_on_demand(feed).join(premium, ["viewer_id", "event_date"], "left_semi")
+    classified = E.classify_rows(rows, src.originals, src.title_durations, as_of)
+    return E.finish_enriched(classified.withColumn("entitlement", F.lit("Premium")))
 
 
 def start_enriched_stream(

@@ -14,6 +14,7 @@ from adlens.operators import enrich
 from adlens.plans import audience, jobs
 from adlens.plans import queries
 from adlens.sources.readers import Sources
+from adlens.streaming import jobs as streams
 
 from .conftest import data_dir
 
@@ -40,6 +41,13 @@ def test_lookups_are_broadcast_and_tier_join_is_semi(src):
     assert "LeftSemi" in text
 
 
+def test_enriched_stream_looks_up_only_premium_records(src):
+    text = plan_text(streams.enriched_stream(src.playback, src))
+    assert text.count("LeftOuter") == 2
+    # Printed from the last step to the first: the tier join lies below both lookups.
+    assert text.rindex("LeftOuter") < text.index("LeftSemi")
+
+
 def test_broadcast_bound_counts_rows_and_text_bytes(spark):
     # Made-up lookup rows: titles of 4 and 6 bytes ("é" is two bytes) and a NULL title.
     lookup = spark.createDataFrame([("abcd", 40), ("abcdé", 50), (None, 60)], "title string, set_duration bigint")
