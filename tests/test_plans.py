@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.operators import enrich
-from adlens.plans import audience, jobs
+from adlens.plans import audience, churn, jobs
 from adlens.plans import queries
 from adlens.sources.readers import Sources
 from adlens.streaming import jobs as streams
@@ -129,3 +129,8 @@ def test_filter_combinations_are_not_shuffled_per_viewer(src):
     text = plan_text(audience.ad_load_cube(jobs.build_enriched(src)))
     shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
     assert "Expand" not in text and not any("viewer_id" in line and "setting" in line for line in shuffles)
+
+
+def test_tier_change_scores_do_not_repeat_viewer_days(src):
+    text = plan_text(churn.score_tier_changes(src.playback, src.entitlements))
+    assert "Generate" not in text and text.count("playback.parquet") == 1
